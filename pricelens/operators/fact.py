@@ -61,12 +61,14 @@ def fact_columns(competitors: Sequence[str], channels: Sequence[str] = OWN_CHANN
 
 def price_fact(staged: DataFrame, competitors: Sequence[str],
                channels: Sequence[str] = OWN_CHANNELS,
-               partition_extra: Sequence[str] = ()) -> DataFrame:
+               partition_extra: Sequence[str] = (),
+               passthrough: Sequence[str] = ()) -> DataFrame:
     """Build the fact from staged rows.
 
     ``staged`` carries ``price_<seller>`` for every channel and competitor.
     ``partition_extra`` names columns (such as ``market``) that separate
-    independent fact tables built in one pass.
+    independent fact tables built in one pass; ``passthrough`` columns are
+    carried to the output unchanged, after the fact's own columns.
     """
     sellers = [*channels, *competitors]
     df = staged.withColumn("_stem", sku_stem(F.col("sku")))
@@ -102,7 +104,9 @@ def price_fact(staged: DataFrame, competitors: Sequence[str],
             out += [(F.col(f"_filled_{ch}") - filled).alias(f"{ch}_diff_{s}") for ch in channels]
             out += [position(F.col(f"_filled_{ch}"), filled).alias(f"{ch}_vs_{s}")
                     for ch in channels]
-    return df.select(*out).select(*fact_columns(competitors, channels, partition_extra))
+    out += list(passthrough)
+    return df.select(*out).select(*fact_columns(competitors, channels, partition_extra),
+                                  *passthrough)
 
 
 def fact_long(fact: DataFrame, competitors: Sequence[str],
