@@ -150,3 +150,753 @@ SELECT sku,
        CASE WHEN len(br) >= 2 THEN '[' || br[2] END AS sku_finishing
 FROM t
 """
+
+# ---------------------------------------------------------------------------
+# Reports over the default market's fact.
+
+_COMPETITORS = ("inkwave", "papercrest", "pressly", "sharpdot_al", "sharpdot_ta_al")
+_SELLERS = ("own", "own_connect") + _COMPETITORS
+
+COMPETITOR_PRICE_MOVES_SQL = ALDERIA_FACT_LONG_CTES + """
+SELECT pricing_id, spider_update_at, product_name, sku, seller AS competitor,
+       price - price_variation AS old_price, price AS new_price, price_variation AS change,
+       price_variation / NULLIF(price - price_variation, 0) AS change_ratio
+FROM fact_long
+WHERE kind = 'competitor' AND price_is_real AND price_variation IS NOT NULL AND price_variation <> 0
+"""
+
+STALE_PRICE_AGE_SQL = ALDERIA_FACT_LONG_CTES + """,
+seen AS (SELECT product_name, sku, seller, spider_update_at AS d, price FROM fact_long
+         WHERE price_is_real AND spider_update_at <= DATE '2025-10-26'),
+lastd AS (SELECT product_name, sku, seller, max(d) AS last_real_day FROM seen GROUP BY ALL)
+SELECT l.product_name, l.sku, l.seller, l.last_real_day,
+       CAST(DATE '2025-10-26' - l.last_real_day AS INTEGER) AS age_days, max(s.price) AS last_price
+FROM lastd l JOIN seen s ON s.product_name = l.product_name AND s.sku = l.sku
+ AND s.seller = l.seller AND s.d = l.last_real_day
+GROUP BY l.product_name, l.sku, l.seller, l.last_real_day
+"""
+
+_ROW_COMPETITORS = ALDERIA_FACT_LONG_CTES + """,
+cheap AS (SELECT rid, min(price) AS cheapest FROM fact_long WHERE kind = 'competitor' GROUP BY rid)
+"""
+
+CHEAPEST_SELLER_DAILY_SQL = _ROW_COMPETITORS + """
+SELECT f.pricing_id, f.spider_update_at, f.product_name, f.sku, f.supplier, f.own_price AS price_own,
+       c.cheapest AS cheapest_price,
+       list_sort(list(f.seller) FILTER (WHERE f.price = c.cheapest)) AS cheapest_competitors,
+       CAST(count(f.price) AS INTEGER) AS competitors_priced,
+       CAST(CASE WHEN f.own_price IS NULL THEN NULL
+                 ELSE 1 + count(*) FILTER (WHERE f.price < f.own_price) END AS INTEGER) AS own_rank
+FROM fact_long f JOIN cheap c ON c.rid = f.rid
+WHERE f.kind = 'competitor' AND c.cheapest IS NOT NULL
+GROUP BY f.rid, f.pricing_id, f.spider_update_at, f.product_name, f.sku, f.supplier, f.own_price,
+         c.cheapest
+"""
+
+MATCH_CHEAPEST_MARGIN_SQL = _ROW_COMPETITORS + """
+SELECT f.pricing_id, f.spider_update_at, f.product_name, f.sku, f.cost_price, f.price AS price_own,
+       c.cheapest AS cheapest_price, f.gpm AS gpm_own,
+       (c.cheapest - f.cost_price) / NULLIF(c.cheapest, 0) AS gpm_at_cheapest,
+       f.gpm - (c.cheapest - f.cost_price) / NULLIF(c.cheapest, 0) AS margin_given_up
+FROM fact_long f JOIN cheap c ON c.rid = f.rid
+WHERE f.seller = 'own' AND f.price IS NOT NULL AND f.cost_price IS NOT NULL
+  AND c.cheapest IS NOT NULL
+"""
+
+TOP_UNDERCUT_SKUS_SQL = ALDERIA_FACT_LONG_CTES + """,
+latest AS (SELECT product_name, sku, max(spider_update_at) AS d FROM fact_long
+           WHERE spider_update_at <= DATE '2025-10-26' GROUP BY ALL),
+per_row AS (
+  SELECT f.rid, f.product_name, f.sku, f.spider_update_at,
+         count(*) FILTER (WHERE f.price_is_real AND f.price < f.own_price) AS undercutters,
+         coalesce(sum(f.own_price - f.price) FILTER (WHERE f.price_is_real AND f.price < f.own_price), 0)
+           AS total_gap
+  FROM fact_long f JOIN latest l ON l.product_name = f.product_name AND l.sku = f.sku
+   AND l.d = f.spider_update_at
+  WHERE f.kind = 'competitor'
+  GROUP BY f.rid, f.product_name, f.sku, f.spider_update_at
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY product_name, sku
+                               ORDER BY undercutters DESC, total_gap DESC) AS rn
+  FROM per_row
+)
+SELECT CAST(row_number() OVER (ORDER BY undercutters DESC, total_gap DESC, product_name, sku)
+            AS INTEGER) AS rank,
+       product_name, sku, spider_update_at, CAST(undercutters AS INTEGER) AS undercutters, total_gap
+FROM best WHERE rn = 1 AND undercutters > 0
+ORDER BY undercutters DESC, total_gap DESC, product_name, sku
+LIMIT 20
+"""
+
+TURNAROUND_PREMIUM_SQL = ALDERIA_FACT_LONG_CTES + """,
+family_prices AS (
+  SELECT spider_update_at, product_name, sku_no_turnaround, seller,
+         max(price) FILTER (WHERE turnaround_type = 'slowest') AS slow_price,
+         max(price) FILTER (WHERE turnaround_type = 'fastest') AS fast_price
+  FROM fact_long WHERE turnaround_type IN ('slowest', 'fastest')
+  GROUP BY ALL
+)
+SELECT spider_update_at, product_name, sku_no_turnaround, seller, slow_price, fast_price,
+       fast_price - slow_price AS premium, (fast_price - slow_price) / NULLIF(slow_price, 0) AS premium_ratio
+FROM family_prices WHERE slow_price IS NOT NULL AND fast_price IS NOT NULL
+"""
+
+QUANTITY_PRICE_CURVE_SQL = ALDERIA_FACT_LONG_CTES + """
+SELECT product_name, quantity, seller, count(*) AS observations,
+       avg(price / quantity) AS avg_unit_price, min(price / quantity) AS min_unit_price,
+       max(price / quantity) AS max_unit_price
+FROM fact_long
+WHERE spider_update_at BETWEEN DATE '2025-10-26' - 56 AND DATE '2025-10-26'
+  AND quantity > 0 AND price_is_real
+GROUP BY ALL
+"""
+
+SELLERS_PER_SKU_DAY_SQL = ALDERIA_FACT_LONG_CTES + """,
+per_seller AS (
+  SELECT spider_update_at, product_name, sku, seller, bool_or(coalesce(price_is_real, false)) AS r,
+         bool_or(price IS NOT NULL) AS p
+  FROM fact_long WHERE kind = 'competitor' AND spider_update_at IS NOT NULL GROUP BY ALL
+),
+rowsn AS (SELECT spider_update_at, product_name, sku, count(DISTINCT rid) AS fact_rows
+          FROM fact_long WHERE spider_update_at IS NOT NULL GROUP BY ALL)
+SELECT p.spider_update_at, p.product_name, p.sku,
+       CAST(count(*) FILTER (WHERE r) AS INTEGER) AS real_competitors,
+       CAST(count(*) FILTER (WHERE p) AS INTEGER) AS priced_competitors, n.fact_rows
+FROM per_seller p JOIN rowsn n USING (spider_update_at, product_name, sku)
+GROUP BY p.spider_update_at, p.product_name, p.sku, n.fact_rows
+"""
+
+NEGATIVE_MARGIN_SKUS_SQL = ALDERIA_FACT_LONG_CTES + """,
+latest AS (SELECT product_name, sku, max(spider_update_at) AS d FROM fact_long
+           WHERE spider_update_at <= DATE '2025-10-26' GROUP BY ALL),
+cand AS (
+  SELECT f.product_name, f.sku, f.seller AS channel, f.spider_update_at, f.price, f.cost_price, f.gpm,
+         row_number() OVER (PARTITION BY f.product_name, f.sku, f.seller
+                            ORDER BY f.gpm ASC NULLS LAST, f.price ASC) AS rn
+  FROM fact_long f JOIN latest l ON l.product_name = f.product_name AND l.sku = f.sku
+   AND l.d = f.spider_update_at
+  WHERE f.kind = 'own' AND f.price IS NOT NULL AND f.cost_price IS NOT NULL
+    AND f.price <= f.cost_price
+)
+SELECT product_name, sku, channel, spider_update_at, price, cost_price, gpm FROM cand WHERE rn = 1
+"""
+
+COMPETITOR_PRICE_DISPERSION_SQL = ALDERIA_FACT_LONG_CTES + """,
+best AS (
+  SELECT spider_update_at, product_name, sku, seller, max(price) AS p
+  FROM fact_long WHERE kind = 'competitor' AND price_is_real GROUP BY ALL
+)
+SELECT spider_update_at, product_name, sku, CAST(count(*) AS INTEGER) AS competitors,
+       min(p) AS min_price, max(p) AS max_price, avg(p) AS mean_price, stddev_pop(p) AS stddev,
+       max(p) / NULLIF(min(p), 0) AS spread_ratio
+FROM best GROUP BY ALL HAVING count(*) >= 2
+"""
+
+COVERAGE_RUN_DELTA_SQL = ALDERIA_FACT_LONG_CTES + """,
+days AS (
+  SELECT product_name, max(spider_update_at) AS last_day FROM fact_long
+  WHERE spider_update_at IS NOT NULL GROUP BY 1
+),
+prev AS (
+  SELECT d.product_name, d.last_day, max(f.spider_update_at) AS previous_day
+  FROM days d LEFT JOIN fact_long f ON f.product_name = d.product_name
+   AND f.spider_update_at < d.last_day
+  GROUP BY 1, 2
+),
+sightings AS (
+  SELECT product_name, spider_update_at, sku, seller FROM fact_long
+  WHERE kind = 'competitor' AND price_is_real
+  UNION ALL
+  SELECT product_name, spider_update_at, sku, 'all' FROM fact_long
+  WHERE kind = 'competitor' AND price_is_real
+),
+seller_list AS (SELECT * FROM (VALUES ('inkwave'), ('papercrest'), ('pressly'), ('sharpdot_al'),
+                                  ('sharpdot_ta_al'), ('all')) v(seller))
+SELECT p.product_name, s.seller, p.last_day, p.previous_day,
+       (SELECT count(DISTINCT sku) FROM sightings x WHERE x.product_name = p.product_name
+          AND x.seller = s.seller AND x.spider_update_at = p.last_day) AS last_skus,
+       (SELECT count(DISTINCT sku) FROM sightings x WHERE x.product_name = p.product_name
+          AND x.seller = s.seller AND x.spider_update_at = p.previous_day) AS previous_skus,
+       (SELECT count(DISTINCT sku) FROM sightings x WHERE x.product_name = p.product_name
+          AND x.seller = s.seller AND x.spider_update_at = p.last_day)
+       - (SELECT count(DISTINCT sku) FROM sightings x WHERE x.product_name = p.product_name
+          AND x.seller = s.seller AND x.spider_update_at = p.previous_day) AS delta
+FROM prev p CROSS JOIN seller_list s
+"""
+
+OWN_CHANNEL_GAP_SQL = ALDERIA_FACT_LONG_CTES + """
+SELECT spider_update_at, product_name, count(*) AS rows,
+       avg(own_connect_price / own_price) AS mean_ratio,
+       count(*) FILTER (WHERE own_connect_price < own_price) AS cheaper_rows
+FROM fact_long
+WHERE seller = 'own' AND own_price > 0 AND NOT isnan(own_price)
+  AND own_connect_price > 0 AND NOT isnan(own_connect_price)
+GROUP BY ALL
+"""
+
+_POSITION = """CASE WHEN own_price = price THEN 'Same' WHEN own_price > price THEN 'Higher'
+            WHEN own_price < price THEN 'Lower' ELSE 'Unknown' END"""
+
+POSITION_SHARE_DAILY_SQL = ALDERIA_FACT_LONG_CTES + f""",
+pos AS (SELECT spider_update_at, seller AS competitor, {_POSITION} AS vs FROM fact_long
+        WHERE kind = 'competitor' AND spider_update_at IS NOT NULL)
+SELECT spider_update_at, competitor,
+       count(*) FILTER (WHERE vs = 'Same') AS same, count(*) FILTER (WHERE vs = 'Higher') AS higher,
+       count(*) FILTER (WHERE vs = 'Lower') AS lower, count(*) FILTER (WHERE vs = 'Unknown') AS unknown,
+       count(*) FILTER (WHERE vs = 'Lower')
+         / NULLIF(count(*) FILTER (WHERE vs IN ('Same', 'Higher', 'Lower')), 0) AS share_lower
+FROM pos GROUP BY ALL
+"""
+
+PRICE_INDEX_DAILY_SQL = ALDERIA_FACT_LONG_CTES + """
+SELECT spider_update_at, product_name, seller AS competitor, count(*) AS skus,
+       avg(own_price / price) AS price_index
+FROM fact_long
+WHERE kind = 'competitor' AND own_price > 0 AND NOT isnan(own_price) AND price > 0
+  AND NOT isnan(price)
+GROUP BY ALL
+"""
+
+POSITION_FLIPS_SQL = ALDERIA_FACT_LONG_CTES + f""",
+pos AS (
+  SELECT pricing_id, spider_update_at, product_name, sku, seller, {_POSITION} AS vs,
+         quantity, turnaround, material, size, cover, finishing, supplier
+  FROM fact_long WHERE kind = 'competitor'
+),
+lagged AS (
+  SELECT *, lag(vs) OVER w AS previous_position, lag(spider_update_at) OVER w AS previous_day
+  FROM pos
+  WINDOW w AS (PARTITION BY product_name, sku, seller
+               ORDER BY spider_update_at NULLS FIRST, quantity NULLS FIRST, turnaround NULLS FIRST,
+                        material NULLS FIRST, size NULLS FIRST, cover NULLS FIRST,
+                        finishing NULLS FIRST, supplier NULLS FIRST)
+)
+SELECT pricing_id, spider_update_at, product_name, sku, seller AS competitor, previous_day,
+       previous_position, vs AS position
+FROM lagged
+WHERE vs <> previous_position AND vs <> 'Unknown' AND previous_position <> 'Unknown'
+"""
+
+WEEKLY_POSITION_ROLLUP_SQL = ALDERIA_FACT_LONG_CTES + """,
+pairs AS (
+  SELECT CAST(date_trunc('week', spider_update_at) AS DATE) AS week_start, product_name,
+         ch.channel, seller AS competitor,
+         CASE WHEN ch.channel = 'own' THEN own_price ELSE own_connect_price END AS o, price
+  FROM fact_long CROSS JOIN (VALUES ('own'), ('own_connect')) ch(channel)
+  WHERE kind = 'competitor' AND spider_update_at IS NOT NULL
+),
+pos AS (SELECT *, CASE WHEN o = price THEN 'Same' WHEN o > price THEN 'Higher'
+                       WHEN o < price THEN 'Lower' ELSE 'Unknown' END AS vs FROM pairs)
+SELECT week_start, product_name, channel, competitor,
+       count(*) FILTER (WHERE vs = 'Same') AS same, count(*) FILTER (WHERE vs = 'Higher') AS higher,
+       count(*) FILTER (WHERE vs = 'Lower') AS lower, count(*) FILTER (WHERE vs = 'Unknown') AS unknown,
+       avg(o - price) AS avg_diff
+FROM pos GROUP BY ALL
+"""
+
+COVERAGE_TREND_WEEKLY_SQL = ALDERIA_FACT_LONG_CTES + """,
+s AS (
+  SELECT CAST(date_trunc('week', spider_update_at) AS DATE) AS week_start, seller, sku
+  FROM fact_long WHERE kind = 'competitor' AND price_is_real AND spider_update_at IS NOT NULL
+  UNION ALL
+  SELECT CAST(date_trunc('week', spider_update_at) AS DATE), 'all', sku
+  FROM fact_long WHERE kind = 'competitor' AND price_is_real AND spider_update_at IS NOT NULL
+)
+SELECT week_start, seller, count(DISTINCT sku) AS skus FROM s GROUP BY ALL
+"""
+
+PRICE_STATE_ASOF_SQL = ALDERIA_FACT_LONG_CTES + """,
+latest AS (SELECT product_name, sku, max(spider_update_at) AS d FROM fact_long
+           WHERE spider_update_at <= DATE '2025-06-30' GROUP BY ALL),
+realday AS (SELECT product_name, sku, seller, max(spider_update_at) AS r FROM fact_long
+            WHERE spider_update_at <= DATE '2025-06-30' AND price_is_real GROUP BY ALL)
+SELECT f.product_name, f.sku, f.seller, l.d AS as_of_day, max(f.price) AS price, any_value(r.r) AS last_real_day
+FROM fact_long f
+JOIN latest l ON l.product_name = f.product_name AND l.sku = f.sku AND l.d = f.spider_update_at
+LEFT JOIN realday r ON r.product_name = f.product_name AND r.sku = f.sku AND r.seller = f.seller
+GROUP BY f.product_name, f.sku, f.seller, l.d
+"""
+
+COMPETITOR_ENTRY_EXIT_SQL = ALDERIA_FACT_LONG_CTES + """
+SELECT product_name, seller AS competitor, min(spider_update_at) AS first_seen,
+       max(spider_update_at) AS last_seen, count(DISTINCT sku) AS skus_seen,
+       count(DISTINCT spider_update_at) AS days_seen
+FROM fact_long WHERE kind = 'competitor' AND price_is_real GROUP BY ALL
+"""
+
+DUPLICATE_PRICING_KEYS_SQL = ALDERIA_TIER_CTES + """,
+k AS (
+  SELECT md5(coalesce(CAST(spider_update_at AS VARCHAR), '') || '-' || coalesce(product_name, '')
+             || '-' || coalesce(sku, '')) AS pricing_id, *
+  FROM staged
+)
+SELECT pricing_id, spider_update_at, product_name, sku, count(*) AS rows,
+       list_sort(list(DISTINCT supplier) FILTER (WHERE supplier IS NOT NULL)) AS suppliers,
+       list_sort(list(DISTINCT CAST(turnaround AS VARCHAR)) FILTER (WHERE turnaround IS NOT NULL))
+         AS turnarounds,
+       list_sort(list(DISTINCT material) FILTER (WHERE material IS NOT NULL)) AS materials,
+       (count(quantity) BETWEEN 1 AND count(*) - 1) OR (count(turnaround) BETWEEN 1 AND count(*) - 1)
+       OR (count(material) BETWEEN 1 AND count(*) - 1) OR (count(size) BETWEEN 1 AND count(*) - 1)
+       OR (count(cover) BETWEEN 1 AND count(*) - 1) OR (count(finishing) BETWEEN 1 AND count(*) - 1)
+       OR (count(supplier) BETWEEN 1 AND count(*) - 1) AS has_null_attribute
+FROM k GROUP BY pricing_id, spider_update_at, product_name, sku HAVING count(*) > 1
+"""
+
+PRICE_OUTLIERS_SQL = ALDERIA_STAGED_CTES + """,
+cells AS (
+  SELECT row_number() OVER () AS rid, * FROM staged
+),
+longp AS (
+  SELECT c.rid, c.spider_update_at, c.product_name, c.sku, c.supplier, v.seller,
+         CASE v.seller WHEN 'own' THEN c.price_own WHEN 'inkwave' THEN c.price_inkwave
+              WHEN 'papercrest' THEN c.price_papercrest WHEN 'pressly' THEN c.price_pressly
+              WHEN 'sharpdot_al' THEN c.price_sharpdot_al
+              WHEN 'sharpdot_ta_al' THEN c.price_sharpdot_ta_al END AS p
+  FROM cells c CROSS JOIN (VALUES ('own'), ('inkwave'), ('papercrest'), ('pressly'),
+                                  ('sharpdot_al'), ('sharpdot_ta_al')) v(seller)
+),
+ref AS (
+  SELECT a.rid, a.spider_update_at, a.product_name, a.sku, a.supplier, a.seller AS competitor,
+         a.p AS price, median(b.p) AS reference, count(b.p) AS n
+  FROM longp a JOIN longp b ON a.rid = b.rid AND b.seller <> a.seller AND b.p IS NOT NULL
+  WHERE a.seller <> 'own' AND a.p IS NOT NULL
+  GROUP BY ALL
+)
+SELECT spider_update_at, product_name, sku, supplier, competitor, price, reference,
+       price / NULLIF(reference, 0) AS ratio
+FROM ref WHERE n >= 2 AND (price / NULLIF(reference, 0) > 5 OR price / NULLIF(reference, 0) < 0.2)
+"""
+
+_INTERVALS = ALDERIA_FACT_LONG_CTES + """,
+daily AS (
+  SELECT product_name, sku, seller, spider_update_at AS day, max(price) AS price,
+         bool_or(coalesce(price_is_real, false)) AS observed
+  FROM fact_long WHERE spider_update_at IS NOT NULL AND price IS NOT NULL AND kind = '{kind}'
+  GROUP BY ALL
+),
+marked AS (
+  SELECT *, CASE WHEN lag(price) OVER w IS NOT DISTINCT FROM price THEN 0 ELSE 1 END AS new_iv
+  FROM daily WINDOW w AS (PARTITION BY product_name, sku, seller ORDER BY day)
+),
+numbered AS (
+  SELECT *, sum(new_iv) OVER (PARTITION BY product_name, sku, seller ORDER BY day
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS iv
+  FROM marked
+),
+runs AS (
+  SELECT product_name, sku, seller, iv, min(day) AS valid_from, any_value(price) AS price,
+         count(*) FILTER (WHERE observed) AS observed_days
+  FROM numbered GROUP BY ALL
+)
+SELECT product_name, sku, seller AS {label}, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_name, sku, seller ORDER BY valid_from) - 1 AS valid_to,
+       price, observed_days
+FROM runs
+"""
+
+OWN_PRICE_INTERVALS_SQL = _INTERVALS.format(kind="own", label="channel")
+COMPETITOR_PRICE_INTERVALS_SQL = _INTERVALS.format(kind="competitor", label="competitor")
+
+# Five-part keys of the fact's SKUs and sales summed per key.
+_SALES_KEYS = ALDERIA_FACT_LONG_CTES + """,
+fskus AS (SELECT DISTINCT product_name, material, size, sku FROM staged),
+fparts AS (
+  SELECT DISTINCT product_name, material, size,
+         coalesce(string_split(sku, '-')[1], 'None') AS sku_product_identifier,
+         CASE WHEN len(string_split(sku, '-')) >= 2 THEN string_split(sku, '-')[2] ELSE 'None' END
+           AS sku_material,
+         CASE WHEN len(string_split(sku, '-')) >= 3 THEN string_split(sku, '-')[3] ELSE 'None' END
+           AS sku_size,
+         CASE WHEN len(string_split(sku, '-')) >= 5 THEN string_split(sku, '-')[5] ELSE 'None' END
+           AS sku_printing_option,
+         CASE WHEN len(string_split(sku, '[')) >= 2 THEN '[' || string_split(sku, '[')[2] END
+           AS sku_finishing
+  FROM fskus
+),
+sales AS (
+  SELECT sku_product_identifier AS k0, coalesce(sku_material, 'None') AS k1,
+         coalesce(sku_size, 'None') AS k2, coalesce(sku_printing_option, 'None') AS k3,
+         coalesce(sku_finishing, 'None') AS k4, sum(total_revenue) AS revenue,
+         sum(order_items) AS order_items, count(*) AS sales_rows
+  FROM order_item_totals WHERE country = 'Alderia' GROUP BY ALL
+),
+attributed AS (
+  SELECT f.*, coalesce(s.revenue, 0) AS revenue, coalesce(s.order_items, 0) AS order_items,
+         s.k0 IS NOT NULL AS matched
+  FROM fparts f LEFT JOIN sales s
+    ON s.k0 = f.sku_product_identifier AND s.k1 = f.sku_material AND s.k2 = f.sku_size
+   AND s.k3 = f.sku_printing_option AND s.k4 = coalesce(f.sku_finishing, 'None')
+)
+"""
+
+SALES_ATTRIBUTION_SQL = _SALES_KEYS + "SELECT * FROM attributed"
+
+UNSCRAPED_SALES_KEYS_SQL = _SALES_KEYS + """
+SELECT k0 AS sku_product_identifier, k1 AS sku_material, k2 AS sku_size,
+       k3 AS sku_printing_option, k4 AS sku_finishing, revenue, order_items, sales_rows
+FROM sales s
+WHERE k0 IS NULL OR NOT EXISTS (
+  SELECT 1 FROM fparts f WHERE f.sku_product_identifier = s.k0 AND f.sku_material = s.k1
+     AND f.sku_size = s.k2 AND f.sku_printing_option = s.k3
+     AND coalesce(f.sku_finishing, 'None') = s.k4)
+"""
+
+_COVERAGE_BASE = _SALES_KEYS + """,
+lastday AS (SELECT product_name, max(spider_update_at) AS l FROM fact_long GROUP BY 1),
+groups AS (SELECT DISTINCT product_name, material, size FROM fact_long),
+seen AS (
+  SELECT product_name, material, size, sku, spider_update_at AS d, seller FROM fact_long
+  WHERE kind = 'competitor' AND price_is_real
+  UNION ALL
+  SELECT product_name, material, size, sku, spider_update_at, 'all' FROM fact_long
+  WHERE kind = 'competitor' AND price_is_real
+),
+cnt AS (
+  SELECT s.product_name, s.material, s.size, s.seller,
+         count(DISTINCT s.sku) FILTER (WHERE s.d = l.l) AS last_run,
+         count(DISTINCT s.sku) AS all_time,
+         count(DISTINCT s.sku) FILTER (WHERE s.d BETWEEN DATE '2025-10-26' - 56 AND DATE '2025-10-26') AS w8,
+         count(DISTINCT s.sku) FILTER (WHERE s.d BETWEEN DATE '2025-10-26' - 112 AND DATE '2025-10-26') AS w16,
+         count(DISTINCT s.sku) FILTER (WHERE s.d BETWEEN DATE '2025-10-26' - 168 AND DATE '2025-10-26') AS w24
+  FROM seen s JOIN lastday l ON l.product_name = s.product_name
+  GROUP BY ALL
+),
+rev AS (
+  SELECT product_name, material, size, sum(revenue) AS revenue, sum(order_items) AS order_items
+  FROM attributed GROUP BY ALL
+)
+"""
+
+
+def _pick(metric: str, seller: str) -> str:
+    return (f"coalesce(max(c.{metric}) FILTER (WHERE c.seller = '{seller}'), 0)")
+
+
+_BLOCKS = (("last_run", "last_sku"), ("all_time", "all_time_distinct_sku"),
+           ("w8", "last_2_month_distinct_sku"), ("w16", "last_4_month_distinct_sku"),
+           ("w24", "last_6_month_distinct_sku"))
+
+COVERAGE_SUMMARY_SQL = _COVERAGE_BASE + """
+SELECT g.product_name, g.material, g.size, any_value(l.l) AS last_spider_update_at,
+""" + ",\n".join(f"       {_pick(m, s)} AS {b}_{s}" for m, b in _BLOCKS
+                 for s in _COMPETITORS + ("all",)) + """,
+       coalesce(any_value(r.revenue), 0) AS revenue, coalesce(any_value(r.order_items), 0) AS order_items
+FROM groups g
+JOIN lastday l ON l.product_name = g.product_name
+LEFT JOIN cnt c ON c.product_name = g.product_name AND c.material IS NOT DISTINCT FROM g.material
+ AND c.size IS NOT DISTINCT FROM g.size
+LEFT JOIN rev r ON r.product_name = g.product_name AND r.material IS NOT DISTINCT FROM g.material
+ AND r.size IS NOT DISTINCT FROM g.size
+GROUP BY g.product_name, g.material, g.size
+"""
+
+REVENUE_AT_RISK_SQL = _COVERAGE_BASE + """,
+onlast AS (
+  SELECT f.product_name, f.material, f.size, f.sku,
+         bool_or(f.kind = 'competitor' AND f.price_is_real AND f.own_price > f.price) AS higher
+  FROM fact_long f JOIN lastday l ON l.product_name = f.product_name AND f.spider_update_at = l.l
+  GROUP BY ALL
+),
+g2 AS (
+  SELECT g.product_name, g.material, g.size, any_value(l.l) AS last_spider_update_at,
+         count(DISTINCT o.sku) AS last_day_skus,
+         count(DISTINCT o.sku) FILTER (WHERE o.higher) AS higher_skus
+  FROM groups g JOIN lastday l ON l.product_name = g.product_name
+  LEFT JOIN onlast o ON o.product_name = g.product_name AND o.material IS NOT DISTINCT FROM g.material
+   AND o.size IS NOT DISTINCT FROM g.size
+  GROUP BY g.product_name, g.material, g.size
+)
+SELECT g2.*, coalesce(r.revenue, 0) AS revenue, coalesce(r.order_items, 0) AS order_items,
+       CASE WHEN last_day_skus > 0
+            THEN CAST(coalesce(r.revenue, 0) AS DOUBLE) * higher_skus / last_day_skus END
+         AS revenue_at_risk
+FROM g2 LEFT JOIN rev r ON r.product_name = g2.product_name
+ AND r.material IS NOT DISTINCT FROM g2.material AND r.size IS NOT DISTINCT FROM g2.size
+"""
+
+# ---------------------------------------------------------------------------
+# Reports over the raw feed and the configuration tables.
+
+_RESOLVED = """
+WITH seller_map AS (
+  SELECT alias, arg_min(seller, alias_rank) AS seller, min(alias_rank) AS alias_rank
+  FROM seller_aliases GROUP BY alias
+),
+resolved AS (
+  SELECT o.*, coalesce(ca.market, o.country_name) AS market,
+         coalesce(sm.seller, o.competitor_name) AS seller_name,
+         CAST(timezone('UTC', o.time_price_updated) AS DATE) AS day
+  FROM price_observations o
+  LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+  LEFT JOIN seller_map sm ON sm.alias = o.competitor_name
+)
+"""
+
+SCRAPE_VOLUME_DAILY_SQL = _RESOLVED + """
+SELECT day, market, seller_name AS seller, count(*) AS observations,
+       count(DISTINCT observation_id) AS distinct_ids, count(DISTINCT sku) AS skus
+FROM resolved GROUP BY ALL
+"""
+
+ARRIVAL_LAG_REPORT_SQL = _RESOLVED + """,
+once AS (SELECT DISTINCT ON (observation_id) * FROM resolved),
+lagged AS (
+  SELECT market, (epoch_us(loaded_at) - epoch_us(time_price_updated)) / 3600000000.0 AS lag,
+         time_price_updated IS NULL AS no_time
+  FROM once
+)
+SELECT market,
+       CASE WHEN no_time THEN 'no_time' WHEN lag < 1 THEN 'under_1h' WHEN lag < 24 THEN '1h_to_1d'
+            WHEN lag < 168 THEN '1d_to_7d' ELSE 'over_7d' END AS bucket,
+       count(*) AS observations, max(lag) AS max_lag_hours
+FROM lagged GROUP BY ALL
+"""
+
+SELLER_ALIAS_RESOLUTION_SQL = """
+WITH seller_map AS (
+  SELECT alias, arg_min(seller, alias_rank) AS seller, min(alias_rank) AS alias_rank
+  FROM seller_aliases GROUP BY alias
+)
+SELECT o.competitor_name AS raw_name, coalesce(any_value(sm.seller), o.competitor_name) AS seller,
+       any_value(sm.alias_rank) AS alias_rank, count(*) AS observations
+FROM price_observations o LEFT JOIN seller_map sm ON sm.alias = o.competitor_name
+GROUP BY o.competitor_name
+"""
+
+COUNTRY_RESOLUTION_SQL = """
+WITH markets AS (SELECT DISTINCT market FROM market_sellers),
+o AS (
+  SELECT 'observations' AS source, o.country_name AS spelling,
+         coalesce(any_value(ca.market), o.country_name) AS resolved, count(*) AS rows
+  FROM price_observations o LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+  GROUP BY o.country_name
+),
+s AS (SELECT 'sales', country, country, count(*) FROM order_item_totals GROUP BY country),
+b AS (SELECT * FROM o UNION ALL SELECT * FROM s)
+SELECT source, spelling, resolved, resolved IN (SELECT market FROM markets) IS TRUE AS known, rows
+FROM b
+"""
+
+UNTRACKED_PRODUCT_SPELLINGS_SQL = """
+SELECT o.product_name,
+       (SELECT min(t.product_name) FROM tracked_products t
+        WHERE lower(trim(t.product_name)) = lower(trim(o.product_name))) AS candidate,
+       count(*) AS observations
+FROM price_observations o
+WHERE o.product_name IS NOT NULL
+  AND o.product_name NOT IN (SELECT product_name FROM tracked_products)
+GROUP BY o.product_name
+"""
+
+REJECTED_OBSERVATION_COUNTS_SQL = """
+WITH m AS (
+  SELECT o.* FROM price_observations o LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+  WHERE coalesce(ca.market, o.country_name) = 'Alderia'
+),
+r AS (
+  SELECT CASE
+    WHEN product_name IS NULL OR product_name NOT IN (SELECT product_name FROM tracked_products)
+      THEN 'product_not_tracked'
+    WHEN competitor_name IS NULL OR competitor_name NOT IN (
+      SELECT name FROM market_sellers WHERE market = 'Alderia' AND kind = 'raw')
+      THEN 'competitor_not_listed'
+    WHEN sku IS NULL OR strpos(sku, '|') > 0 THEN 'bad_sku'
+    WHEN NOT coalesce((salesprice_comp_r1 > 0 AND NOT isnan(salesprice_comp_r1))
+                      OR (salesprice_comp_all > 0 AND NOT isnan(salesprice_comp_all)), false)
+      THEN 'no_positive_own_price'
+    ELSE 'kept' END AS reason
+  FROM m
+),
+reasons AS (SELECT * FROM (VALUES ('product_not_tracked'), ('competitor_not_listed'), ('bad_sku'),
+                                  ('no_positive_own_price'), ('kept')) v(reason))
+SELECT reasons.reason, count(r.reason) AS observations
+FROM reasons LEFT JOIN r ON r.reason = reasons.reason GROUP BY reasons.reason
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH n AS (SELECT max(time_price_updated) AS newest FROM price_observations)
+SELECT newest,
+       (epoch_us(TIMESTAMPTZ '2025-11-12 12:00:00+00') - epoch_us(newest)) / 3600000000.0 AS age_hours,
+       CASE WHEN newest IS NULL THEN 'error'
+            WHEN (epoch_us(TIMESTAMPTZ '2025-11-12 12:00:00+00') - epoch_us(newest)) / 3600000000.0 <= 168
+              THEN 'pass'
+            WHEN (epoch_us(TIMESTAMPTZ '2025-11-12 12:00:00+00') - epoch_us(newest)) / 3600000000.0 <= 336
+              THEN 'warn'
+            ELSE 'error' END AS status
+FROM n
+"""
+
+ALIAS_CONFLICTS_SQL = """
+SELECT alias, arg_min(seller, alias_rank) AS winner,
+       list_sort(list(DISTINCT seller) FILTER (WHERE seller <> (
+         SELECT arg_min(s2.seller, s2.alias_rank) FROM seller_aliases s2 WHERE s2.alias = a.alias)))
+         AS shadowed,
+       count(*) AS entries
+FROM seller_aliases a GROUP BY alias HAVING count(*) >= 2
+"""
+
+_RAW_RESOLVED = """
+WITH seller_map AS (
+  SELECT alias, arg_min(seller, alias_rank) AS seller FROM seller_aliases GROUP BY alias
+),
+raw AS (
+  SELECT DISTINCT ms.market, ms.name AS raw_name, coalesce(sm.seller, ms.name) AS resolved
+  FROM market_sellers ms LEFT JOIN seller_map sm ON sm.alias = ms.name WHERE ms.kind = 'raw'
+),
+cols AS (SELECT DISTINCT market, name, position FROM market_sellers WHERE kind = 'column')
+"""
+
+DEAD_SELLER_COLUMNS_SQL = _RAW_RESOLVED + """
+SELECT c.market, c.name AS competitor, c.position FROM cols c
+WHERE NOT EXISTS (SELECT 1 FROM raw r WHERE r.market = c.market AND r.resolved = c.name)
+"""
+
+ORPHAN_RAW_SPELLINGS_SQL = _RAW_RESOLVED + """
+SELECT r.market, r.raw_name, r.resolved,
+       (SELECT count(*) FROM price_observations o
+        LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+        WHERE o.competitor_name = r.raw_name AND coalesce(ca.market, o.country_name) = r.market)
+         AS observations
+FROM raw r
+WHERE NOT EXISTS (SELECT 1 FROM cols c WHERE c.market = r.market AND c.name = r.resolved)
+"""
+
+SUPPLIER_CONFLICTS_SQL = """
+WITH kept AS (
+  SELECT o.* FROM price_observations o LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+  WHERE coalesce(ca.market, o.country_name) = 'Alderia'
+    AND o.product_name IN (SELECT product_name FROM tracked_products)
+    AND o.competitor_name IN (SELECT name FROM market_sellers WHERE market = 'Alderia' AND kind = 'raw')
+    AND o.sku IS NOT NULL AND strpos(o.sku, '|') = 0
+    AND ((o.salesprice_comp_r1 > 0 AND NOT isnan(o.salesprice_comp_r1))
+         OR (o.salesprice_comp_all > 0 AND NOT isnan(o.salesprice_comp_all)))
+),
+g AS (
+  SELECT CAST(timezone('UTC', time_price_updated) AS DATE) AS spider_update_at,
+         lower(product_name) AS product_name, sku, count(*) AS observations,
+         count(DISTINCT coalesce(cover, chr(0))) AS n_cover,
+         count(DISTINCT coalesce(finishing, chr(0))) AS n_finishing,
+         count(DISTINCT coalesce(material, chr(0))) AS n_material,
+         count(DISTINCT coalesce(CAST(quantity AS VARCHAR), chr(0))) AS n_quantity,
+         count(DISTINCT coalesce(size, chr(0))) AS n_size,
+         count(DISTINCT coalesce(supplier, chr(0))) AS n_supplier,
+         count(DISTINCT coalesce(CAST(turnaround AS VARCHAR), chr(0))) AS n_turnaround
+  FROM kept GROUP BY 1, 2, 3
+)
+SELECT spider_update_at, product_name, sku,
+       list_filter(['cover', 'finishing', 'material', 'quantity', 'size', 'supplier', 'turnaround'],
+                   lambda x, i: [n_cover, n_finishing, n_material, n_quantity, n_size, n_supplier,
+                              n_turnaround][i] >= 2) AS conflicting,
+       observations
+FROM g
+WHERE greatest(n_cover, n_finishing, n_material, n_quantity, n_size, n_supplier, n_turnaround) >= 2
+"""
+
+TURNAROUND_MISMATCH_SQL = """
+SELECT sku, turnaround, any_value(regexp_extract(sku, '-([^-]*)$', 1)) AS sku_suffix,
+       count(*) AS observations, min(time_price_updated) AS first_seen
+FROM price_observations
+WHERE sku IS NOT NULL AND strpos(sku, '-') > 0 AND turnaround IS NOT NULL
+  AND regexp_extract(sku, '-([^-]*)$', 1) <> CAST(turnaround AS VARCHAR)
+GROUP BY sku, turnaround
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT observation_id, count(*) AS copies,
+       count(DISTINCT (time_price_updated, country_name, product_name, sku, quantity, turnaround,
+                       material, size, cover, finishing, competitor_name, salesprice_comp_r1,
+                       salesprice_comp_all, competitor_price_comp_r1, cost_price, supplier_price,
+                       carrier_cost, supplier, loaded_at)) = 1 AS identical,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM price_observations GROUP BY observation_id HAVING count(*) > 1
+"""
+
+SOURCE_NOT_NULL_REPORT_SQL = """
+WITH o AS (SELECT * FROM price_observations), s AS (SELECT * FROM order_item_totals),
+cols AS (
+  SELECT 'price_observations' AS table_name, c AS column_name, (SELECT count(*) FROM o) AS row_count,
+         CASE c WHEN 'time_price_updated' THEN (SELECT count(*) FROM o WHERE time_price_updated IS NULL)
+                WHEN 'country_name' THEN (SELECT count(*) FROM o WHERE country_name IS NULL)
+                WHEN 'product_name' THEN (SELECT count(*) FROM o WHERE product_name IS NULL)
+                WHEN 'sku' THEN (SELECT count(*) FROM o WHERE sku IS NULL)
+                WHEN 'quantity' THEN (SELECT count(*) FROM o WHERE quantity IS NULL)
+                WHEN 'turnaround' THEN (SELECT count(*) FROM o WHERE turnaround IS NULL)
+                WHEN 'material' THEN (SELECT count(*) FROM o WHERE material IS NULL)
+                WHEN 'size' THEN (SELECT count(*) FROM o WHERE size IS NULL) END AS null_rows
+  FROM (VALUES ('time_price_updated'), ('country_name'), ('product_name'), ('sku'), ('quantity'),
+               ('turnaround'), ('material'), ('size')) v(c)
+  UNION ALL
+  SELECT 'order_item_totals', c, (SELECT count(*) FROM s),
+         CASE c WHEN 'country' THEN (SELECT count(*) FROM s WHERE country IS NULL)
+                WHEN 'sku_product_identifier' THEN (SELECT count(*) FROM s WHERE sku_product_identifier IS NULL)
+                WHEN 'sku_material' THEN (SELECT count(*) FROM s WHERE sku_material IS NULL)
+                WHEN 'sku_size' THEN (SELECT count(*) FROM s WHERE sku_size IS NULL)
+                WHEN 'sku_printing_option' THEN (SELECT count(*) FROM s WHERE sku_printing_option IS NULL)
+                WHEN 'sku_finishing' THEN (SELECT count(*) FROM s WHERE sku_finishing IS NULL)
+                WHEN 'total_revenue' THEN (SELECT count(*) FROM s WHERE total_revenue IS NULL)
+                WHEN 'order_items' THEN (SELECT count(*) FROM s WHERE order_items IS NULL) END
+  FROM (VALUES ('country'), ('sku_product_identifier'), ('sku_material'), ('sku_size'),
+               ('sku_printing_option'), ('sku_finishing'), ('total_revenue'), ('order_items')) v(c)
+)
+SELECT table_name, column_name, row_count, null_rows,
+       CASE WHEN null_rows = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM cols
+"""
+
+# ---------------------------------------------------------------------------
+# All markets.
+
+_ALL_KEPT = """
+WITH kept AS (
+  SELECT o.*, coalesce(ca.market, o.country_name) AS market,
+         CAST(timezone('UTC', o.time_price_updated) AS DATE) AS spider_update_at,
+         lower(o.product_name) AS product
+  FROM price_observations o LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+  WHERE o.product_name IN (SELECT product_name FROM tracked_products)
+    AND (coalesce(ca.market, o.country_name), o.competitor_name) IN (
+      SELECT (market, name) FROM market_sellers WHERE kind = 'raw')
+    AND o.sku IS NOT NULL AND strpos(o.sku, '|') = 0
+    AND ((o.salesprice_comp_r1 > 0 AND NOT isnan(o.salesprice_comp_r1))
+         OR (o.salesprice_comp_all > 0 AND NOT isnan(o.salesprice_comp_all)))
+)
+"""
+
+LAST_SCRAPE_DATE_SQL = _ALL_KEPT + """,
+lastd AS (SELECT market, product AS product_name, min(spider_update_at) AS first_spider_update_at,
+                 max(spider_update_at) AS last_spider_update_at FROM kept GROUP BY 1, 2)
+SELECT l.market, l.product_name, l.first_spider_update_at, l.last_spider_update_at,
+       (SELECT count(DISTINCT k.sku) FROM kept k WHERE k.market = l.market AND k.product = l.product_name
+          AND k.spider_update_at = l.last_spider_update_at) AS skus_last_day
+FROM lastd l
+"""
+
+CROSS_MARKET_OWN_SPREAD_SQL = _ALL_KEPT + """,
+own AS (SELECT market, spider_update_at, sku, max(salesprice_comp_r1) AS p FROM kept
+        WHERE salesprice_comp_r1 IS NOT NULL GROUP BY ALL)
+SELECT spider_update_at, sku, CAST(count(*) AS INTEGER) AS markets, min(p) AS min_price,
+       max(p) AS max_price, arg_min(market, (p, market)) AS cheapest_market,
+       arg_min(market, (-p, market)) AS dearest_market, max(p) - min(p) AS spread
+FROM own GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MARKET_COMPETITOR_COUNTS_SQL = _ALL_KEPT + """,
+seller_map AS (SELECT alias, arg_min(seller, alias_rank) AS seller FROM seller_aliases GROUP BY alias),
+priced AS (
+  SELECT DISTINCT k.market, coalesce(sm.seller, k.competitor_name) AS seller FROM kept k
+  LEFT JOIN seller_map sm ON sm.alias = k.competitor_name
+  WHERE k.competitor_price_comp_r1 > 0 AND NOT isnan(k.competitor_price_comp_r1)
+),
+staged AS (
+  SELECT market, count(*) AS staged_rows FROM (
+    SELECT DISTINCT market, spider_update_at, product, sku, quantity, turnaround, material, size,
+           cover, finishing, supplier FROM kept) GROUP BY market
+),
+cfg AS (SELECT market, count(*) FILTER (WHERE kind = 'column') AS competitor_columns,
+               count(*) FILTER (WHERE kind = 'raw') AS raw_names FROM market_sellers GROUP BY market)
+SELECT c.market, c.competitor_columns, c.raw_names,
+       (SELECT count(*) FROM market_sellers ms JOIN priced p ON p.market = ms.market AND p.seller = ms.name
+        WHERE ms.market = c.market AND ms.kind = 'column') AS priced_columns,
+       coalesce(s.staged_rows, 0) AS staged_rows
+FROM cfg c LEFT JOIN staged s ON s.market = c.market
+"""
