@@ -57,13 +57,18 @@ def accepted_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     with_market = pre.select("*", market_of(F.col("country_name"), catalog).alias("market"))
     accepted = with_market.where(F.array_contains(
         F.try_element_at(raw_by_market, F.col("market")), F.col("competitor_name")))
-    return normalise(accepted, catalog, F.col("market"))
+    normalised = normalise(accepted, catalog, F.col("market"))
+    # Position (1-based) of the row's seller among its market's competitors,
+    # 0 when it feeds no column; computed once per row.
+    slot = F.array_position(F.try_element_at(competitor_lists(catalog), F.col("market")),
+                            F.col("competitor"))
+    return normalised.select("*", F.coalesce(slot, F.lit(0)).cast("int").alias("_slot"))
 
 
 def stage_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Staged rows of every market in the slot layout (one shuffle)."""
     accepted = accepted_all_markets(obs, catalog)
-    slots = {name: slot_competitor(catalog, k) for k, name in enumerate(slot_names(catalog), 1)}
+    slots = {name: F.col("_slot") == k for k, name in enumerate(slot_names(catalog), 1)}
     return stage_grouped(accepted, slots, keys=("market", *STAGE_KEYS))
 
 

@@ -81,12 +81,14 @@ def stage_grouped(accepted: DataFrame, competitors: Mapping[str, Column],
                   channels: tuple[str, ...] = tuple(CHANNEL_SOURCE)) -> DataFrame:
     """Group normalised rows and take the daily maxima.
 
-    ``competitors`` maps each output suffix to the seller name (a literal,
-    or a per-row expression) whose prices fill ``price_<suffix>``.
+    ``competitors`` maps each output suffix to the condition that a row's
+    price belongs to ``price_<suffix>``.  Conditions should be cheap
+    comparisons of a precomputed column, so the aggregate stays inside
+    whole-stage code generation.
     """
     price = F.col("competitor_price")
-    aggs = [F.max(F.when((F.col("competitor") == name) & positive(price), price))
-            .alias(f"price_{suffix}") for suffix, name in competitors.items()]
+    aggs = [F.max(F.when(belongs & positive(price), price))
+            .alias(f"price_{suffix}") for suffix, belongs in competitors.items()]
     aggs += [F.max(f"price_{ch}").alias(f"price_{ch}") for ch in channels]
     aggs += [F.max(c).alias(c) for c in COST_COLUMNS]
     return accepted.groupBy(*keys).agg(*aggs)
@@ -96,8 +98,12 @@ def stage_prices(obs: DataFrame, market: Market, catalog: Catalog) -> DataFrame:
     """One market's staged daily price rows (one shuffle, partial aggregation
     on the map side absorbs hot SKUs)."""
     accepted = accepted_observations(obs, market, catalog)
-    return stage_grouped(accepted, {c: F.lit(c) for c in market.competitors},
-                         channels=market.channels)
+    return stage_grouped(accepted, competitor_conditions(market), channels=market.channels)
+
+
+def competitor_conditions(market: Market) -> dict[str, Column]:
+    """Row-belongs-to-column conditions for one market's competitors."""
+    return {c: F.col("competitor") == F.lit(c) for c in market.competitors}
 
 
 def stage_sales(sales: DataFrame, market: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
 from ..config import Catalog, Market
 from ..functions.dates import utc_hour
 from ..functions.metrics import positive
-from ..operators.staging import (STAGE_KEYS, accepted_observations, market_of,
-                                 market_predicate, seller_of, stage_grouped)
+from ..operators.staging import (STAGE_KEYS, accepted_observations, competitor_conditions,
+                                 market_of, market_predicate, seller_of, stage_grouped)
 from ..sources import sinks
 
 
@@ -64,8 +64,7 @@ def stage_prices_stream(stream: DataFrame, market: Market, catalog: Catalog, tab
     accepted = accepted_observations(stream, market, catalog)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        staged = stage_grouped(batch, {c: F.lit(c) for c in market.competitors},
-                               channels=market.channels)
+        staged = stage_grouped(batch, competitor_conditions(market), channels=market.channels)
         _merge_max(staged, table, STAGE_KEYS, "spider_update_at")
 
     return _run(accepted.writeStream.foreachBatch(merge), checkpoint, available_now)
