@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ..config import OWN_CHANNELS, Catalog
 from ..functions.aliases import literal_map
-from .coverage import ALL, GROUP, REVENUE_TYPE, coverage_counts, group_revenue
+from ..session import materialize
+from .coverage import ALL, GROUP, REVENUE_TYPE, coverage_counts, group_revenue, sku_coverage
 from .fact import price_fact
 from .staging import (STAGE_KEYS, market_of, normalise, own_price_ok, sku_ok,
                       stage_grouped)
@@ -104,11 +105,12 @@ def coverage_all_markets(fact: DataFrame, sales: DataFrame, catalog: Catalog,
                          as_of: dt.date, horizon_weeks: Sequence[int] = (8, 16, 24)) -> DataFrame:
     """Coverage summary of every market as one long table."""
     slots = slot_names(catalog)
-    counts = coverage_counts(fact, {s: f"price_{s}_is_real" for s in slots}, as_of,
-                             horizon_weeks, extra_keys=("market",))
+    per_sku = materialize(sku_coverage(fact, {s: f"price_{s}_is_real" for s in slots}, as_of,
+                                       extra_keys=("market",)))
+    counts = coverage_counts(per_sku, slots, as_of, horizon_weeks, extra_keys=("market",))
     market_sales = sales.select(F.col("country").alias("market"), "*").where(
         F.col("market").isin(list(catalog.market_names)))
-    revenue = group_revenue(fact, market_sales, extra_keys=("market",))
+    revenue = group_revenue(per_sku, market_sales, extra_keys=("market",))
     keys = ("market", *GROUP)
     joined = counts.join(revenue, [counts[c].eqNullSafe(revenue[c]) for c in keys], "left")
     blocks = ("last_sku", "all_time_distinct_sku", "last_2_month_distinct_sku",

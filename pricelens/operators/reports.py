@@ -230,19 +230,23 @@ def coverage_run_delta(fact: DataFrame, competitors: Sequence[str]) -> DataFrame
     daily = per_sku.groupBy("product_name", "spider_update_at").agg(
         *[F.count_if(F.col(f"_{c}")).alias(f"n_{c}") for c in competitors],
         F.count_if(any_real).alias("n_all"))
-    # A product has one row per scrape day here, so ranking its days is cheap.
+    # A product has one row per scrape day here, so ranking its days is cheap;
+    # the last and previous day are picked in the same aggregation.
     ranked = daily.select("*", F.row_number().over(
         Window.partitionBy("product_name").orderBy(day.desc())).alias("_rn"))
     names = [*competitors, "all"]
-    last = ranked.where(F.col("_rn") == 1)
-    prev = ranked.where(F.col("_rn") == 2)
-    joined = last.alias("l").join(prev.alias("p"), "product_name", "left")
+    counts = [F.col(f"n_{s}") for s in names]
+    day_row = F.struct(F.col("spider_update_at").alias("day"),
+                       *[c.alias(s) for c, s in zip(counts, names)])
+    runs = ranked.where(F.col("_rn") <= 2).groupBy("product_name").agg(
+        F.max(F.when(F.col("_rn") == 1, day_row)).alias("l"),
+        F.max(F.when(F.col("_rn") == 2, day_row)).alias("p"))
     entries = F.array(*[F.struct(F.lit(s).alias("seller"),
-                                 F.col(f"l.n_{s}").alias("last_skus"),
-                                 F.coalesce(F.col(f"p.n_{s}"), F.lit(0).cast("bigint"))
+                                 F.col(f"l.`{s}`").alias("last_skus"),
+                                 F.coalesce(F.col(f"p.`{s}`"), F.lit(0).cast("bigint"))
                                  .alias("previous_skus")) for s in names])
-    out = joined.select("product_name", F.col("l.spider_update_at").alias("last_day"),
-                        F.col("p.spider_update_at").alias("previous_day"), F.inline(entries))
+    out = runs.select("product_name", F.col("l.day").alias("last_day"),
+                      F.col("p.day").alias("previous_day"), F.inline(entries))
     return out.select("product_name", "seller", "last_day", "previous_day", "last_skus",
                       "previous_skus", (F.col("last_skus") - F.col("previous_skus")).alias("delta"))
 

@@ -11,7 +11,7 @@ from ..operators.fact import price_fact
 from ..operators.quality import duplicate_key_count, not_null_report, status_of
 from ..operators.staging import STAGE_CHECKED, stage_prices
 from ..operators.tiers import turnaround_tiers
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from ..sources import schemas, sinks, tables
 from .context import market_context
 from .defaults import DEFAULT_MARKET
@@ -37,7 +37,8 @@ def _as_checks(report: DataFrame, relation: str) -> DataFrame:
 def mart_quality_report(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """Declared NULL and uniqueness checks on one market's marts."""
     ctx = market_context(spark, data_dir, market)
-    staged = ctx.staged()
+    # Staged rows feed three checks: stage them once.
+    staged = materialize(ctx.staged())
     fact = price_fact(staged, ctx.competitors, ctx.channels)
     parts = [
         _as_checks(not_null_report(staged, STAGE_CHECKED, "stage_prices"), "stage_prices"),

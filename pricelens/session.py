@@ -79,3 +79,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder")
         spark.sparkContext.setCheckpointDir(os.path.join(conf_dir, "rdd"))
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame reading it.  For intermediate results that a plan consumes in
+    several branches, which Spark would otherwise recompute per branch (a
+    rescan of the feed each time); the lineage is cut, so a lost executor
+    does not trigger recomputation from the source."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
