@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.config import load_catalog
 from pricelens.operators.fact import fact_columns, price_fact
 from pricelens.operators.staging import stage_prices
 from pricelens.plans.publish import refresh_fact
@@ -95,3 +96,18 @@ def test_upsert_replaces_by_key_and_keeps_other_rows(spark):
     assert len(rows) == 8
     assert {r["supplier"] for r in rows if r["sku"] == G.FLY5} == {"s2"}
     assert {r["supplier"] for r in rows if r["sku"] != G.FLY5} == {"s1"}
+
+
+def test_build_market_publishes_the_marts(spark, sf_small):
+    from pricelens.plans.publish import build_market
+    from pricelens.plans.pipeline import price_fact as fact_job
+    from pricelens.plans.reports import coverage_summary_frame
+    out = scratch()
+    paths = build_market(spark, sf_small, out, "Alderia")
+    m = load_catalog(spark, sf_small).market("Alderia")
+    assert same_rows(stored(spark, paths["price_fact"], m), fact_job(spark, sf_small))
+    summary = spark.read.parquet(paths["coverage_summary"])
+    assert same_rows(summary, coverage_summary_frame(spark, sf_small))
+    # A second build replaces the same days and leaves the same content.
+    build_market(spark, sf_small, out, "Alderia")
+    assert same_rows(stored(spark, paths["price_fact"], m), fact_job(spark, sf_small))
