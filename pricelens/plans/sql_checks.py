@@ -900,3 +900,223 @@ SELECT c.market, c.competitor_columns, c.raw_names,
        coalesce(s.staged_rows, 0) AS staged_rows
 FROM cfg c LEFT JOIN staged s ON s.market = c.market
 """
+
+# ---------------------------------------------------------------------------
+# The wide fact, and jobs whose final tables equal a batch query.
+
+
+def _wide_fact_select() -> str:
+    cols = ["any_value(pricing_id) AS pricing_id"]
+    cols += [f"any_value({c}) AS {c}" for c in (
+        "spider_update_at", "product_name", "sku", "sku_no_turnaround", "quantity", "turnaround",
+        "turnaround_type", "material", "size", "cover", "finishing", "cost_price",
+        "supplier_price", "carrier_cost", "supplier")]
+    for s in _SELLERS:
+        cols += [f"max(price_is_real) FILTER (WHERE seller = '{s}') AS price_{s}_is_real",
+                 f"max(price) FILTER (WHERE seller = '{s}') AS price_{s}",
+                 f"max(price_variation) FILTER (WHERE seller = '{s}') AS price_variation_{s}",
+                 f"max(gpm) FILTER (WHERE seller = '{s}') AS gpm_{s}"]
+        if s in _COMPETITORS:
+            cols += [f"max(own_price - price) FILTER (WHERE seller = '{s}') AS own_diff_{s}",
+                     f"max(own_connect_price - price) FILTER (WHERE seller = '{s}') AS own_connect_diff_{s}"]
+            for ch, own in (("own", "own_price"), ("own_connect", "own_connect_price")):
+                cols.append(
+                    f"max(CASE WHEN {own} = price THEN 'Same' WHEN {own} > price THEN 'Higher' "
+                    f"WHEN {own} < price THEN 'Lower' ELSE 'Unknown' END) "
+                    f"FILTER (WHERE seller = '{s}') AS {ch}_vs_{s}")
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM fact_long GROUP BY rid"
+
+
+PRICE_FACT_SQL = ALDERIA_FACT_LONG_CTES + _wide_fact_select()
+# Built in increments, the stored fact equals the full build.
+INCREMENTAL_FACT_SQL = PRICE_FACT_SQL
+# Streamed over the whole table, staged rows equal the batch staging.
+STREAMING_STAGE_PRICES_SQL = STAGE_PRICES_SQL
+
+STREAMING_SCRAPE_COUNTS_SQL = _RESOLVED + """
+SELECT time_bucket(INTERVAL 1 HOUR, time_price_updated) AS hour_start, market, seller_name AS seller,
+       count(DISTINCT observation_id) AS observations
+FROM resolved WHERE time_price_updated IS NOT NULL GROUP BY ALL
+"""
+
+STREAMING_DEDUP_SQL = """
+SELECT DISTINCT ON (observation_id) * FROM price_observations
+"""
+
+STREAMING_FRESHNESS_SQL = _RESOLVED + """
+SELECT market, seller_name AS seller, max(time_price_updated) AS last_scraped,
+       max(loaded_at) AS last_loaded, count(DISTINCT observation_id) AS observations
+FROM resolved GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------------------
+# Every market's fact, in long layout, from the configuration tables.
+
+ALL_MARKETS_FACT_LONG_CTES = """
+WITH seller_map AS (
+  SELECT alias, arg_min(seller, alias_rank) AS seller FROM seller_aliases GROUP BY alias
+),
+kept AS (
+  SELECT coalesce(ca.market, o.country_name) AS market,
+         CAST(timezone('UTC', o.time_price_updated) AS DATE) AS spider_update_at,
+         lower(o.product_name) AS product_name, o.sku, o.quantity, o.turnaround, o.material,
+         o.size, o.cover, o.finishing, o.supplier,
+         coalesce(sm.seller, o.competitor_name) AS competitor, o.competitor_price_comp_r1 AS cp,
+         o.salesprice_comp_r1, o.salesprice_comp_all, o.cost_price, o.supplier_price, o.carrier_cost
+  FROM price_observations o
+  LEFT JOIN country_aliases ca ON ca.spelling = o.country_name
+  LEFT JOIN seller_map sm ON sm.alias = o.competitor_name
+  WHERE o.product_name IN (SELECT product_name FROM tracked_products)
+    AND (coalesce(ca.market, o.country_name), o.competitor_name) IN (
+      SELECT (market, name) FROM market_sellers WHERE kind = 'raw')
+    AND o.sku IS NOT NULL AND strpos(o.sku, '|') = 0
+    AND ((o.salesprice_comp_r1 > 0 AND NOT isnan(o.salesprice_comp_r1))
+         OR (o.salesprice_comp_all > 0 AND NOT isnan(o.salesprice_comp_all)))
+),
+staged AS (
+  SELECT market, spider_update_at, product_name, sku, quantity, turnaround, material, size,
+         cover, finishing, supplier, max(salesprice_comp_r1) AS price_own,
+         max(salesprice_comp_all) AS price_own_connect, max(cost_price) AS cost_price,
+         max(supplier_price) AS supplier_price, max(carrier_cost) AS carrier_cost,
+         row_number() OVER () AS rid
+  FROM kept GROUP BY ALL
+),
+comp AS (
+  SELECT market, spider_update_at, product_name, sku, quantity, turnaround, material, size,
+         cover, finishing, supplier, competitor,
+         max(cp) FILTER (WHERE cp > 0 AND NOT isnan(cp)) AS p
+  FROM kept GROUP BY ALL
+),
+fam AS (
+  SELECT market, spider_update_at, product_name, regexp_replace(sku, '-[^-]*$', '') AS stem,
+         max(turnaround) AS hi, min(turnaround) AS lo
+  FROM staged GROUP BY 1, 2, 3, 4
+),
+tiers AS (
+  SELECT market, spider_update_at, product_name, stem AS sku_no_turnaround,
+         'slowest' AS turnaround_type, stem || '-' || CAST(hi AS VARCHAR) AS sku FROM fam
+  UNION ALL
+  SELECT market, spider_update_at, product_name, stem, 'fastest', stem || '-' || CAST(lo AS VARCHAR)
+  FROM fam WHERE (lo = hi) IS NOT TRUE
+),
+tiered AS (
+  SELECT st.*, t.sku_no_turnaround, coalesce(t.turnaround_type, 'between') AS turnaround_type
+  FROM staged st LEFT JOIN tiers t ON st.market = t.market
+   AND st.spider_update_at = t.spider_update_at AND st.product_name = t.product_name
+   AND st.sku = t.sku
+),
+sellers AS (
+  SELECT DISTINCT market, 'own' AS seller, 'own' AS kind, -1 AS pos FROM market_sellers
+  UNION ALL SELECT DISTINCT market, 'own_connect', 'own', 0 FROM market_sellers
+  UNION ALL SELECT market, name, 'competitor', position FROM market_sellers WHERE kind = 'column'
+),
+long_raw AS (
+  SELECT r.*, s.seller, s.kind, s.pos,
+         CASE s.seller WHEN 'own' THEN r.price_own WHEN 'own_connect' THEN r.price_own_connect
+              ELSE c.p END AS raw_price
+  FROM tiered r JOIN sellers s ON s.market = r.market
+  LEFT JOIN comp c ON s.kind = 'competitor' AND c.competitor = s.seller AND c.market = r.market
+   AND c.spider_update_at IS NOT DISTINCT FROM r.spider_update_at
+   AND c.product_name = r.product_name AND c.sku = r.sku
+   AND c.quantity IS NOT DISTINCT FROM r.quantity AND c.turnaround IS NOT DISTINCT FROM r.turnaround
+   AND c.material IS NOT DISTINCT FROM r.material AND c.size IS NOT DISTINCT FROM r.size
+   AND c.cover IS NOT DISTINCT FROM r.cover AND c.finishing IS NOT DISTINCT FROM r.finishing
+   AND c.supplier IS NOT DISTINCT FROM r.supplier
+),
+filled AS (
+  SELECT *, last_value(raw_price IGNORE NULLS) OVER (
+      PARTITION BY market, product_name, sku, seller
+      ORDER BY spider_update_at NULLS FIRST, quantity NULLS FIRST, turnaround NULLS FIRST,
+               material NULLS FIRST, size NULLS FIRST, cover NULLS FIRST,
+               finishing NULLS FIRST, supplier NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+  FROM long_raw
+),
+fact_long AS (
+  SELECT md5(coalesce(CAST(spider_update_at AS VARCHAR), '') || '-' || coalesce(product_name, '')
+             || '-' || coalesce(sku, '')) AS pricing_id,
+         *,
+         CASE WHEN price IS NULL THEN NULL ELSE raw_price IS NOT NULL END AS price_is_real,
+         price - lag(price) OVER (
+            PARTITION BY market, product_name, sku, seller
+            ORDER BY spider_update_at NULLS FIRST, quantity NULLS FIRST, turnaround NULLS FIRST,
+                     material NULLS FIRST, size NULLS FIRST, cover NULLS FIRST,
+                     finishing NULLS FIRST, supplier NULLS FIRST) AS price_variation,
+         (price - cost_price) / NULLIF(price, 0) AS gpm,
+         max(CASE WHEN seller = 'own' THEN price END) OVER (PARTITION BY rid) AS own_price,
+         max(CASE WHEN seller = 'own_connect' THEN price END) OVER (PARTITION BY rid) AS own_connect_price
+  FROM filled
+)
+"""
+
+_VS = """CASE WHEN {o} = price THEN 'Same' WHEN {o} > price THEN 'Higher'
+              WHEN {o} < price THEN 'Lower' ELSE 'Unknown' END"""
+
+ALL_MARKETS_FACT_SQL = ALL_MARKETS_FACT_LONG_CTES + f"""
+SELECT market, pricing_id, spider_update_at, product_name, sku, supplier, turnaround_type, seller,
+       kind AS seller_kind, price, price_is_real, price_variation, gpm,
+       CASE WHEN kind = 'competitor' THEN {_VS.format(o='own_price')} END AS own_vs,
+       CASE WHEN kind = 'competitor' THEN {_VS.format(o='own_connect_price')} END AS own_connect_vs
+FROM fact_long
+"""
+
+ALL_MARKETS_COVERAGE_SQL = ALL_MARKETS_FACT_LONG_CTES + """,
+lastday AS (SELECT market, product_name, max(spider_update_at) AS l FROM fact_long GROUP BY 1, 2),
+groups AS (SELECT DISTINCT market, product_name, material, size FROM fact_long),
+seen AS (
+  SELECT market, product_name, material, size, sku, spider_update_at AS d, seller FROM fact_long
+  WHERE kind = 'competitor' AND price_is_real
+  UNION ALL
+  SELECT market, product_name, material, size, sku, spider_update_at, 'all' FROM fact_long
+  WHERE kind = 'competitor' AND price_is_real
+),
+grid AS (
+  SELECT g.*, s.seller FROM groups g
+  JOIN (SELECT market, seller FROM sellers WHERE kind = 'competitor'
+        UNION ALL SELECT DISTINCT market, 'all' FROM sellers) s ON s.market = g.market
+),
+cnt AS (
+  SELECT s.market, s.product_name, s.material, s.size, s.seller,
+         count(DISTINCT s.sku) FILTER (WHERE s.d = l.l) AS last_run,
+         count(DISTINCT s.sku) AS all_time,
+         count(DISTINCT s.sku) FILTER (WHERE s.d BETWEEN DATE '2025-10-26' - 56 AND DATE '2025-10-26') AS w8,
+         count(DISTINCT s.sku) FILTER (WHERE s.d BETWEEN DATE '2025-10-26' - 112 AND DATE '2025-10-26') AS w16,
+         count(DISTINCT s.sku) FILTER (WHERE s.d BETWEEN DATE '2025-10-26' - 168 AND DATE '2025-10-26') AS w24
+  FROM seen s JOIN lastday l ON l.market = s.market AND l.product_name = s.product_name
+  GROUP BY ALL
+),
+fparts AS (
+  SELECT DISTINCT market, product_name, material, size,
+         coalesce(string_split(sku, '-')[1], 'None') AS k0,
+         CASE WHEN len(string_split(sku, '-')) >= 2 THEN string_split(sku, '-')[2] ELSE 'None' END AS k1,
+         CASE WHEN len(string_split(sku, '-')) >= 3 THEN string_split(sku, '-')[3] ELSE 'None' END AS k2,
+         CASE WHEN len(string_split(sku, '-')) >= 5 THEN string_split(sku, '-')[5] ELSE 'None' END AS k3,
+         CASE WHEN len(string_split(sku, '[')) >= 2 THEN '[' || string_split(sku, '[')[2] ELSE 'None' END AS k4
+  FROM staged
+),
+sales AS (
+  SELECT country AS market, sku_product_identifier AS k0, coalesce(sku_material, 'None') AS k1,
+         coalesce(sku_size, 'None') AS k2, coalesce(sku_printing_option, 'None') AS k3,
+         coalesce(sku_finishing, 'None') AS k4, sum(total_revenue) AS revenue,
+         sum(order_items) AS order_items
+  FROM order_item_totals GROUP BY ALL
+),
+rev AS (
+  SELECT f.market, f.product_name, f.material, f.size, sum(s.revenue) AS revenue,
+         sum(s.order_items) AS order_items
+  FROM fparts f JOIN sales s ON s.market = f.market AND s.k0 = f.k0 AND s.k1 = f.k1
+   AND s.k2 = f.k2 AND s.k3 = f.k3 AND s.k4 = f.k4
+  GROUP BY ALL
+)
+SELECT g.market, g.product_name, g.material, g.size, g.seller, l.l AS last_spider_update_at,
+       coalesce(c.last_run, 0) AS last_run, coalesce(c.all_time, 0) AS all_time,
+       coalesce(c.w8, 0) AS weeks_8, coalesce(c.w16, 0) AS weeks_16, coalesce(c.w24, 0) AS weeks_24,
+       coalesce(r.revenue, 0) AS revenue, coalesce(r.order_items, 0) AS order_items
+FROM grid g
+JOIN lastday l ON l.market = g.market AND l.product_name = g.product_name
+LEFT JOIN cnt c ON c.market = g.market AND c.product_name = g.product_name
+ AND c.material IS NOT DISTINCT FROM g.material AND c.size IS NOT DISTINCT FROM g.size
+ AND c.seller = g.seller
+LEFT JOIN rev r ON r.market = g.market AND r.product_name = g.product_name
+ AND r.material IS NOT DISTINCT FROM g.material AND r.size IS NOT DISTINCT FROM g.size
+"""
