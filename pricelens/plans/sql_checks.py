@@ -1120,3 +1120,35 @@ LEFT JOIN cnt c ON c.market = g.market AND c.product_name = g.product_name
 LEFT JOIN rev r ON r.market = g.market AND r.product_name = g.product_name
  AND r.material IS NOT DISTINCT FROM g.material AND r.size IS NOT DISTINCT FROM g.size
 """
+
+MART_QUALITY_REPORT_SQL = ALDERIA_TIER_CTES + """,
+keys AS (
+  SELECT md5(coalesce(CAST(spider_update_at AS VARCHAR), '') || '-' || coalesce(product_name, '')
+             || '-' || coalesce(sku, '')) AS pricing_id FROM staged
+),
+sales AS (SELECT * FROM order_item_totals WHERE country = 'Alderia'),
+checks AS (
+  SELECT 'stage_prices' AS relation, 'spider_update_at' AS column_name, 'not_null' AS "check",
+         (SELECT count(*) FROM staged WHERE spider_update_at IS NULL) AS failures
+  UNION ALL SELECT 'stage_prices', 'product_name', 'not_null', (SELECT count(*) FROM staged WHERE product_name IS NULL)
+  UNION ALL SELECT 'stage_prices', 'sku', 'not_null', (SELECT count(*) FROM staged WHERE sku IS NULL)
+  UNION ALL SELECT 'stage_prices', 'quantity', 'not_null', (SELECT count(*) FROM staged WHERE quantity IS NULL)
+  UNION ALL SELECT 'stage_prices', 'turnaround', 'not_null', (SELECT count(*) FROM staged WHERE turnaround IS NULL)
+  UNION ALL SELECT 'stage_prices', 'material', 'not_null', (SELECT count(*) FROM staged WHERE material IS NULL)
+  UNION ALL SELECT 'stage_prices', 'size', 'not_null', (SELECT count(*) FROM staged WHERE size IS NULL)
+  UNION ALL SELECT 'stage_sales', 'sku_product_identifier', 'not_null',
+                   (SELECT count(*) FROM sales WHERE sku_product_identifier IS NULL)
+  UNION ALL SELECT 'turnaround_tiers', 'spider_update_at', 'not_null', (SELECT count(*) FROM tiers WHERE spider_update_at IS NULL)
+  UNION ALL SELECT 'turnaround_tiers', 'product_name', 'not_null', (SELECT count(*) FROM tiers WHERE product_name IS NULL)
+  UNION ALL SELECT 'turnaround_tiers', 'sku_no_turnaround', 'not_null', (SELECT count(*) FROM tiers WHERE sku_no_turnaround IS NULL)
+  UNION ALL SELECT 'turnaround_tiers', 'turnaround_type', 'not_null', (SELECT count(*) FROM tiers WHERE turnaround_type IS NULL)
+  UNION ALL SELECT 'turnaround_tiers', 'sku', 'not_null', (SELECT count(*) FROM tiers WHERE sku IS NULL)
+  UNION ALL SELECT 'price_fact', 'pricing_id', 'not_null', (SELECT count(*) FROM keys WHERE pricing_id IS NULL)
+  UNION ALL SELECT 'price_fact', 'pricing_id', 'unique',
+                   (SELECT count(*) FROM (SELECT pricing_id FROM keys WHERE pricing_id IS NOT NULL
+                                          GROUP BY pricing_id HAVING count(*) > 1))
+)
+SELECT relation, column_name, "check", failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks
+"""
