@@ -171,16 +171,31 @@ def market_competitor_counts(staged_all: DataFrame, market_sellers: DataFrame,
                       F.coalesce(F.col("staged_rows"), F.lit(0).cast("bigint")).alias("staged_rows"))
 
 
-def cross_market_own_spread(staged_all: DataFrame) -> DataFrame:
-    """Spread of our own price across markets for a SKU on the same day."""
-    own = staged_all.where(F.col("price_own").isNotNull()).groupBy(
-        "market", "spider_update_at", "sku").agg(F.max("price_own").alias("p"))
+def cross_market_own_spread(staged_all: DataFrame, catalog: Catalog) -> DataFrame:
+    """Spread of our own price across markets for a SKU on the same day.
+
+    One price column per market (the market list is configuration, so its
+    length is bounded) turns "cheapest market, alphabetically first on
+    ties" into array functions after a plain hash aggregation."""
+    names = sorted(catalog.market_names)
+    own = staged_all.where(F.col("price_own").isNotNull())
     agg = own.groupBy("spider_update_at", "sku").agg(
-        F.count(F.lit(1)).alias("markets"), F.min("p").alias("min_price"),
-        F.max("p").alias("max_price"),
-        F.min_by("market", F.struct(F.col("p"), F.col("market"))).alias("cheapest_market"),
-        F.min_by("market", F.struct(-F.col("p"), F.col("market"))).alias("dearest_market"))
-    return agg.where(F.col("markets") >= 2).select(
+        *[F.max(F.when(F.col("market") == m, F.col("price_own"))).alias(f"_m{i}")
+          for i, m in enumerate(names)])
+    prices = F.array(*[F.col(f"_m{i}") for i in range(len(names))])
+    present = F.filter(prices, lambda x: x.isNotNull())
+    rows = agg.select("spider_update_at", "sku", prices.alias("_p"),
+                      F.size(present).alias("markets"), F.array_min(present).alias("min_price"),
+                      F.array_max(present).alias("max_price"))
+    labels = F.array(*[F.lit(m) for m in names])
+
+    def first_market_at(value):
+        hits = F.filter(F.arrays_zip(F.col("_p").alias("p"), labels.alias("m")),
+                        lambda e: e["p"] == value)
+        return F.get(hits, 0)["m"]
+
+    return rows.where(F.col("markets") >= 2).select(
         "spider_update_at", "sku", F.col("markets").cast("int").alias("markets"), "min_price",
-        "max_price", "cheapest_market", "dearest_market",
+        "max_price", first_market_at(F.col("min_price")).alias("cheapest_market"),
+        first_market_at(F.col("max_price")).alias("dearest_market"),
         (F.col("max_price") - F.col("min_price")).alias("spread"))

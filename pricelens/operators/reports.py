@@ -59,16 +59,21 @@ def competitor_price_moves(fact: DataFrame, competitors: Sequence[str]) -> DataF
 
 def stale_price_age(fact: DataFrame, competitors: Sequence[str], as_of: dt.date,
                     channels: Sequence[str] = OWN_CHANNELS) -> DataFrame:
-    """Age on ``as_of`` of each SKU and seller's last real observation."""
+    """Age on ``as_of`` of each SKU and seller's last real observation.
+
+    Two hash aggregations: the largest real price per day, then the value of
+    the latest day (``max_by`` keeps a fixed-width buffer, no sort)."""
     long = fact_long(fact, competitors, channels,
                      keep=("spider_update_at", "product_name", "sku"))
     seen = long.where(_true(F.col("price_is_real")) & (F.col("spider_update_at") <= F.lit(as_of)))
-    agg = seen.groupBy("product_name", "sku", "seller").agg(
-        F.max(F.struct("spider_update_at", "price")).alias("_last"))
-    last_day = F.col("_last.spider_update_at")
-    return agg.select("product_name", "sku", "seller", last_day.alias("last_real_day"),
-                      F.datediff(F.lit(as_of), last_day).alias("age_days"),
-                      F.col("_last.price").alias("last_price"))
+    daily = seen.groupBy("product_name", "sku", "seller", "spider_update_at").agg(
+        F.max("price").alias("price"))
+    agg = daily.groupBy("product_name", "sku", "seller").agg(
+        F.max("spider_update_at").alias("last_real_day"),
+        F.max_by("price", "spider_update_at").alias("last_price"))
+    return agg.select("product_name", "sku", "seller", "last_real_day",
+                      F.datediff(F.lit(as_of), F.col("last_real_day")).alias("age_days"),
+                      "last_price")
 
 
 def cheapest_seller_daily(fact: DataFrame, competitors: Sequence[str]) -> DataFrame:
@@ -103,7 +108,12 @@ def match_cheapest_margin(fact: DataFrame, competitors: Sequence[str]) -> DataFr
 def top_undercut_skus(fact: DataFrame, competitors: Sequence[str], as_of: dt.date,
                       top: int = 20) -> DataFrame:
     """The ``top`` SKUs most undercut by really observed competitors on their
-    latest scrape day up to ``as_of``.  Top-k without a global sort."""
+    latest scrape day up to ``as_of``.
+
+    Per SKU and day, the largest gap is kept for every possible number of
+    undercutters (at most the competitor count), so picking the row with
+    most undercutters and then the largest gap stays a hash aggregation.
+    The top-k itself is taken without a global sort."""
     own = F.col("price_own")
     under = [_true(F.col(f"price_{c}_is_real")) & (F.col(f"price_{c}") < own)
              for c in competitors]
@@ -111,11 +121,19 @@ def top_undercut_skus(fact: DataFrame, competitors: Sequence[str], as_of: dt.dat
     for c, u in zip(competitors, under):
         gap = gap + F.when(u, own - F.col(f"price_{c}")).otherwise(0.0)
     rows = fact.where(F.col("spider_update_at") <= F.lit(as_of)).select(
-        "product_name", "sku", F.struct(F.col("spider_update_at"),
-                                         _int_count(under).alias("undercutters"),
-                                         gap.alias("total_gap")).alias("_r"))
-    best = rows.groupBy("product_name", "sku").agg(F.max("_r").alias("_r"))
-    cand = best.select("product_name", "sku", "_r.*").where(F.col("undercutters") > 0)
+        "product_name", "sku", "spider_update_at", _int_count(under).alias("_u"), gap.alias("_g"))
+    n = len(competitors)
+    daily = rows.groupBy("product_name", "sku", "spider_update_at").agg(
+        F.max("_u").alias("undercutters"),
+        *[F.max(F.when(F.col("_u") == k, F.col("_g"))).alias(f"_g{k}") for k in range(n + 1)])
+    daily = daily.select("product_name", "sku", "spider_update_at", "undercutters",
+                         F.get(F.array(*[F.col(f"_g{k}") for k in range(n + 1)]),
+                               F.col("undercutters")).alias("total_gap"))
+    best = daily.groupBy("product_name", "sku").agg(
+        F.max("spider_update_at").alias("spider_update_at"),
+        F.max_by("undercutters", "spider_update_at").alias("undercutters"),
+        F.max_by("total_gap", "spider_update_at").alias("total_gap"))
+    cand = best.where(F.col("undercutters") > 0)
     order = [F.col("undercutters").desc(), F.col("total_gap").desc(),
              F.col("product_name").asc(), F.col("sku").asc()]
     topk = cand.orderBy(*order).limit(top)
@@ -330,15 +348,22 @@ def coverage_trend_weekly(fact: DataFrame, competitors: Sequence[str]) -> DataFr
 
 
 def price_state_asof(fact: DataFrame, sellers: Sequence[str], at: dt.date) -> DataFrame:
-    """Each SKU's latest known price per seller as of ``at``."""
+    """Each SKU's latest known price per seller as of ``at``.
+
+    Rows are first reduced to one per SKU and day (largest price and whether
+    it was seen), then each seller's value on the latest day is taken with
+    ``max_by``: two hash aggregations, no sort."""
     day = F.col("spider_update_at")
     rows = fact.where(day <= F.lit(at))
+    daily = rows.groupBy("product_name", "sku", "spider_update_at").agg(
+        *[F.max(f"price_{s}").alias(f"_p_{s}") for s in sellers],
+        *[F.max(_true(F.col(f"price_{s}_is_real"))).alias(f"_r_{s}") for s in sellers])
     aggs = [F.max(day).alias("as_of_day")]
     for s in sellers:
-        aggs += [F.max(F.struct(day.alias("d"), F.col(f"price_{s}").alias("p"))).alias(f"_p_{s}"),
-                 F.max(F.when(_true(F.col(f"price_{s}_is_real")), day)).alias(f"_r_{s}")]
-    agg = rows.groupBy("product_name", "sku").agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(s).alias("seller"), F.col(f"_p_{s}.p").alias("price"),
+        aggs += [F.max_by(f"_p_{s}", "spider_update_at").alias(f"_p_{s}"),
+                 F.max(F.when(F.col(f"_r_{s}"), day)).alias(f"_r_{s}")]
+    agg = daily.groupBy("product_name", "sku").agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(s).alias("seller"), F.col(f"_p_{s}").alias("price"),
                                  F.col(f"_r_{s}").alias("last_real_day")) for s in sellers])
     return agg.select("product_name", "sku", "as_of_day", F.inline(entries)).select(
         "product_name", "sku", "seller", "as_of_day", "price", "last_real_day")

@@ -59,7 +59,7 @@ def cross_market_own_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our own price spread across markets per SKU and day."""
     catalog = load_catalog(spark, data_dir)
     return markets.cross_market_own_spread(
-        markets.stage_all_markets(tables.read_observations(spark, data_dir), catalog))
+        markets.stage_all_markets(tables.read_observations(spark, data_dir), catalog), catalog)
 
 
 def stage_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
