@@ -32,13 +32,12 @@ def scrape_volume_daily(obs: DataFrame, catalog: Catalog) -> DataFrame:
                        market_of(F.col("country_name"), catalog).alias("market"),
                        seller_of(F.col("competitor_name"), catalog).alias("seller"),
                        "observation_id", "sku")
-    # Copies of an id are identical, so collapsing them first leaves a single
-    # distinct count (no Expand that would multiply every row).
-    per_id = keyed.groupBy("day", "market", "seller", "observation_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("sku").alias("sku"))
-    return per_id.groupBy("day", "market", "seller").agg(
-        F.sum("_n").alias("observations"),
-        F.count(F.lit(1)).alias("distinct_ids"),
+    # Two distinct counts plan as one Expand and one exchange; partial
+    # aggregation collapses the copies for the row count and the few SKUs
+    # of a group, so mainly the ids are shuffled.
+    return keyed.groupBy("day", "market", "seller").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("observation_id").alias("distinct_ids"),
         F.count_distinct("sku").alias("skus"))
 
 
