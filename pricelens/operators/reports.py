@@ -194,28 +194,23 @@ def negative_margin_skus(fact: DataFrame, as_of: dt.date,
                          channels: Sequence[str] = OWN_CHANNELS) -> DataFrame:
     """SKUs whose own price on their latest day is at or below cost.
 
-    One aggregate: the maximum of (day, qualifies, -gpm, -price) picks the
-    latest day first, then a qualifying row with the smallest margin and
-    price (a NULL margin ranks last)."""
-    cost = F.col("cost_price")
-    aggs = []
-    for ch in channels:
-        price = F.col(f"price_{ch}")
-        ok = _true(price.isNotNull() & cost.isNotNull() & (price <= cost))
-        aggs.append(F.max(F.struct(F.col("spider_update_at").alias("day"), ok.alias("ok"),
-                                   (-F.col(f"gpm_{ch}")).alias("neg_gpm"),
-                                   (-price).alias("neg_price"), price.alias("price"),
-                                   cost.alias("cost"), F.col(f"gpm_{ch}").alias("gpm")))
-                    .alias(f"_{ch}"))
-    best = (fact.where(F.col("spider_update_at") <= F.lit(as_of))
-            .groupBy("product_name", "sku").agg(*aggs))
-    entries = F.array(*[F.struct(F.lit(ch).alias("channel"), F.col(f"_{ch}").alias("r"))
-                        for ch in channels])
-    long = best.select("product_name", "sku", F.inline(entries))
-    return long.where(F.col("r.ok")).select(
-        "product_name", "sku", "channel", F.col("r.day").alias("spider_update_at"),
-        F.col("r.price").alias("price"), F.col("r.cost").alias("cost_price"),
-        F.col("r.gpm").alias("gpm"))
+    The latest day per SKU is a hash aggregation over the whole fact; only
+    the rows priced at or below cost (rare) are joined to it, and the tie
+    break (smallest margin, NULL last, then smallest price) runs on that
+    small remainder."""
+    day, cost = F.col("spider_update_at"), F.col("cost_price")
+    rows = fact.where(day <= F.lit(as_of))
+    latest = rows.groupBy("product_name", "sku").agg(F.max(day).alias("_latest"))
+    entries = F.array(*[F.struct(F.lit(ch).alias("channel"), F.col(f"price_{ch}").alias("price"),
+                                 F.col(f"gpm_{ch}").alias("gpm")) for ch in channels])
+    long = rows.select("product_name", "sku", "spider_update_at", "cost_price", F.inline(entries))
+    low = long.where(F.col("price").isNotNull() & cost.isNotNull() & (F.col("price") <= cost))
+    on_latest = low.join(latest, ["product_name", "sku"]).where(day == F.col("_latest"))
+    w = Window.partitionBy("product_name", "sku", "channel").orderBy(
+        F.col("gpm").asc_nulls_last(), F.col("price").asc())
+    ranked = on_latest.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1)
+    return ranked.select("product_name", "sku", "channel", "spider_update_at", "price",
+                         "cost_price", "gpm")
 
 
 def competitor_price_dispersion(fact: DataFrame, competitors: Sequence[str]) -> DataFrame:
