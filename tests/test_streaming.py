@@ -126,3 +126,33 @@ def test_undercut_alerts_match_a_replay(spark, landing):
         & ~F.isnan("competitor_price") & F.col("own_price").isNotNull()
         & F.col("competitor").isin(list(m.competitors))).toPandas()
     assert got == brute_force_alerts(events)
+
+
+def test_watermarked_counts_close_hours_and_drop_late_rows(spark, odd_dir):
+    import datetime as dt
+    from pricelens.config import load_catalog
+    catalog = load_catalog(spark, odd_dir)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{out}/landing"
+
+    # Made-up observations: id, scrape time (UTC), country, seller spelling.
+    def rows(specs):
+        return spark.createDataFrame(
+            [(i, dt.datetime(2025, 3, 1, h, m, tzinfo=dt.timezone.utc), "Alderia") + (None,) * 8
+             + ("inkwave",) + (None,) * 7 + (dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc),)
+             for i, h, m in specs], schemas.OBSERVATIONS)
+
+    batches = [
+        [(1, 10, 5), (2, 10, 50), (3, 11, 30), (4, 14, 10)],   # watermark moves to 12:10
+        [(5, 9, 0), (6, 12, 30), (7, 17, 0)],                  # 09:00 is late, 12:30 is not
+        [(8, 20, 0)],                                          # watermark 18:00: 20:00 stays open
+    ]
+    for i, batch in enumerate(batches):
+        rows(batch).coalesce(1).write.parquet(f"{src}/{i}")
+        q = jobs.watermarked_counts_stream(observation_stream(spark, f"{src}/*"), catalog,
+                                           f"{out}/table", f"{out}/checkpoint", "2 hours")
+        q.awaitTermination()
+        assert q.exception() is None
+    got = {(r.hour_start.hour, r.observations)
+           for r in spark.read.parquet(f"{out}/table").collect()}
+    assert got == {(10, 2), (11, 1), (12, 1), (14, 1), (17, 1)}
