@@ -29,6 +29,10 @@ from .tiers import BETWEEN, tier_columns
 # Order of a series after the day: the remaining staging keys.
 SERIES_ORDER = ("spider_update_at", "quantity", "turnaround", "material", "size",
                 "cover", "finishing", "supplier")
+# Optional last column: the SKU family (stem) the fact is partitioned by.
+# Reports that group or window per SKU add it to their keys, so the fact's
+# existing hash partitioning satisfies them and no new shuffle is planned.
+FAMILY = "sku_family"
 FACT_HEAD = ("pricing_id", "spider_update_at", "product_name", "sku",
              "sku_no_turnaround", "quantity", "turnaround", "turnaround_type",
              "material", "size", "cover", "finishing", *COST_COLUMNS, "supplier")
@@ -62,7 +66,7 @@ def fact_columns(competitors: Sequence[str], channels: Sequence[str] = OWN_CHANN
 def price_fact(staged: DataFrame, competitors: Sequence[str],
                channels: Sequence[str] = OWN_CHANNELS,
                partition_extra: Sequence[str] = (),
-               passthrough: Sequence[str] = ()) -> DataFrame:
+               passthrough: Sequence[str] = (), keep_family: bool = False) -> DataFrame:
     """Build the fact from staged rows.
 
     ``staged`` carries ``price_<seller>`` for every channel and competitor.
@@ -105,8 +109,15 @@ def price_fact(staged: DataFrame, competitors: Sequence[str],
             out += [position(F.col(f"_filled_{ch}"), filled).alias(f"{ch}_vs_{s}")
                     for ch in channels]
     out += list(passthrough)
-    return df.select(*out).select(*fact_columns(competitors, channels, partition_extra),
-                                  *passthrough)
+    family = [F.col("_stem").alias(FAMILY)] if keep_family else []
+    return df.select(*out, *family).select(
+        *fact_columns(competitors, channels, partition_extra), *passthrough,
+        *([FAMILY] if keep_family else []))
+
+
+def family_keys(df: DataFrame) -> list[str]:
+    """``[FAMILY]`` when ``df`` carries the fact's partitioning key."""
+    return [FAMILY] if FAMILY in df.columns else []
 
 
 def fact_long(fact: DataFrame, competitors: Sequence[str],

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .fact import fact_long
+from .fact import family_keys
 
 
 def validity_intervals(daily: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -38,17 +38,20 @@ def validity_intervals(daily: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def price_intervals(fact: DataFrame, sellers: Sequence[str], competitors: Sequence[str],
                     channels: Sequence[str], seller_label: str) -> DataFrame:
-    """Intervals of the carried prices of ``sellers`` per product and SKU."""
-    comps = [s for s in sellers if s in competitors]
-    chans = [s for s in sellers if s in channels]
-    long = fact_long(fact.where(F.col("spider_update_at").isNotNull()), comps, chans,
-                     keep=("spider_update_at", "product_name", "sku"),
-                     include_channels=bool(chans))
-    long = long.where(F.col("seller").isin(list(sellers)) & F.col("price").isNotNull())
-    daily = long.groupBy("product_name", "sku", "seller",
-                         F.col("spider_update_at").alias("day")).agg(
-        F.max("price").alias("price"),
-        F.max(F.coalesce(F.col("price_is_real"), F.lit(False))).alias("observed"))
-    out = validity_intervals(daily, ("product_name", "sku", "seller"))
+    """Intervals of the carried prices of ``sellers`` per product and SKU.
+
+    Days are reduced on the wide fact (one row per SKU and day for all
+    sellers), then turned into one row per seller."""
+    fam = family_keys(fact)
+    daily = (fact.where(F.col("spider_update_at").isNotNull())
+             .groupBy(*fam, "product_name", "sku", F.col("spider_update_at").alias("day"))
+             .agg(*[F.max(f"price_{s}").alias(f"_p_{s}") for s in sellers],
+                  *[F.max(F.coalesce(F.col(f"price_{s}_is_real"), F.lit(False))).alias(f"_r_{s}")
+                    for s in sellers]))
+    entries = F.array(*[F.struct(F.lit(s).alias("seller"), F.col(f"_p_{s}").alias("price"),
+                                 F.col(f"_r_{s}").alias("observed")) for s in sellers])
+    long = daily.select(*fam, "product_name", "sku", "day", F.inline(entries)).where(
+        F.col("price").isNotNull())
+    out = validity_intervals(long, (*fam, "product_name", "sku", "seller"))
     return out.select("product_name", "sku", F.col("seller").alias(seller_label),
                       "valid_from", "valid_to", "price", "observed_days")

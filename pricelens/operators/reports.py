@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import OWN_CHANNELS
 from ..functions.dates import week_start
 from ..functions.metrics import POSITIONS, positive
-from .fact import SERIES_ORDER, fact_long
+from .fact import SERIES_ORDER, fact_long, family_keys
 
 
 def _true(col: Column) -> Column:
@@ -63,12 +63,13 @@ def stale_price_age(fact: DataFrame, competitors: Sequence[str], as_of: dt.date,
 
     Two hash aggregations: the largest real price per day, then the value of
     the latest day (``max_by`` keeps a fixed-width buffer, no sort)."""
+    fam = family_keys(fact)
     long = fact_long(fact, competitors, channels,
-                     keep=("spider_update_at", "product_name", "sku"))
+                     keep=(*fam, "spider_update_at", "product_name", "sku"))
     seen = long.where(_true(F.col("price_is_real")) & (F.col("spider_update_at") <= F.lit(as_of)))
-    daily = seen.groupBy("product_name", "sku", "seller", "spider_update_at").agg(
+    daily = seen.groupBy(*fam, "product_name", "sku", "seller", "spider_update_at").agg(
         F.max("price").alias("price"))
-    agg = daily.groupBy("product_name", "sku", "seller").agg(
+    agg = daily.groupBy(*fam, "product_name", "sku", "seller").agg(
         F.max("spider_update_at").alias("last_real_day"),
         F.max_by("price", "spider_update_at").alias("last_price"))
     return agg.select("product_name", "sku", "seller", "last_real_day",
@@ -120,16 +121,18 @@ def top_undercut_skus(fact: DataFrame, competitors: Sequence[str], as_of: dt.dat
     gap = F.lit(0.0)
     for c, u in zip(competitors, under):
         gap = gap + F.when(u, own - F.col(f"price_{c}")).otherwise(0.0)
+    fam = family_keys(fact)
     rows = fact.where(F.col("spider_update_at") <= F.lit(as_of)).select(
-        "product_name", "sku", "spider_update_at", _int_count(under).alias("_u"), gap.alias("_g"))
+        *fam, "product_name", "sku", "spider_update_at", _int_count(under).alias("_u"),
+        gap.alias("_g"))
     n = len(competitors)
-    daily = rows.groupBy("product_name", "sku", "spider_update_at").agg(
+    daily = rows.groupBy(*fam, "product_name", "sku", "spider_update_at").agg(
         F.max("_u").alias("undercutters"),
         *[F.max(F.when(F.col("_u") == k, F.col("_g"))).alias(f"_g{k}") for k in range(n + 1)])
-    daily = daily.select("product_name", "sku", "spider_update_at", "undercutters",
+    daily = daily.select(*fam, "product_name", "sku", "spider_update_at", "undercutters",
                          F.get(F.array(*[F.col(f"_g{k}") for k in range(n + 1)]),
                                F.col("undercutters")).alias("total_gap"))
-    best = daily.groupBy("product_name", "sku").agg(
+    best = daily.groupBy(*fam, "product_name", "sku").agg(
         F.max("spider_update_at").alias("spider_update_at"),
         F.max_by("undercutters", "spider_update_at").alias("undercutters"),
         F.max_by("total_gap", "spider_update_at").alias("total_gap"))
@@ -182,7 +185,7 @@ def sellers_per_sku_day(fact: DataFrame, competitors: Sequence[str]) -> DataFram
         aggs += [F.max(_true(F.col(f"price_{c}_is_real"))).alias(f"_r_{c}"),
                  F.max(F.col(f"price_{c}").isNotNull()).alias(f"_p_{c}")]
     agg = (fact.where(F.col("spider_update_at").isNotNull())
-           .groupBy("spider_update_at", "product_name", "sku")
+           .groupBy(*family_keys(fact), "spider_update_at", "product_name", "sku")
            .agg(*aggs, F.count(F.lit(1)).alias("fact_rows")))
     return agg.select("spider_update_at", "product_name", "sku",
                       _int_count([F.col(f"_r_{c}") for c in competitors]).alias("real_competitors"),
@@ -194,21 +197,22 @@ def negative_margin_skus(fact: DataFrame, as_of: dt.date,
                          channels: Sequence[str] = OWN_CHANNELS) -> DataFrame:
     """SKUs whose own price on their latest day is at or below cost.
 
-    The latest day per SKU is a hash aggregation over the whole fact; only
-    the rows priced at or below cost (rare) are joined to it, and the tie
-    break (smallest margin, NULL last, then smallest price) runs on that
-    small remainder."""
+    The latest day comes from a window per SKU (on the fact's own
+    partitioning when it carries the family key), the rows priced at or
+    below cost on it are kept, and the tie break (smallest margin, NULL last,
+    then smallest price) ranks only those."""
     day, cost = F.col("spider_update_at"), F.col("cost_price")
-    rows = fact.where(day <= F.lit(as_of))
-    latest = rows.groupBy("product_name", "sku").agg(F.max(day).alias("_latest"))
+    fam = family_keys(fact)
+    per_sku = Window.partitionBy(*fam, "product_name", "sku")
+    rows = fact.where(day <= F.lit(as_of)).select("*", F.max(day).over(per_sku).alias("_latest"))
     entries = F.array(*[F.struct(F.lit(ch).alias("channel"), F.col(f"price_{ch}").alias("price"),
                                  F.col(f"gpm_{ch}").alias("gpm")) for ch in channels])
-    long = rows.select("product_name", "sku", "spider_update_at", "cost_price", F.inline(entries))
-    low = long.where(F.col("price").isNotNull() & cost.isNotNull() & (F.col("price") <= cost))
-    on_latest = low.join(latest, ["product_name", "sku"]).where(day == F.col("_latest"))
-    w = Window.partitionBy("product_name", "sku", "channel").orderBy(
+    latest = rows.where(day == F.col("_latest")).select(
+        *fam, "product_name", "sku", "spider_update_at", "cost_price", F.inline(entries))
+    low = latest.where(F.col("price").isNotNull() & cost.isNotNull() & (F.col("price") <= cost))
+    w = Window.partitionBy(*fam, "product_name", "sku", "channel").orderBy(
         F.col("gpm").asc_nulls_last(), F.col("price").asc())
-    ranked = on_latest.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1)
+    ranked = low.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1)
     return ranked.select("product_name", "sku", "channel", "spider_update_at", "price",
                          "cost_price", "gpm")
 
@@ -299,18 +303,25 @@ def price_index_daily(fact: DataFrame, competitors: Sequence[str]) -> DataFrame:
 
 def position_flips(fact: DataFrame, competitors: Sequence[str]) -> DataFrame:
     """Rows where our position against a competitor changed from the
-    previous row of the SKU's series (neither being ``Unknown``)."""
-    long = fact_long(fact, competitors, keep=("pricing_id", "product_name", "sku", *SERIES_ORDER),
-                     include_channels=False)
-    w = (Window.partitionBy("product_name", "sku", "seller")
+    previous row of the SKU's series (neither being ``Unknown``).
+
+    The previous positions of all competitors come from one window over the
+    wide fact; only changed positions are turned into rows."""
+    w = (Window.partitionBy(*family_keys(fact), "product_name", "sku")
          .orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER]))
-    prev = long.select("*", F.lag("own_vs").over(w).alias("previous_position"),
-                       F.lag("spider_update_at").over(w).alias("previous_day"))
-    flips = prev.where((F.col("own_vs") != F.col("previous_position"))
-                       & (F.col("own_vs") != "Unknown") & (F.col("previous_position") != "Unknown"))
-    return flips.select("pricing_id", "spider_update_at", "product_name", "sku",
-                        F.col("seller").alias("competitor"), "previous_day", "previous_position",
-                        F.col("own_vs").alias("position"))
+    lagged = fact.select("pricing_id", "spider_update_at", "product_name", "sku",
+                         F.lag("spider_update_at").over(w).alias("previous_day"),
+                         *[F.col(f"own_vs_{c}").alias(f"_vs_{c}") for c in competitors],
+                         *[F.lag(f"own_vs_{c}").over(w).alias(f"_prev_{c}") for c in competitors])
+    entries = F.array(*[F.struct(F.lit(c).alias("competitor"),
+                                 F.col(f"_prev_{c}").alias("previous_position"),
+                                 F.col(f"_vs_{c}").alias("position")) for c in competitors])
+    flips = F.filter(entries, lambda e: (e["position"] != e["previous_position"])
+                     & (e["position"] != "Unknown") & (e["previous_position"] != "Unknown"))
+    out = lagged.select("pricing_id", "spider_update_at", "product_name", "sku", "previous_day",
+                        F.inline(flips))
+    return out.select("pricing_id", "spider_update_at", "product_name", "sku", "competitor",
+                      "previous_day", "previous_position", "position")
 
 
 def weekly_position_rollup(fact: DataFrame, competitors: Sequence[str],
@@ -349,15 +360,16 @@ def price_state_asof(fact: DataFrame, sellers: Sequence[str], at: dt.date) -> Da
     it was seen), then each seller's value on the latest day is taken with
     ``max_by``: two hash aggregations, no sort."""
     day = F.col("spider_update_at")
+    fam = family_keys(fact)
     rows = fact.where(day <= F.lit(at))
-    daily = rows.groupBy("product_name", "sku", "spider_update_at").agg(
+    daily = rows.groupBy(*fam, "product_name", "sku", "spider_update_at").agg(
         *[F.max(f"price_{s}").alias(f"_p_{s}") for s in sellers],
         *[F.max(_true(F.col(f"price_{s}_is_real"))).alias(f"_r_{s}") for s in sellers])
     aggs = [F.max(day).alias("as_of_day")]
     for s in sellers:
         aggs += [F.max_by(f"_p_{s}", "spider_update_at").alias(f"_p_{s}"),
                  F.max(F.when(F.col(f"_r_{s}"), day)).alias(f"_r_{s}")]
-    agg = daily.groupBy("product_name", "sku").agg(*aggs)
+    agg = daily.groupBy(*fam, "product_name", "sku").agg(*aggs)
     entries = F.array(*[F.struct(F.lit(s).alias("seller"), F.col(f"_p_{s}").alias("price"),
                                  F.col(f"_r_{s}").alias("last_real_day")) for s in sellers])
     return agg.select("product_name", "sku", "as_of_day", F.inline(entries)).select(

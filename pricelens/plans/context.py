@@ -39,8 +39,9 @@ class MarketContext:
     def staged_sales(self) -> DataFrame:
         return stage_sales(self.sales(), self.market.name)
 
-    def fact(self) -> DataFrame:
-        return price_fact(self.staged(), self.market.competitors, self.market.channels)
+    def fact(self, keep_family: bool = False) -> DataFrame:
+        return price_fact(self.staged(), self.market.competitors, self.market.channels,
+                          keep_family=keep_family)
 
 
 def market_context(spark: SparkSession, data_dir: str, market: str) -> MarketContext:

@@ -22,7 +22,7 @@ def stale_price_age(spark: SparkSession, data_dir: str, market: str = DEFAULT_MA
                     as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Days since the last real observation per SKU and seller."""
     ctx = market_context(spark, data_dir, market)
-    return reports.stale_price_age(ctx.fact(), ctx.competitors, as_of, ctx.channels)
+    return reports.stale_price_age(ctx.fact(keep_family=True), ctx.competitors, as_of, ctx.channels)
 
 
 def cheapest_seller_daily(spark: SparkSession, data_dir: str,
@@ -49,7 +49,7 @@ def top_undercut_skus(spark: SparkSession, data_dir: str, market: str = DEFAULT_
                       as_of: dt.date = REPORT_DATE, top: int = 20) -> DataFrame:
     """The most undercut SKUs on their latest scrape day."""
     ctx = market_context(spark, data_dir, market)
-    return reports.top_undercut_skus(ctx.fact(), ctx.competitors, as_of, top)
+    return reports.top_undercut_skus(ctx.fact(keep_family=True), ctx.competitors, as_of, top)
 
 
 def unscraped_sales_keys(spark: SparkSession, data_dir: str,
@@ -76,14 +76,14 @@ def sellers_per_sku_day(spark: SparkSession, data_dir: str,
                         market: str = DEFAULT_MARKET) -> DataFrame:
     """Competitors really and carried priced per SKU and day."""
     ctx = market_context(spark, data_dir, market)
-    return reports.sellers_per_sku_day(ctx.fact(), ctx.competitors)
+    return reports.sellers_per_sku_day(ctx.fact(keep_family=True), ctx.competitors)
 
 
 def negative_margin_skus(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     """SKUs priced at or below cost on their latest day, per own channel."""
     ctx = market_context(spark, data_dir, market)
-    return reports.negative_margin_skus(ctx.fact(), as_of, ctx.channels)
+    return reports.negative_margin_skus(ctx.fact(keep_family=True), as_of, ctx.channels)
 
 
 def competitor_price_dispersion(spark: SparkSession, data_dir: str,
@@ -120,7 +120,7 @@ def price_index_daily(spark: SparkSession, data_dir: str, market: str = DEFAULT_
 def position_flips(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """Days on which our position against a competitor changed."""
     ctx = market_context(spark, data_dir, market)
-    return reports.position_flips(ctx.fact(), ctx.competitors)
+    return reports.position_flips(ctx.fact(keep_family=True), ctx.competitors)
 
 
 def weekly_position_rollup(spark: SparkSession, data_dir: str,
@@ -140,7 +140,7 @@ def coverage_trend_weekly(spark: SparkSession, data_dir: str,
 def own_price_intervals(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """Validity intervals of our own prices per SKU and channel."""
     ctx = market_context(spark, data_dir, market)
-    return intervals.price_intervals(ctx.fact(), ctx.channels, ctx.competitors, ctx.channels,
+    return intervals.price_intervals(ctx.fact(keep_family=True), ctx.channels, ctx.competitors, ctx.channels,
                                      "channel")
 
 
@@ -148,7 +148,7 @@ def competitor_price_intervals(spark: SparkSession, data_dir: str,
                                market: str = DEFAULT_MARKET) -> DataFrame:
     """Validity intervals of competitors' carried prices per SKU."""
     ctx = market_context(spark, data_dir, market)
-    return intervals.price_intervals(ctx.fact(), ctx.competitors, ctx.competitors, ctx.channels,
+    return intervals.price_intervals(ctx.fact(keep_family=True), ctx.competitors, ctx.competitors, ctx.channels,
                                      "competitor")
 
 
@@ -156,7 +156,7 @@ def price_state_asof(spark: SparkSession, data_dir: str, market: str = DEFAULT_M
                      at: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Latest known price per SKU and seller as of a date."""
     ctx = market_context(spark, data_dir, market)
-    return reports.price_state_asof(ctx.fact(), ctx.market.sellers, at)
+    return reports.price_state_asof(ctx.fact(keep_family=True), ctx.market.sellers, at)
 
 
 def competitor_entry_exit(spark: SparkSession, data_dir: str,
