@@ -76,7 +76,7 @@ def stage_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
 def fact_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Price facts of every market, slot layout, keyed by ``market``."""
     return price_fact(stage_all_markets(obs, catalog), slot_names(catalog),
-                      partition_extra=("market",))
+                      partition_extra=("market",), keep_family=True)
 
 
 def fact_all_markets_long(fact: DataFrame, catalog: Catalog,

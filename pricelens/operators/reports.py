@@ -152,7 +152,10 @@ def turnaround_premium(fact: DataFrame, sellers: Sequence[str]) -> DataFrame:
     for s in sellers:
         aggs += [F.max(F.when(typ == "slowest", F.col(f"price_{s}"))).alias(f"_slow_{s}"),
                  F.max(F.when(typ == "fastest", F.col(f"price_{s}"))).alias(f"_fast_{s}")]
-    fam = tiered.groupBy("spider_update_at", "product_name", "sku_no_turnaround").agg(*aggs)
+    # On tiered rows the family key equals the stem: grouping by it as well
+    # keeps the fact's partitioning.
+    fam = tiered.groupBy(*family_keys(fact), "spider_update_at", "product_name",
+                         "sku_no_turnaround").agg(*aggs)
     entries = F.array(*[F.struct(F.lit(s).alias("seller"),
                                  F.col(f"_slow_{s}").alias("slow_price"),
                                  F.col(f"_fast_{s}").alias("fast_price")) for s in sellers])
@@ -221,7 +224,7 @@ def competitor_price_dispersion(fact: DataFrame, competitors: Sequence[str]) ->
     """Spread of really observed competitor prices per SKU and day."""
     aggs = [F.max(F.when(_true(F.col(f"price_{c}_is_real")), F.col(f"price_{c}")))
             .alias(f"_{c}") for c in competitors]
-    per_key = fact.groupBy("spider_update_at", "product_name", "sku").agg(*aggs)
+    per_key = fact.groupBy(*family_keys(fact), "spider_update_at", "product_name", "sku").agg(*aggs)
     vals = F.filter(F.array(*[F.col(f"_{c}") for c in competitors]), lambda x: x.isNotNull())
     with_vals = per_key.select("spider_update_at", "product_name", "sku", vals.alias("_v"))
     n = F.size("_v")
@@ -397,13 +400,16 @@ def duplicate_pricing_keys(fact: DataFrame) -> DataFrame:
     partial = F.lit(False)
     for c in ATTRIBUTE_COLUMNS:
         partial = partial | ((F.count(c) > 0) & (F.count(c) < rows))
-    agg = fact.groupBy("pricing_id", "spider_update_at", "product_name", "sku").agg(
+    agg = fact.groupBy(*family_keys(fact), "pricing_id", "spider_update_at", "product_name",
+                       "sku").agg(
         rows.alias("rows"),
         F.array_sort(F.collect_set("supplier")).alias("suppliers"),
         F.array_sort(F.collect_set(F.col("turnaround").cast("string"))).alias("turnarounds"),
         F.array_sort(F.collect_set("material")).alias("materials"),
         partial.alias("has_null_attribute"))
-    return agg.where(F.col("rows") > 1)
+    return agg.where(F.col("rows") > 1).select(
+        "pricing_id", "spider_update_at", "product_name", "sku", "rows", "suppliers",
+        "turnarounds", "materials", "has_null_attribute")
 
 
 def price_outliers(staged: DataFrame, competitors: Sequence[str], high: float = 5.0,

@@ -42,7 +42,7 @@ def match_cheapest_margin(spark: SparkSession, data_dir: str,
 def revenue_at_risk(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """Recent revenue of groups undercut on the last run."""
     ctx = market_context(spark, data_dir, market)
-    return coverage.revenue_at_risk(ctx.fact(), ctx.staged_sales(), ctx.competitors)
+    return coverage.revenue_at_risk(ctx.fact(keep_family=True), ctx.staged_sales(), ctx.competitors)
 
 
 def top_undercut_skus(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
@@ -56,13 +56,13 @@ def unscraped_sales_keys(spark: SparkSession, data_dir: str,
                          market: str = DEFAULT_MARKET) -> DataFrame:
     """Sales with no scraped SKU family in the market."""
     ctx = market_context(spark, data_dir, market)
-    return coverage.unscraped_sales_keys(ctx.fact(), ctx.staged_sales())
+    return coverage.unscraped_sales_keys(ctx.fact(keep_family=True), ctx.staged_sales())
 
 
 def turnaround_premium(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """Fastest-versus-slowest delivery price difference per seller and day."""
     ctx = market_context(spark, data_dir, market)
-    return reports.turnaround_premium(ctx.fact(), ctx.market.sellers)
+    return reports.turnaround_premium(ctx.fact(keep_family=True), ctx.market.sellers)
 
 
 def quantity_price_curve(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
@@ -90,7 +90,7 @@ def competitor_price_dispersion(spark: SparkSession, data_dir: str,
                                 market: str = DEFAULT_MARKET) -> DataFrame:
     """Spread of really observed competitor prices per SKU and day."""
     ctx = market_context(spark, data_dir, market)
-    return reports.competitor_price_dispersion(ctx.fact(), ctx.competitors)
+    return reports.competitor_price_dispersion(ctx.fact(keep_family=True), ctx.competitors)
 
 
 def coverage_run_delta(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
@@ -169,7 +169,7 @@ def competitor_entry_exit(spark: SparkSession, data_dir: str,
 def duplicate_pricing_keys(spark: SparkSession, data_dir: str,
                            market: str = DEFAULT_MARKET) -> DataFrame:
     """Fact keys carried by several attribute sets."""
-    return reports.duplicate_pricing_keys(market_context(spark, data_dir, market).fact())
+    return reports.duplicate_pricing_keys(market_context(spark, data_dir, market).fact(keep_family=True))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
@@ -181,14 +181,14 @@ def price_outliers(spark: SparkSession, data_dir: str, market: str = DEFAULT_MAR
 def coverage_summary_frame(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     ctx = market_context(spark, data_dir, market)
-    return coverage.coverage_summary(ctx.fact(), ctx.staged_sales(), ctx.competitors, as_of,
+    return coverage.coverage_summary(ctx.fact(keep_family=True), ctx.staged_sales(), ctx.competitors, as_of,
                                      HORIZON_WEEKS)
 
 
 def sales_attribution(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """Recent sales attached to the market's scraped SKU families."""
     ctx = market_context(spark, data_dir, market)
-    return coverage.attribute_sales(ctx.fact(), ctx.staged_sales())
+    return coverage.attribute_sales(ctx.fact(keep_family=True), ctx.staged_sales())
 
 
 def approx_coverage_trailing(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
