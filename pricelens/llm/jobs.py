@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import language, mixing, tokens, warc
+from pricelens.llm import language, mixing, repeats, tokens, warc
 from pricelens.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -59,3 +59,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mixing.mix_sources(_read(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once repeats of smaller documents are removed."""
+    found = repeats.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "report.n_bytes", "report.n_removed", "report.n_spans",
+                        F.sha2("report.kept", 256).alias("kept_sha256"))
