@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import language, mixing, repeats, tokens, warc
+from pricelens.llm import contamination, language, mixing, repeats, simhash, tokens, warc
 from pricelens.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -66,3 +66,17 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "report.n_bytes", "report.n_removed", "report.n_spans",
                         F.sha2("report.kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.simhash_groups(_read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark passages, and of which items."""
+    found = contamination.find_contamination(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
