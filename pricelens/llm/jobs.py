@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import contamination, language, mixing, repeats, simhash, tokens, warc
+from pricelens.llm import contamination, language, mixing, quality, repeats, simhash, tokens, toxicity, vectors, warc
+from pricelens.session import materialize
 from pricelens.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -80,3 +81,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding."""
+    groups = vectors.vector_groups(_read(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    measured = materialize(quality.measure_texts(_read(spark, data_dir, "documents")))
+    model = quality.learn_quality(measured, _read(spark, data_dir, "labels").where(~held_out))
+    return measured.select("doc_id", held_out.alias("held_out"), model.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    scored = toxicity.score_toxicity(_read(spark, data_dir, "documents"),
+                                     _read(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
