@@ -30,9 +30,12 @@ from pricelens.session import materialize
 SPAN = 50
 ANCHOR = 20
 
-# Text per pack, and per bucket of anchors or shard of suffixes.
-PACK_BYTES = 16 << 20
-BUCKET_BYTES = 32 << 20
+# Text per pack, and per bucket of anchors.
+PACK_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
+
+# Shards per bucket: sorting a byte takes far more memory than naming its stretch.
+SHARDS = 2
 
 # Stretches are cut in blocks of this size, which stay in the processor's cache.
 BLOCK_BYTES = 1 << 17
@@ -58,10 +61,15 @@ def _substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
         count = len(power) - size
         power = power[:count] * np.uint64(pow(_BASE, size, 1 << 64)) + power[size:]
         size *= 2
-    done = done ^ (done >> np.uint64(31))
-    done *= np.uint64(0xD6E8FEB86659FD93)
-    done ^= done >> np.uint64(32)
-    return done
+    return _mixed(done)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spreads the values evenly over 64 bits, one to one."""
+    hashes = hashes ^ (hashes >> np.uint64(31))
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
 
 
 def _cut_block(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +92,8 @@ def _cut_block(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     stop = np.minimum(stop, ends[np.searchsorted(ends, first, "right")] - SPAN + 1)
     whole = stop > first
     first, stop = first[whole], stop[whole]
-    return first, stop, smallest[first]
+    # Minima are small numbers; mixed again, they fill all buckets alike.
+    return first, stop, _mixed(smallest[first])
 
 
 class _Stretches:
@@ -140,6 +149,7 @@ def _packs(docs: DataFrame) -> DataFrame:
     """Documents in compressed packs: ``pack``, ``bytes`` of text and ``data``."""
     def pack(batches):
         import uuid
+        packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for batch in batches:
             sizes = np.diff(np.append(0, np.cumsum([len(t or b"") for t in batch.column("text").to_pylist()])))
             group = np.cumsum(sizes) // PACK_BYTES
@@ -148,7 +158,7 @@ def _packs(docs: DataFrame) -> DataFrame:
             for stop in cuts.tolist():
                 part = batch.slice(start, stop - start)
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, part.schema, options=packed) as out:
                     out.write_batch(part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([int(sizes[start:stop].sum())], pa.int64()),
@@ -227,7 +237,7 @@ def _runs(starts: np.ndarray, stops: np.ndarray) -> bytes:
 MARK_SCHEMA = "pack long, shard long, ids binary, starts binary, lengths binary, text binary, runs binary"
 
 
-def _mark(buckets: int):
+def _mark(shards: int):
     """Per pack: the stretches repeated whole, and those to compare in each shard."""
     def mark(packs: pa.Table, settled: pa.Table) -> pa.Table:
         import zstandard as zstd
@@ -240,7 +250,7 @@ def _mark(buckets: int):
         gone = status == REPEATED
         rows = [(pack, None, None, None, None, None, _runs(found.first[gone], found.stop[gone]))]
         open_ = np.flatnonzero(status == OPEN)
-        shard = (found.anchor[open_] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        shard = (found.anchor[open_] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         for number in np.unique(shard).tolist():
             at = open_[shard == number]
             starts, stops = found.first[at], found.stop[at] + SPAN - 1
@@ -334,7 +344,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     settled = _entries(packs, buckets).groupBy("bucket").applyInArrow(
         _settle, "pack long, bucket long, status binary")
     marked = materialize(packs.groupBy("pack").cogroup(settled.groupBy("pack")).applyInArrow(
-        _mark(buckets), MARK_SCHEMA))
+        _mark(SHARDS * buckets), MARK_SCHEMA))
     compared = marked.where("shard IS NOT NULL").groupBy("shard").applyInArrow(
         _compare, "pack long, runs binary")
     runs = marked.where("shard IS NULL").select("pack", "runs").unionByName(compared)
