@@ -22,10 +22,12 @@ LANGUAGE_MARGIN = 0.001
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear, with that language in ``lang``.  Documents
-    without any letter, and ties between languages, go."""
+    without any letter go, and longer ones that fit two languages alike; very short
+    ones that do keep the language they had."""
     found = language.identify_language(docs, language.learn_dictionaries(docs), min_margin=LANGUAGE_MARGIN)
-    known = found.where(~F.col("rejected")).select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    known = found.where(~F.col("rejected")).select("doc_id", "lang_pred", "margin").dropDuplicates(["doc_id"])
+    lang = F.when(F.col("margin") > 0, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return docs.join(known, "doc_id").withColumn("lang", lang).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ TRAIN_ROWS = 400
 TRAIN_CHARS = 1_000
 DICTIONARY_BYTES = 112 * 1024
 
+# Letters below which a text hardly compresses, so that a narrow margin means nothing.
+JUDGED_BYTES = 64
+
 # Posterior odds that one saved byte is worth, as a natural logarithm.
 BYTE_EVIDENCE = 0.25
 
@@ -56,7 +59,7 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 class Compressors:
-    """Compressed size of a text next to each language's dictionary."""
+    """Compressed sizes of a normalised text next to each language's dictionary."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
         import zstandard as zstd
@@ -70,8 +73,7 @@ class Compressors:
                 write_checksum=False, write_content_size=False)
             self._compress.append(zstd.ZstdCompressor(dict_data=data, compression_params=best).compress)
 
-    def sizes(self, text: str) -> np.ndarray:
-        data = normalised(text)
+    def sizes(self, data: bytes) -> np.ndarray:
         return np.array([len(compress(data)) for compress in self._compress])
 
 
@@ -82,8 +84,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
     against the second best) and ``rejected``.
 
     A text that is null or has no letter is ``und`` with score 0 and is rejected.
-    Others are rejected when ``margin`` is below ``min_margin``; ties take the first
-    language by name.  Without any dictionary every text is ``und``.  One row per
+    Texts of at least ``JUDGED_BYTES`` are rejected when ``margin`` is below
+    ``min_margin``; ties take the first language by name.  Without any dictionary every text is ``und``.  One row per
     input row; other columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
@@ -93,25 +95,28 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
     def classify(batches):
         model = Compressors(shared.value)
         for batch in batches:
-            langs, scores, margins = [], [], []
+            langs, scores, margins, rejected = [], [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 if not text or not model.languages or not _LETTER.search(text):
-                    best, score, margin = UNDETERMINED, 0.0, 0.0
+                    best, score, margin, narrow = UNDETERMINED, 0.0, 0.0, True
                 else:
-                    sizes = model.sizes(text)
+                    data = normalised(text)
+                    sizes = model.sizes(data)
                     best = model.languages[int(sizes.argmin())]
-                    low, second = np.sort(sizes)[:2] if len(sizes) > 1 else (sizes[0], sizes[0])
+                    low, second = (*np.sort(sizes), np.inf)[:2]
                     score = float(1 / np.exp(-BYTE_EVIDENCE * (sizes - low)).sum())
-                    margin = float((second - low) / second)
+                    margin = float(1 - low / second)
+                    narrow = margin < min_margin and len(data) >= JUDGED_BYTES
                 langs.append(best)
                 scores.append(score)
                 margins.append(margin)
+                rejected.append(narrow)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(margins, pa.float64())], names=["id", "lang_pred", "score", "margin"])
+                 pa.array(margins, pa.float64()), pa.array(rejected, pa.bool_())],
+                names=["id", "lang_pred", "score", "margin", "rejected"])
 
-    found = rows.mapInArrow(classify, f"id {id_type}, lang_pred string, score double, margin double")
-    return found.select(F.col("id").alias(id_col), "lang_pred", "score", "margin",
-                        ((F.col("lang_pred") == UNDETERMINED)
-                         | (F.col("margin") < min_margin)).alias("rejected"))
+    return rows.mapInArrow(
+        classify, f"id {id_type}, lang_pred string, score double, margin double, rejected boolean"
+    ).withColumnRenamed("id", id_col)
