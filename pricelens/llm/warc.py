@@ -30,7 +30,7 @@ MIN_REVISIT_BYTES = 100
 SAMPLE_PAGES = 1_000
 DICTIONARY_BYTES = 64 * 1024
 
-# Compressed bytes after which a new archive file begins.
+# Compressed bytes of records after which a new archive file begins.
 ARCHIVE_BYTES = 32 * 1024 * 1024
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -99,6 +99,34 @@ def page_record(page_id, url: str | None, payload: bytes, digest: str, refers_to
     return _headers("WARC/1.1", fields) + block + b"\r\n\r\n"
 
 
+def write_files(batches, out_dir: str, dictionary: bytes, date: str, archive_bytes: int):
+    """Writes batches of records as archives and yields each file's path, number of
+    records and size.  A file ends with the record that reaches ``archive_bytes``, so
+    every file holds at least one."""
+    import zstandard as zstd
+    from pyarrow import fs
+    target, folder = fs.FileSystem.from_uri(out_dir)
+    target.create_dir(folder, recursive=True)
+    data = zstd.ZstdCompressionDict(dictionary) if dictionary else None
+    compress = zstd.ZstdCompressor(level=3, dict_data=data, write_checksum=True).compress
+    start = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+    rows = (row for batch in batches for row in _rows(batch))
+    row = next(rows, None)
+    while row is not None:
+        name = f"pages-{uuid.uuid4().hex}.warc.zst"
+        count = size = 0
+        with target.open_output_stream(f"{folder}/{name}", compression=None) as out:
+            out.write(start)
+            while row is not None and (count == 0 or size < archive_bytes):
+                frame = compress(page_record(*row, date))
+                out.write(frame)
+                count, size = count + 1, size + len(frame)
+                row = next(rows, None)
+        yield pa.RecordBatch.from_pydict(
+            {"path": [f"{out_dir}/{name}"], "records": pa.array([count], pa.int64()),
+             "bytes": pa.array([len(start) + size], pa.int64())})
+
+
 def write_archives(records: DataFrame, out_dir: str, dictionary: bytes, date: str = "1970-01-01T00:00:00Z",
                    archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes the rows of ``payload_records`` as archives under ``out_dir``, which every
@@ -107,32 +135,9 @@ def write_archives(records: DataFrame, out_dir: str, dictionary: bytes, date: st
     Every file name is new, so a task that runs again leaves its first attempt's
     files unlisted instead of mixing with them.
     """
-    def write(batches):
-        import zstandard as zstd
-        from pyarrow import fs
-        target, folder = fs.FileSystem.from_uri(out_dir)
-        target.create_dir(folder, recursive=True)
-        data = zstd.ZstdCompressionDict(dictionary) if dictionary else None
-        compress = zstd.ZstdCompressor(level=3, dict_data=data, write_checksum=True).compress
-        start = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
-        rows = (row for batch in batches for row in _rows(batch))
-        row = next(rows, None)
-        while row is not None:
-            name = f"pages-{uuid.uuid4().hex}.warc.zst"
-            count, size = 0, len(start)
-            with target.open_output_stream(f"{folder}/{name}", compression=None) as out:
-                out.write(start)
-                while row is not None and size < archive_bytes:
-                    frame = compress(page_record(*row, date))
-                    out.write(frame)
-                    count, size = count + 1, size + len(frame)
-                    row = next(rows, None)
-            yield pa.RecordBatch.from_pydict(
-                {"path": [f"{out_dir}/{name}"], "records": pa.array([count], pa.int64()),
-                 "bytes": pa.array([size], pa.int64())})
-
     return records.select("id", "url", "payload", "digest", "refers_to").mapInArrow(
-        write, "path string, records long, bytes long")
+        lambda batches: write_files(batches, out_dir, dictionary, date, archive_bytes),
+        "path string, records long, bytes long")
 
 
 def _rows(batch: pa.RecordBatch):
