@@ -22,6 +22,10 @@ TOLERANCE = 1e-6
 # Documents rounded together; larger bands are split so that none grows with the data.
 ROUNDING_GROUP = 50_000
 
+# Documents per source whose copies change after rounding, one after the other, to bring
+# the source's words to its target.
+CORRECTIONS = 4
+
 
 def word_count(text_col: str = "text") -> Column:
     """Words between ASCII white space; 0 for null."""
@@ -132,7 +136,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                 F.lit(1.0)).alias("rate"),
                      F.pmod(F.xxhash64("id", "size"), F.coalesce("groups", F.lit(1 << 16))).alias("part")))
     copies = materialize(_rounded(rated, max_copies))
-    for _ in range(2):
+    for _ in range(CORRECTIONS):
         copies = _closer(copies, targets, max_copies)
     return (copies.join(targets.withColumnRenamed("source", "t_source"),
                         F.col("source").eqNullSafe(F.col("t_source")))
