@@ -28,7 +28,7 @@ TRAIN_VECTORS = 20_000
 
 # How much farther a list's centroid may be than the nearest one, as a squared
 # distance of unit vectors, for the list to be searched.
-PROBE_MARGIN = 0.2
+PROBE_MARGIN = 0.1
 
 SUBSPACES = 8
 CODES = 256
@@ -189,7 +189,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                              F.col("id").alias("component_id"))
     sample = distinct.where(hash_fraction("node") < TRAIN_VECTORS / count).select("vector").toArrow()
     sample = sample if sample.num_rows else distinct.select("vector").limit(1).toArrow()
-    model = spark.sparkContext.broadcast(Quantiser.learn(_unit(sample["vector"]), int(4 * count ** 0.5)))
+    model = spark.sparkContext.broadcast(Quantiser.learn(_unit(sample["vector"]), int(2 * count ** 0.5)))
     indexed = materialize(distinct.select("node", "vector", "copies").mapInArrow(
         _assign(model, probe_margin), "node long, vector binary, copies long, list int, codes binary, left double, "
                                       "searched array<int>"))
