@@ -39,7 +39,9 @@ BLOCK = 64
 PRIOR_WEIGHT = 0.5
 
 BEGINNINGS = (4, 5, 6)
-MEMO_WORDS = 1_000_000
+
+# Distinct words whose terms a Python worker remembers.
+MEMO_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -98,10 +100,10 @@ def _mark_terms(examples: DataFrame, limit: int) -> list[str]:
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.string()))],
                                              names=["label", "terms"])
 
-    held = materialize(examples.select("label", "text").mapInArrow(terms, "label int, terms array<string>"))
-    toxic, total = held.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
+    toxic, total = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     if not toxic or toxic == total:
         return []
+    held = examples.select("label", "text").mapInArrow(terms, "label int, terms array<string>")
     a, n = F.col("toxic"), F.col("examples")
     other = total - toxic
     excess = a * total - n * toxic
@@ -121,9 +123,9 @@ def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
         known, memo = shared.value, {}
         for batch in batches:
             rows = []
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
             for text in batch.column("text"):
+                if len(memo) > MEMO_WORDS:
+                    memo.clear()
                 counts: Counter[int] = Counter()
                 for word in _WORD.findall((text.as_py() or "").lower()):
                     numbers = memo.get(word)
