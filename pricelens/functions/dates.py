@@ -1,5 +1,7 @@
 """Calendar buckets in UTC, independent of the session time zone."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,19 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def within_days(ts: Column, first: dt.date | None, last: dt.date | None) -> Column:
+    """Whether a timestamp lies on the UTC days from ``first`` to ``last``, written as
+    comparisons of the timestamp itself so that they reach the scan."""
+    def midnight(day: dt.date) -> Column:
+        return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+    inside = ts.isNotNull()
+    if first is not None:
+        inside = inside & (ts >= midnight(first))
+    if last is not None:
+        inside = inside & (ts < midnight(last + dt.timedelta(days=1)))
+    return inside
+
+
 def utc_hour(ts: Column) -> Column:
     """Timestamp truncated to the start of its UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

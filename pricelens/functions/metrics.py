@@ -1,5 +1,7 @@
 """Price metrics: margins, gaps, positions and keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ POSITION_UNKNOWN = "Unknown"
 POSITIONS = (POSITION_SAME, POSITION_HIGHER, POSITION_LOWER, POSITION_UNKNOWN)
 
 
+def greatest_of(cols: Sequence[Column]) -> Column:
+    """Largest non-NULL value of one or more columns."""
+    return F.greatest(*cols) if len(cols) > 1 else cols[0]
+
+
+def least_of(cols: Sequence[Column]) -> Column:
+    """Smallest non-NULL value of one or more columns."""
+    return F.least(*cols) if len(cols) > 1 else cols[0]
+
+
 def positive(col: Column) -> Column:
     """``col > 0``; NaN is not positive and NULL stays NULL."""
     return (col > 0) & ~F.isnan(col)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..config import OWN_CHANNELS
 from ..functions.dates import week_start
-from ..functions.metrics import POSITIONS, positive
+from ..functions.metrics import POSITIONS, greatest_of, least_of, positive
 from .fact import SERIES_ORDER, fact_long, family_keys
+from .observed import sightings
 
 
 def _true(col: Column) -> Column:
@@ -33,8 +34,7 @@ def _int_count(conds: Sequence[Column]) -> Column:
 
 def cheapest_price(competitors: Sequence[str]) -> Column:
     """Smallest non-NULL competitor price of the row."""
-    cols = [F.col(f"price_{c}") for c in competitors]
-    return F.least(*cols) if len(cols) > 1 else cols[0]
+    return least_of([F.col(f"price_{c}") for c in competitors])
 
 
 def any_competitor_priced(competitors: Sequence[str]) -> Column:
@@ -64,9 +64,9 @@ def stale_price_age(fact: DataFrame, competitors: Sequence[str], as_of: dt.date,
     Two hash aggregations: the largest real price per day, then the value of
     the latest day (``max_by`` keeps a fixed-width buffer, no sort)."""
     fam = family_keys(fact)
-    long = fact_long(fact, competitors, channels,
-                     keep=(*fam, "spider_update_at", "product_name", "sku"))
-    seen = long.where(_true(F.col("price_is_real")) & (F.col("spider_update_at") <= F.lit(as_of)))
+    seen = sightings(fact, [*channels, *competitors],
+                     keep=(*fam, "spider_update_at", "product_name", "sku")).where(
+        F.col("spider_update_at") <= F.lit(as_of))
     daily = seen.groupBy(*fam, "product_name", "sku", "seller", "spider_update_at").agg(
         F.max("price").alias("price"))
     agg = daily.groupBy(*fam, "product_name", "sku", "seller").agg(
@@ -173,9 +173,9 @@ def quantity_price_curve(fact: DataFrame, competitors: Sequence[str], as_of: dt.
     day = F.col("spider_update_at")
     recent = fact.where((day >= F.date_sub(F.lit(as_of), window_days)) & (day <= F.lit(as_of))
                         & (F.col("quantity") > 0))
-    long = fact_long(recent, competitors, keep=("product_name", "quantity"))
+    long = sightings(recent, [*OWN_CHANNELS, *competitors], keep=("product_name", "quantity"))
     unit = F.col("price") / F.col("quantity")
-    return (long.where(_true(F.col("price_is_real")))
+    return (long
             .groupBy("product_name", "quantity", "seller")
             .agg(F.count(F.lit(1)).alias("observations"), F.avg(unit).alias("avg_unit_price"),
                  F.min(unit).alias("min_unit_price"), F.max(unit).alias("max_unit_price")))
@@ -203,7 +203,7 @@ def negative_margin_skus(fact: DataFrame, as_of: dt.date,
     The latest day comes from a window per SKU (on the fact's own
     partitioning when it carries the family key), the rows priced at or
     below cost on it are kept, and the tie break (smallest margin, NULL last,
-    then smallest price) ranks only those."""
+    then smallest price and cost) ranks only those."""
     day, cost = F.col("spider_update_at"), F.col("cost_price")
     fam = family_keys(fact)
     per_sku = Window.partitionBy(*fam, "product_name", "sku")
@@ -214,7 +214,7 @@ def negative_margin_skus(fact: DataFrame, as_of: dt.date,
         *fam, "product_name", "sku", "spider_update_at", "cost_price", F.inline(entries))
     low = latest.where(F.col("price").isNotNull() & cost.isNotNull() & (F.col("price") <= cost))
     w = Window.partitionBy(*fam, "product_name", "sku", "channel").orderBy(
-        F.col("gpm").asc_nulls_last(), F.col("price").asc())
+        F.col("gpm").asc_nulls_last(), F.col("price").asc(), cost.asc())
     ranked = low.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1)
     return ranked.select("product_name", "sku", "channel", "spider_update_at", "price",
                          "cost_price", "gpm")
@@ -246,7 +246,7 @@ def coverage_run_delta(fact: DataFrame, competitors: Sequence[str]) -> DataFrame
                .groupBy("product_name", "spider_update_at", "sku")
                .agg(*[F.max(_true(F.col(f"price_{c}_is_real"))).alias(f"_{c}")
                       for c in competitors]))
-    any_real = F.greatest(*[F.col(f"_{c}") for c in competitors])
+    any_real = greatest_of([F.col(f"_{c}") for c in competitors])
     daily = per_sku.groupBy("product_name", "spider_update_at").agg(
         *[F.count_if(F.col(f"_{c}")).alias(f"n_{c}") for c in competitors],
         F.count_if(any_real).alias("n_all"))
@@ -346,7 +346,7 @@ def coverage_trend_weekly(fact: DataFrame, competitors: Sequence[str]) -> DataFr
         "*", week_start(F.col("spider_update_at")).alias("week_start"))
     per_sku = rows.groupBy("week_start", "sku").agg(
         *[F.max(_true(F.col(f"price_{c}_is_real"))).alias(f"_{c}") for c in competitors])
-    any_real = F.greatest(*[F.col(f"_{c}") for c in competitors])
+    any_real = greatest_of([F.col(f"_{c}") for c in competitors])
     weekly = per_sku.groupBy("week_start").agg(
         *[F.count_if(F.col(f"_{c}")).alias(c) for c in competitors],
         F.count_if(any_real).alias("all"))
@@ -381,9 +381,7 @@ def price_state_asof(fact: DataFrame, sellers: Sequence[str], at: dt.date) -> Da
 
 def competitor_entry_exit(fact: DataFrame, competitors: Sequence[str]) -> DataFrame:
     """First and last real sighting of each competitor per product."""
-    long = fact_long(fact, competitors, keep=("spider_update_at", "product_name", "sku"),
-                     include_channels=False)
-    seen = long.where(_true(F.col("price_is_real")))
+    seen = sightings(fact, competitors, keep=("spider_update_at", "product_name", "sku"))
     return seen.groupBy("product_name", F.col("seller").alias("competitor")).agg(
         F.min("spider_update_at").alias("first_seen"), F.max("spider_update_at").alias("last_seen"),
         F.count_distinct("sku").alias("skus_seen"),

@@ -13,5 +13,7 @@ FRESHNESS_AS_OF = datetime(2025, 11, 12, 12, 0, 0, tzinfo=timezone.utc)
 # Freshness thresholds, in days: warn above the first, error above the second.
 FRESHNESS_WARN_DAYS = 7
 FRESHNESS_ERROR_DAYS = 14
+# Days before the reporting date that the trailing price reports cover.
+TRAILING_DAYS = 56
 # Trailing coverage horizons, in weeks ("2, 4 and 6 months").
 HORIZON_WEEKS = (8, 16, 24)

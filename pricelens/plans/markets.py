@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import load_catalog
 from ..operators import markets
+from ..operators.observed import observed_prices
 from ..session import fresh_dir, materialize
 from ..sources import sinks, tables
 from .defaults import HORIZON_WEEKS, REPORT_DATE
@@ -35,8 +35,9 @@ def all_markets_coverage(spark: SparkSession, data_dir: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Coverage summary of every market as one long table."""
     catalog = load_catalog(spark, data_dir)
-    fact = markets.fact_all_markets(tables.read_observations(spark, data_dir), catalog)
-    return markets.coverage_all_markets(fact, tables.read_sales(spark, data_dir), catalog,
+    staged = markets.stage_all_markets(tables.read_observations(spark, data_dir), catalog)
+    observed = observed_prices(staged, markets.slot_names(catalog))
+    return markets.coverage_all_markets(observed, tables.read_sales(spark, data_dir), catalog,
                                         as_of, HORIZON_WEEKS)
 
 

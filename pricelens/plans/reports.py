@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, coverage, intervals, reports
 from .context import market_context
-from .defaults import DEFAULT_MARKET, HORIZON_WEEKS, REPORT_DATE, SNAPSHOT_DATE
+from .defaults import DEFAULT_MARKET, HORIZON_WEEKS, REPORT_DATE, SNAPSHOT_DATE, TRAILING_DAYS
 
 
 def competitor_price_moves(spark: SparkSession, data_dir: str,
@@ -22,7 +22,7 @@ def stale_price_age(spark: SparkSession, data_dir: str, market: str = DEFAULT_MA
                     as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Days since the last real observation per SKU and seller."""
     ctx = market_context(spark, data_dir, market)
-    return reports.stale_price_age(ctx.fact(keep_family=True), ctx.competitors, as_of, ctx.channels)
+    return reports.stale_price_age(ctx.observed(last=as_of), ctx.competitors, as_of, ctx.channels)
 
 
 def cheapest_seller_daily(spark: SparkSession, data_dir: str,
@@ -69,7 +69,8 @@ def quantity_price_curve(spark: SparkSession, data_dir: str, market: str = DEFAU
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unit price per product, quantity and seller over eight weeks."""
     ctx = market_context(spark, data_dir, market)
-    return reports.quantity_price_curve(ctx.fact(), ctx.competitors, as_of)
+    recent = ctx.observed(as_of - dt.timedelta(days=TRAILING_DAYS), as_of)
+    return reports.quantity_price_curve(recent, ctx.competitors, as_of, TRAILING_DAYS)
 
 
 def sellers_per_sku_day(spark: SparkSession, data_dir: str,
@@ -90,13 +91,13 @@ def competitor_price_dispersion(spark: SparkSession, data_dir: str,
                                 market: str = DEFAULT_MARKET) -> DataFrame:
     """Spread of really observed competitor prices per SKU and day."""
     ctx = market_context(spark, data_dir, market)
-    return reports.competitor_price_dispersion(ctx.fact(keep_family=True), ctx.competitors)
+    return reports.competitor_price_dispersion(ctx.observed(), ctx.competitors)
 
 
 def coverage_run_delta(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
     """SKUs seen per competitor on the last run against the previous one."""
     ctx = market_context(spark, data_dir, market)
-    return reports.coverage_run_delta(ctx.fact(), ctx.competitors)
+    return reports.coverage_run_delta(ctx.observed(), ctx.competitors)
 
 
 def own_channel_gap(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
@@ -134,7 +135,7 @@ def coverage_trend_weekly(spark: SparkSession, data_dir: str,
                           market: str = DEFAULT_MARKET) -> DataFrame:
     """Weekly distinct SKUs really observed per competitor."""
     ctx = market_context(spark, data_dir, market)
-    return reports.coverage_trend_weekly(ctx.fact(), ctx.competitors)
+    return reports.coverage_trend_weekly(ctx.observed(), ctx.competitors)
 
 
 def own_price_intervals(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
@@ -156,14 +157,14 @@ def price_state_asof(spark: SparkSession, data_dir: str, market: str = DEFAULT_M
                      at: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Latest known price per SKU and seller as of a date."""
     ctx = market_context(spark, data_dir, market)
-    return reports.price_state_asof(ctx.fact(keep_family=True), ctx.market.sellers, at)
+    return reports.price_state_asof(ctx.fact(keep_family=True, last=at), ctx.market.sellers, at)
 
 
 def competitor_entry_exit(spark: SparkSession, data_dir: str,
                           market: str = DEFAULT_MARKET) -> DataFrame:
     """First and last real sighting of each competitor per product."""
     ctx = market_context(spark, data_dir, market)
-    return reports.competitor_entry_exit(ctx.fact(), ctx.competitors)
+    return reports.competitor_entry_exit(ctx.observed(), ctx.competitors)
 
 
 def duplicate_pricing_keys(spark: SparkSession, data_dir: str,
@@ -181,7 +182,7 @@ def price_outliers(spark: SparkSession, data_dir: str, market: str = DEFAULT_MAR
 def coverage_summary_frame(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     ctx = market_context(spark, data_dir, market)
-    return coverage.coverage_summary(ctx.fact(keep_family=True), ctx.staged_sales(), ctx.competitors, as_of,
+    return coverage.coverage_summary(ctx.observed(), ctx.staged_sales(), ctx.competitors, as_of,
                                      HORIZON_WEEKS)
 
 
@@ -195,11 +196,12 @@ def approx_coverage_trailing(spark: SparkSession, data_dir: str, market: str = D
                              as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Sketch-based coverage per group, seller and horizon."""
     ctx = market_context(spark, data_dir, market)
-    return approx.approx_coverage(ctx.fact(), ctx.competitors, as_of, HORIZON_WEEKS)
+    return approx.approx_coverage(ctx.observed(), ctx.competitors, as_of, HORIZON_WEEKS)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Approximate price percentiles per product and seller over eight weeks."""
     ctx = market_context(spark, data_dir, market)
-    return approx.approx_price_quantiles(ctx.fact(), ctx.competitors, ctx.channels, as_of)
+    recent = ctx.observed(as_of - dt.timedelta(days=TRAILING_DAYS), as_of)
+    return approx.approx_price_quantiles(recent, ctx.competitors, ctx.channels, as_of, TRAILING_DAYS)

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import utc_day, week_start
 from pricelens.functions.sku import sku_finishing, sku_stem, sku_token
+from pricelens.operators.coverage import sku_coverage
 from pricelens.operators.fact import price_fact
 from pricelens.operators.feed import source_freshness
+from pricelens.operators.observed import observed_prices
+from pricelens.operators.reports import (coverage_run_delta, coverage_trend_weekly,
+                                         negative_margin_skus)
 from pricelens.sources import schemas
 
 
@@ -85,3 +89,21 @@ def test_freshness_thresholds(spark, age_days, status):
 def test_freshness_without_times_is_an_error(spark):
     obs = spark.createDataFrame([(1,) + (None,) * 18 + (dt.datetime(2025, 1, 1),)], schemas.OBSERVATIONS)
     assert source_freshness(obs, dt.datetime(2025, 11, 12)).collect()[0]["status"] == "error"
+
+
+def test_coverage_of_a_market_with_one_competitor(spark):
+    rows = observed_prices(_staged(spark, [None, 5.0]), ["c", "own", "own_connect"])
+    delta = coverage_run_delta(rows, ["c"]).collect()
+    assert {(r.seller, r.last_skus, r.previous_skus) for r in delta} == {("c", 1, 0), ("all", 1, 0)}
+    trend = coverage_trend_weekly(rows, ["c"]).collect()
+    assert {(r.seller, r.skus) for r in trend} == {("c", 1), ("all", 1)}
+    seen = sku_coverage(rows, {"c": "price_c_is_real"}, dt.date(2024, 1, 31)).collect()[0]
+    assert seen.ever_all is True and seen.last_all == dt.date(2024, 1, 2)
+
+
+def test_margin_ties_take_the_lowest_cost_in_any_order(spark):
+    one = _staged(spark, [4.0]).withColumn("price_own", F.lit(0.0))
+    two = one.withColumn("cost_price", F.lit(7.0)).withColumn("supplier", F.lit("y"))
+    for rows in (one.unionByName(two), two.unionByName(one)):
+        low = negative_margin_skus(price_fact(rows, ["c"]), dt.date(2024, 1, 31))
+        assert [r.cost_price for r in low.where("channel = 'own'").collect()] == [5.0]
