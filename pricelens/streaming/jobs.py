@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
@@ -144,20 +144,20 @@ def _undercut_transitions(key, batches, state):
     """Per SKU and competitor: emit when a newer observation turns the
     competitor's price below ours.  State: the latest observation time and
     whether we were undercut then.  Rows older than the state are late and
-    cannot start an alert."""
+    cannot start an alert.  A key's rows can arrive in several chunks, each in any
+    order, so they are put together before they are sorted."""
     last_time, undercut = (state.get if state.exists else (None, "no"))
     out = []
-    for pdf in batches:
-        pdf = pdf.sort_values("time_price_updated", kind="stable")
-        for row in pdf.itertuples(index=False):
-            t = row.time_price_updated
-            if last_time is not None and t <= last_time:
-                continue
-            now = "yes" if row.competitor_price < row.own_price else "no"
-            if now == "yes" and undercut != "yes":
-                out.append((t, key[0], key[1], key[2], row.competitor_price, row.own_price,
-                            row.own_price - row.competitor_price))
-            last_time, undercut = t, now
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("time_price_updated", kind="stable")
+    for row in rows.itertuples(index=False):
+        t = row.time_price_updated
+        if last_time is not None and t <= last_time:
+            continue
+        now = "yes" if row.competitor_price < row.own_price else "no"
+        if now == "yes" and undercut != "yes":
+            out.append((t, key[0], key[1], key[2], row.competitor_price, row.own_price,
+                        row.own_price - row.competitor_price))
+        last_time, undercut = t, now
     state.update((last_time, undercut))
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
