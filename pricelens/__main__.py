@@ -10,7 +10,6 @@ import argparse
 import datetime as dt
 
 from .plans import feed, markets, pipeline, publish, quality, reports
-from .plans.defaults import REPORT_DATE
 from .session import build_session
 
 REPORTS = {
@@ -28,20 +27,29 @@ REPORTS = {
 }
 
 
-def main(argv=None) -> None:
+def today() -> dt.date:
+    """Today in UTC, the calendar that scrape days follow."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
+def arguments(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="pricelens")
     sub = parser.add_subparsers(dest="command", required=True)
     b = sub.add_parser("build", help="publish one market's marts, or all markets'")
     b.add_argument("--data", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--market")
-    b.add_argument("--as-of", type=dt.date.fromisoformat, default=REPORT_DATE)
+    b.add_argument("--as-of", type=dt.date.fromisoformat, default=today(),
+                   help="reporting date of the trailing counts (default: today)")
     r = sub.add_parser("report", help="print one report")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--data", required=True)
     r.add_argument("--show", type=int, default=20)
-    args = parser.parse_args(argv)
+    return parser.parse_args(argv)
 
+
+def main(argv=None) -> None:
+    args = arguments(argv)
     spark = build_session()
     if args.command == "build":
         if args.market:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import Catalog, Market
-from ..functions.aliases import literal_map, lookup
+from ..functions.aliases import lookup
 from ..functions.dates import hours_between, utc_day
 from ..functions.sku import sku_suffix
 from .quality import ERROR, PASS, WARN
@@ -169,16 +169,19 @@ CONFLICT_COLUMNS = ("cover", "finishing", "material", "quantity", "size", "suppl
 
 def supplier_conflicts(accepted_raw: DataFrame) -> DataFrame:
     """SKU-days whose kept observations disagree on an attribute (NULL
-    counts as a value).  Min, max and NULL presence decide it, so no
-    distinct aggregate is needed."""
+    counts as a value).  Observations are first counted per attribute set, which
+    hashes; minima, maxima and NULL presence over those few sets decide."""
     keyed = accepted_raw.select(utc_day(F.col("time_price_updated")).alias("spider_update_at"),
                                 F.lower(F.col("product_name")).alias("product_name"), "sku",
                                 *CONFLICT_COLUMNS)
-    aggs = [F.count(F.lit(1)).alias("observations")]
+    day_keys = ("spider_update_at", "product_name", "sku")
+    sets = keyed.groupBy(*day_keys, *CONFLICT_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    aggs = [F.sum("_rows").alias("observations")]
     for c in CONFLICT_COLUMNS:
+        present = F.when(F.col(c).isNotNull(), F.col("_rows")).otherwise(0)
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
-                 F.count(c).alias(f"_n_{c}")]
-    agg = keyed.groupBy("spider_update_at", "product_name", "sku").agg(*aggs)
+                 F.sum(present).alias(f"_n_{c}")]
+    agg = sets.groupBy(*day_keys).agg(*aggs)
     n = F.col("observations")
     differs = {c: (F.col(f"_min_{c}") != F.col(f"_max_{c}"))
                | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < n)) for c in CONFLICT_COLUMNS}
@@ -199,16 +202,16 @@ def turnaround_mismatch(obs: DataFrame) -> DataFrame:
 
 
 def duplicate_delivery_report(obs: DataFrame) -> DataFrame:
-    """Ids landed more than once, and whether all copies are identical."""
-    whole = F.struct(*[F.col(c) for c in OBSERVATION_COLUMNS])
+    """Ids landed more than once, and whether all copies are identical.
+
+    Rows are compared by 96 bits of hashes, so the shuffle carries those instead of
+    every column.  The hashes pass over NULLs; the flags tell where they are."""
+    values = [F.col(c) for c in OBSERVATION_COLUMNS]
+    nulls = [v.isNull() for v in values]
+    whole = F.struct(F.xxhash64(*values, *nulls), F.hash(*values, *nulls))
     agg = obs.groupBy("observation_id").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("_variants"),
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
     return agg.where(F.col("copies") > 1).select(
         "observation_id", "copies", (F.col("_variants") == 1).alias("identical"),
         "first_loaded", "last_loaded")
-
-
-def raw_names_by_market(catalog: Catalog):
-    """Literal map market -> accepted raw spellings."""
-    return literal_map({m.name: F.array(*[F.lit(n) for n in m.raw_names]) for m in catalog.markets})

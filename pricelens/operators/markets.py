@@ -17,12 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import OWN_CHANNELS, Catalog
+from ..config import OWN_CHANNELS, Catalog, Market
 from ..functions.aliases import literal_map
 from ..session import materialize
 from .coverage import ALL, GROUP, REVENUE_TYPE, coverage_counts, group_revenue, sku_coverage
 from .fact import price_fact
-from .staging import (STAGE_KEYS, market_of, normalise, own_price_ok, sku_ok,
+from .staging import (COST_COLUMNS, STAGE_KEYS, market_of, normalise, own_price_ok, sku_ok,
                       stage_grouped)
 
 
@@ -73,6 +73,16 @@ def stage_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     return stage_grouped(accepted, slots, keys=("market", *STAGE_KEYS))
 
 
+def staged_market(staged_all: DataFrame, market: Market, catalog: Catalog) -> DataFrame:
+    """One market's rows of :func:`stage_all_markets` under its competitors' names, as
+    staging that market alone gives them."""
+    return staged_all.where(F.col("market") == F.lit(market.name)).select(
+        *STAGE_KEYS,
+        *[F.col(f"price_{slot}").alias(f"price_{c}")
+          for slot, c in zip(slot_names(catalog), market.competitors)],
+        *[f"price_{ch}" for ch in market.channels], *COST_COLUMNS)
+
+
 def fact_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Price facts of every market, slot layout, keyed by ``market``."""
     return price_fact(stage_all_markets(obs, catalog), slot_names(catalog),

@@ -66,10 +66,10 @@ SCHEMA_GUARD_SCHEMA = StructType([StructField("column_name", StringType()),
 def schema_guard(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
                  extra_competitor: str = "extra_seller", stored_path: str | None = None) -> DataFrame:
     """Compare a new fact build that has one more competitor with the stored
-    fact, and show that the guarded write refuses it.
+    fact; a build whose columns differ is refused before any write.
 
     The stored fact is written (day-partitioned) if ``stored_path`` holds
-    none yet; it is left unchanged by the refused write.
+    none yet, and only read otherwise.
     """
     catalog = load_catalog(spark, data_dir)
     obs = tables.read_observations(spark, data_dir)
@@ -83,7 +83,7 @@ def schema_guard(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKE
     stored = sinks.read_stored(spark, path)
     rows = sinks.schema_diff(stored.schema, new.schema)
     try:
-        sinks.upsert_by_key(new, path)
+        sinks.check_schema(stored.schema, new.schema)
     except sinks.SchemaMismatch:
         pass
     return spark.createDataFrame(rows, SCHEMA_GUARD_SCHEMA)

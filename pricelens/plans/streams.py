@@ -16,8 +16,6 @@ from ..streaming import jobs
 from ..streaming.sources import observation_stream
 from .defaults import DEFAULT_MARKET
 
-STAGED_COLUMNS = None
-
 
 def _twice(start) -> None:
     """Run to completion, then resume from the checkpoint once more."""

@@ -22,19 +22,24 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "pricelens",
-                  shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "pricelens",
+                  shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
+    The master and the number of shuffle partitions are left to the cluster's own
+    settings (``spark-submit``) unless given.
     ``checkpoint_dir`` is only applied when the cluster does not already name
     a shared checkpoint folder in ``spark.checkpoint.dir``.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -68,11 +73,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local tooling."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``Dataset.checkpoint`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,14 +1,13 @@
 """All-market jobs against single-market builds; approximate jobs against
 exact results."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.config import load_catalog
 from pricelens.operators.coverage import BLOCKS, coverage_summary
 from pricelens.operators.fact import fact_long, price_fact
+from pricelens.operators.markets import stage_all_markets, staged_market
 from pricelens.operators.staging import stage_prices, stage_sales
 from pricelens.plans import feed, markets, reports
 from pricelens.plans.defaults import REPORT_DATE
@@ -33,6 +32,13 @@ def single_market_fact(obs, catalog, name):
     return m, price_fact(stage_prices(obs, m, catalog), m.competitors, m.channels)
 
 
+def test_staged_market_equals_staging_it_alone(setup):
+    catalog, obs, _ = setup
+    staged = stage_all_markets(obs, catalog)
+    for m in catalog.markets:
+        assert same(staged_market(staged, m, catalog), stage_prices(obs, m, catalog)), m.name
+
+
 def test_all_markets_fact_equals_each_market(spark, odd_dir, setup):
     catalog, obs, _ = setup
     long = markets.all_markets_fact(spark, odd_dir)
