@@ -10,6 +10,7 @@ import argparse
 import datetime as dt
 
 from .plans import feed, markets, pipeline, publish, quality, reports
+from .plans.defaults import today
 from .session import build_session
 
 REPORTS = {
@@ -27,11 +28,6 @@ REPORTS = {
 }
 
 
-def today() -> dt.date:
-    """Today in UTC, the calendar that scrape days follow."""
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def arguments(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="pricelens")
     sub = parser.add_subparsers(dest="command", required=True)

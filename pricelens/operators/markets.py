@@ -22,7 +22,7 @@ from ..functions.aliases import literal_map
 from ..session import materialize
 from .coverage import ALL, GROUP, REVENUE_TYPE, coverage_counts, group_revenue, sku_coverage
 from .fact import price_fact
-from .staging import (COST_COLUMNS, STAGE_KEYS, market_of, normalise, own_price_ok, sku_ok,
+from .staging import (COST_COLUMNS, SALES_COLUMNS, STAGE_KEYS, market_of, normalise, own_price_ok, sku_ok,
                       stage_grouped)
 
 
@@ -83,6 +83,15 @@ def staged_market(staged_all: DataFrame, market: Market, catalog: Catalog) -> Da
         *[f"price_{ch}" for ch in market.channels], *COST_COLUMNS)
 
 
+def stage_all_sales(sales: DataFrame, catalog: Catalog) -> DataFrame:
+    """Sales rows of every market under its resolved name.  ``renamed`` marks rows
+    whose own spelling differs, which matching by the exact name would lose."""
+    market = market_of(F.col("country"), catalog)
+    return sales.select("*", market.alias("market")).where(
+        F.col("market").isin(list(catalog.market_names))).select(
+        "market", (F.col("country") != F.col("market")).alias("renamed"), *SALES_COLUMNS)
+
+
 def fact_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Price facts of every market, slot layout, keyed by ``market``."""
     return price_fact(stage_all_markets(obs, catalog), slot_names(catalog),

@@ -25,6 +25,8 @@ from ..functions.metrics import positive
 STAGE_KEYS = ("spider_update_at", "product_name", "sku", "quantity", "turnaround",
               "material", "size", "cover", "finishing", "supplier")
 COST_COLUMNS = ("cost_price", "supplier_price", "carrier_cost")
+SALES_COLUMNS = ("sku_product_identifier", "sku_material", "sku_size", "sku_printing_option",
+                 "sku_finishing", "total_revenue", "order_items")
 # Keys that NOT NULL checks cover on staged rows.
 STAGE_CHECKED = STAGE_KEYS[:7]
 
@@ -108,6 +110,4 @@ def competitor_conditions(market: Market) -> dict[str, Column]:
 
 def stage_sales(sales: DataFrame, market: str) -> DataFrame:
     """One market's sales rows, by the exact market name, unchanged."""
-    return sales.where(F.col("country") == F.lit(market)).select(
-        "sku_product_identifier", "sku_material", "sku_size",
-        "sku_printing_option", "sku_finishing", "total_revenue", "order_items")
+    return sales.where(F.col("country") == F.lit(market)).select(*SALES_COLUMNS)

@@ -2,6 +2,12 @@
 
 from datetime import date, datetime, timezone
 
+
+def today() -> date:
+    """Today in UTC, the calendar that scrape days follow."""
+    return datetime.now(timezone.utc).date()
+
+
 # Market the single-market reports run for unless told otherwise.
 DEFAULT_MARKET = "Alderia"
 # Reporting date of the trailing-horizon and latest-day reports.

@@ -68,3 +68,9 @@ def stage_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows of every market, competitor prices in position slots."""
     catalog = load_catalog(spark, data_dir)
     return markets.stage_all_markets(tables.read_observations(spark, data_dir), catalog)
+
+
+def all_markets_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent sales of every market under its resolved name, so that a market whose
+    sales are spelled differently keeps its revenue."""
+    return markets.stage_all_sales(tables.read_sales(spark, data_dir), load_catalog(spark, data_dir))

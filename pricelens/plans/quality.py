@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..config import load_catalog
+from ..config import Market, load_catalog
 from ..operators.fact import price_fact
+from ..operators.markets import stage_all_markets, staged_market
 from ..operators.quality import duplicate_key_count, not_null_report, status_of
-from ..operators.staging import STAGE_CHECKED, stage_prices
+from ..operators.staging import STAGE_CHECKED, stage_prices, stage_sales
 from ..operators.tiers import turnaround_tiers
 from ..session import fresh_dir, materialize
 from ..sources import schemas, sinks, tables
@@ -38,11 +41,24 @@ def mart_quality_report(spark: SparkSession, data_dir: str, market: str = DEFAUL
     """Declared NULL and uniqueness checks on one market's marts."""
     ctx = market_context(spark, data_dir, market)
     # Staged rows feed three checks: stage them once.
-    staged = materialize(ctx.staged())
-    fact = price_fact(staged, ctx.competitors, ctx.channels)
+    return _mart_checks(materialize(ctx.staged()), ctx.staged_sales(), ctx.market)
+
+
+def all_markets_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared NULL and uniqueness checks on every market's marts, from one scan."""
+    catalog = load_catalog(spark, data_dir)
+    staged = materialize(stage_all_markets(tables.read_observations(spark, data_dir), catalog))
+    sales = tables.read_sales(spark, data_dir)
+    reports = [_mart_checks(staged_market(staged, m, catalog), stage_sales(sales, m.name), m)
+               .select(F.lit(m.name).alias("market"), "*") for m in catalog.markets]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _mart_checks(staged: DataFrame, sales: DataFrame, market: Market) -> DataFrame:
+    fact = price_fact(staged, market.competitors, market.channels)
     parts = [
         _as_checks(not_null_report(staged, STAGE_CHECKED, "stage_prices"), "stage_prices"),
-        _as_checks(not_null_report(ctx.staged_sales(), ("sku_product_identifier",), "stage_sales"),
+        _as_checks(not_null_report(sales, ("sku_product_identifier",), "stage_sales"),
                    "stage_sales"),
         _as_checks(not_null_report(turnaround_tiers(staged), TIER_CHECKED, "turnaround_tiers"),
                    "turnaround_tiers"),
@@ -51,10 +67,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str, market: str = DEFAUL
             F.lit("price_fact").alias("relation"), F.lit("pricing_id").alias("column_name"),
             F.lit("unique").alias("check"), "failures", status_of(F.col("failures")).alias("status")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 SCHEMA_GUARD_SCHEMA = StructType([StructField("column_name", StringType()),

@@ -126,6 +126,14 @@ SELECT sku_product_identifier, sku_material, sku_size, sku_printing_option, sku_
 FROM order_item_totals WHERE country = 'Alderia'
 """
 
+ALL_MARKETS_SALES_SQL = """
+SELECT coalesce(ca.market, o.country) AS market, o.country <> coalesce(ca.market, o.country) AS renamed,
+       sku_product_identifier, sku_material, sku_size, sku_printing_option, sku_finishing,
+       total_revenue, order_items
+FROM order_item_totals o LEFT JOIN country_aliases ca ON ca.spelling = o.country
+WHERE coalesce(ca.market, o.country) IN (SELECT market FROM market_sellers)
+"""
+
 TURNAROUND_TIERS_SQL = ALDERIA_TIER_CTES + "SELECT * FROM tiers"
 
 PRICE_POSITION_SQL = ALDERIA_FACT_LONG_CTES + """
