@@ -1,9 +1,9 @@
 """Market configuration: sellers, spellings and tracked products.
 
-The configuration tables are small and fixed (a few hundred rows at most);
-they decide the output columns of every market, so they are read once on
-the driver and turned into literals that Catalyst folds into the plan.  A
-hard row limit guards that assumption.
+The configuration tables decide the output columns of every market, so they
+are read once on the driver and turned into literals that Catalyst folds into
+the plan.  Staging only folds in the spellings that markets accept, whatever
+the length of the alias table.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from .sources import tables
 OWN_CHANNELS = ("own", "own_connect")
 CHANNEL_SOURCE = {"own": "salesprice_comp_r1", "own_connect": "salesprice_comp_all"}
 
-# Configuration tables larger than this are refused rather than collected.
-MAX_CONFIG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Market:
@@ -62,6 +59,12 @@ class Catalog:
     def seller_map(self) -> dict[str, str]:
         return {alias: seller for alias, (_, seller) in self.seller_aliases.items()}
 
+    @property
+    def accepted_seller_map(self) -> dict[str, str]:
+        """The seller map over the spellings that some market accepts."""
+        accepted = {name for m in self.markets for name in m.raw_names}
+        return {alias: seller for alias, seller in self.seller_map.items() if alias in accepted}
+
     def resolve_seller(self, name: str | None) -> str | None:
         if name is None:
             return None
@@ -89,19 +92,11 @@ class Catalog:
                        self.country_aliases, self.tracked_products)
 
 
-def _bounded_rows(df: DataFrame, what: str):
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; "
-                         "it is not a configuration table")
-    return rows
-
-
 def catalog_from_frames(market_sellers: DataFrame, seller_aliases: DataFrame,
                         country_aliases: DataFrame,
                         tracked_products: DataFrame) -> Catalog:
     """Build the catalog from the four configuration tables."""
-    seller_rows = _bounded_rows(market_sellers.distinct(), "market_sellers")
+    seller_rows = market_sellers.distinct().collect()
     by_market: dict[str, dict[str, list[tuple[int, str]]]] = {}
     for r in seller_rows:
         if r["market"] is None or r["kind"] is None or r["name"] is None:
@@ -118,17 +113,17 @@ def catalog_from_frames(market_sellers: DataFrame, seller_aliases: DataFrame,
 
     alias_rows = sorted(
         (r["alias_rank"], r["alias"], r["seller"])
-        for r in _bounded_rows(seller_aliases, "seller_aliases")
+        for r in seller_aliases.collect()
         if r["alias"] is not None and r["alias_rank"] is not None)
     aliases: dict[str, tuple[int, str]] = {}
     for rank, alias, seller in alias_rows:
         aliases.setdefault(alias, (rank, seller))
 
     countries = {r["spelling"]: r["market"]
-                 for r in _bounded_rows(country_aliases, "country_aliases")
+                 for r in country_aliases.collect()
                  if r["spelling"] is not None}
     products = tuple(sorted({r["product_name"]
-                             for r in _bounded_rows(tracked_products, "tracked_products")
+                             for r in tracked_products.collect()
                              if r["product_name"] is not None}))
     return Catalog(tuple(markets), aliases, tuple(alias_rows), countries, products)
 

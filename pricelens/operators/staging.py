@@ -60,14 +60,15 @@ def market_predicate(obs: DataFrame, market: Market, catalog: Catalog) -> Column
 
 
 def normalise(obs: DataFrame, catalog: Catalog, *extra: Column) -> DataFrame:
-    """Project kept observations into staging's column layout."""
+    """Project kept observations, whose seller spelling some market accepts, into
+    staging's column layout."""
     return obs.select(
         *extra,
         utc_day(obs["time_price_updated"]).alias("spider_update_at"),
         F.lower(obs["product_name"]).alias("product_name"),
         "sku", "quantity", "turnaround", "material", "size", "cover",
         "finishing", "supplier",
-        seller_of(obs["competitor_name"], catalog).alias("competitor"),
+        resolve(obs["competitor_name"], catalog.accepted_seller_map).alias("competitor"),
         obs["competitor_price_comp_r1"].alias("competitor_price"),
         *[obs[src].alias(f"price_{ch}") for ch, src in CHANNEL_SOURCE.items()],
         *COST_COLUMNS)

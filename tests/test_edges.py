@@ -1,5 +1,6 @@
 """Edge cases of the column functions, the series logic and the checks."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -13,7 +14,9 @@ from pricelens.operators.feed import source_freshness
 from pricelens.operators.observed import observed_prices
 from pricelens.operators.reports import (coverage_run_delta, coverage_trend_weekly,
                                          negative_margin_skus)
+from pricelens.operators.staging import stage_prices
 from pricelens.sources import schemas
+from tests import golden as G
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -107,3 +110,13 @@ def test_margin_ties_take_the_lowest_cost_in_any_order(spark):
     for rows in (one.unionByName(two), two.unionByName(one)):
         low = negative_margin_skus(price_fact(rows, ["c"]), dt.date(2024, 1, 31))
         assert [r.cost_price for r in low.where("channel = 'own'").collect()] == [5.0]
+
+
+def test_a_long_alias_table_changes_nothing(spark):
+    obs, _, catalog = G.frames(spark)
+    # Made-up spellings that no market accepts.
+    extra = {f"unlisted spelling {i}": (10_000 + i, "nobody") for i in range(150_000)}
+    longer = dataclasses.replace(catalog, seller_aliases={**catalog.seller_aliases, **extra})
+    market = catalog.markets[0]
+    rows = [sorted(map(repr, stage_prices(obs, market, c).collect())) for c in (catalog, longer)]
+    assert rows[0] == rows[1] and rows[0]
