@@ -11,7 +11,8 @@ induction (``suffix_sort``).  Sorting only what can matter keeps that small:
    An anchor whose stretches are all equal, or all in one document, needs no more.
 3. The other stretches, such as the borders of copied passages, are dealt by anchor to
    shards.  Each shard's suffix array brings equal strings together, and all but those
-   of the smallest document are marked.
+   of the smallest document are marked.  Where very many different texts surround one
+   anchor, as after a common first line, its strings are dealt one by one instead.
 
 Texts travel in compressed packs of documents, never as single rows.
 """
@@ -37,6 +38,9 @@ BUCKET_BYTES = 16 << 20
 # Shards per bucket: sorting a byte takes far more memory than naming its stretch.
 SHARDS = 2
 
+# Different stretches around one anchor beyond which their strings are dealt one by one.
+CROWD = 4096
+
 # Stretches are cut in blocks of this size, which stay in the processor's cache.
 BLOCK_BYTES = 1 << 17
 
@@ -141,8 +145,23 @@ class _Stretches:
         status[self.order] = np.where(self.id[self.order] > first_id, REPEATED, of_entries[self.entry])
         return status
 
+    def strings(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The single strings of some stretches: place, hash and id of those no smaller
+        document of the pack holds, and the places of the others."""
+        import xxhash
+        count = self.stop[at] - self.first[at]
+        place = np.repeat(self.first[at] - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
+        id_ = np.repeat(self.id[at], count)
+        digest, text = xxhash.xxh3_64_intdigest, memoryview(self.text)
+        key = np.fromiter((digest(text[a:a + SPAN]) for a in place.tolist()), np.uint64, len(place))
+        order = np.lexsort((id_, key))
+        place, id_, key = place[order], id_[order], key[order]
+        new = np.append(True, key[1:] != key[:-1])[:len(key)]
+        again = id_ > id_[new][np.cumsum(new) - 1]
+        return place[~again], key[~again], id_[~again], place[again]
+
 
-SETTLED, REPEATED, OPEN = 0, 1, 2
+SETTLED, REPEATED, OPEN, CROWDED = range(4)
 
 
 def _packs(docs: DataFrame) -> DataFrame:
@@ -205,9 +224,16 @@ ENTRY_NAMES = ["bucket", "pack", "anchor", "content", "content_high", "low", "id
 ENTRY_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
 
 
-def _settle(table: pa.Table) -> pa.Table:
+def _settle(crowd: int):
     """Status of every entry of one bucket, returned per pack in the order received."""
-    rows = table.to_pylist()
+    def settle(table: pa.Table) -> pa.Table:
+        status = _statuses(table.to_pylist(), crowd)
+        return pa.table({"pack": table["pack"], "bucket": table["bucket"],
+                         "status": pa.array([s.tobytes() for s in status], pa.binary())})
+    return settle
+
+
+def _statuses(rows: list[dict], crowd: int) -> list[np.ndarray]:
     anchor = np.concatenate([np.frombuffer(r["anchor"], np.uint32) for r in rows])
     content = np.concatenate([np.frombuffer(r["content_high"], np.uint16).astype(np.uint64) << np.uint64(32)
                               | np.frombuffer(r["content"], np.uint32) for r in rows])
@@ -220,14 +246,13 @@ def _settle(table: pa.Table) -> pa.Table:
     new_content = new_anchor | np.append(True, content[1:] != content[:-1])
     starts = np.flatnonzero(new_anchor)
     group = np.cumsum(new_anchor) - 1
-    varied = np.add.reduceat(new_content.astype(np.int64), starts) > 1
+    contents = np.add.reduceat(new_content.astype(np.int64), starts)
     shared = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
     first = ids[new_content][np.cumsum(new_content) - 1]
+    by_anchor = np.where(shared & (contents > 1), np.where(contents > crowd, CROWDED, OPEN), SETTLED)
     status = np.empty(len(order), np.uint8)
-    status[order] = np.where(ids > first, REPEATED, np.where((varied & shared)[group], OPEN, SETTLED))
-    parts = np.split(status, np.cumsum(counts)[:-1])
-    return pa.table({"pack": table["pack"], "bucket": table["bucket"],
-                     "status": pa.array([p.tobytes() for p in parts], pa.binary())})
+    status[order] = np.where(ids > first, REPEATED, by_anchor[group])
+    return np.split(status, np.cumsum(counts)[:-1])
 
 
 def _runs(starts: np.ndarray, stops: np.ndarray) -> bytes:
@@ -247,15 +272,19 @@ def _mark(shards: int):
         found = _Stretches(texts, ids)
         by_bucket = settled.sort_by("bucket")["status"].to_pylist()
         status = found.statuses(np.frombuffer(b"".join(by_bucket), np.uint8))
-        gone = status == REPEATED
-        rows = [(pack, None, None, None, None, None, _runs(found.first[gone], found.stop[gone]))]
-        open_ = np.flatnonzero(status == OPEN)
-        shard = (found.anchor[open_] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        gone, open_ = status == REPEATED, status == OPEN
+        single, key, id_, repeated = found.strings(np.flatnonzero(status == CROWDED))
+        rows = [(pack, None, None, None, None, None,
+                 _runs(np.append(found.first[gone], repeated), np.append(found.stop[gone], repeated + 1)))]
+        key = np.append(found.anchor[open_], key)
+        id_ = np.append(found.id[open_], id_)
+        first = np.append(found.first[open_], single)
+        length = np.append(found.stop[open_], single + 1) + SPAN - 1 - first
+        shard = (key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         for number in np.unique(shard).tolist():
-            at = open_[shard == number]
-            starts, stops = found.first[at], found.stop[at] + SPAN - 1
-            text = b"".join(found.text[a:b] for a, b in zip(starts.tolist(), stops.tolist()))
-            rows.append((pack, number, found.id[at].tobytes(), starts.tobytes(), (stops - starts).tobytes(),
+            at = shard == number
+            text = b"".join(found.text[a:a + n] for a, n in zip(first[at].tolist(), length[at].tolist()))
+            rows.append((pack, number, id_[at].tobytes(), first[at].tobytes(), length[at].tobytes(),
                          compress(text), None))
         return pa.Table.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 5)],
@@ -342,7 +371,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = packs.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     buckets = total // BUCKET_BYTES + 1
     settled = _entries(packs, buckets).groupBy("bucket").applyInArrow(
-        _settle, "pack long, bucket long, status binary")
+        _settle(CROWD), "pack long, bucket long, status binary")
     marked = materialize(packs.groupBy("pack").cogroup(settled.groupBy("pack")).applyInArrow(
         _mark(SHARDS * buckets), MARK_SCHEMA))
     compared = marked.where("shard IS NOT NULL").groupBy("shard").applyInArrow(

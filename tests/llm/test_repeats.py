@@ -24,9 +24,10 @@ def _without_repeats(texts):
     return result
 
 
-@pytest.mark.parametrize("bucket", [2_000, 16 << 20])
-def test_removed_bytes_equal_comparing_all_windows(spark, monkeypatch, bucket):
+@pytest.mark.parametrize("bucket, crowd", [(2_000, 2), (16 << 20, 4096)])
+def test_removed_bytes_equal_comparing_all_windows(spark, monkeypatch, bucket, crowd):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket)
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     monkeypatch.setattr(repeats, "PACK_BYTES", bucket * 4)
     rng = random.Random(1)
     passages = [prose(s, 12, "bb") for s in range(4)] + ["é" * 60, "=" * 400]
