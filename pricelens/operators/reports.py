@@ -309,8 +309,9 @@ def position_flips(fact: DataFrame, competitors: Sequence[str]) -> DataFrame:
     previous row of the SKU's series (neither being ``Unknown``).
 
     The previous positions of all competitors come from one window over the
-    wide fact; only changed positions are turned into rows."""
-    w = (Window.partitionBy(*family_keys(fact), "product_name", "sku")
+    wide fact, with its keys in the fact's own order so that its sort serves again;
+    only changed positions are turned into rows."""
+    w = (Window.partitionBy("product_name", *family_keys(fact), "sku")
          .orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER]))
     lagged = fact.select("pricing_id", "spider_update_at", "product_name", "sku",
                          F.lag("spider_update_at").over(w).alias("previous_day"),

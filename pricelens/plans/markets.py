@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import load_catalog
 from ..operators import markets
 from ..operators.observed import observed_prices
-from ..session import fresh_dir, materialize
+from ..session import fresh_dir
 from ..sources import sinks, tables
 from .defaults import HORIZON_WEEKS, REPORT_DATE
 
@@ -21,14 +21,13 @@ LONG_FACT_COLUMNS = ("market", "pricing_id", "spider_update_at", "product_name",
 def all_markets_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fact of every market as one long table keyed by market, fact row and
     seller.  Each market's fact is written partitioned by day under
-    ``out_dir/market=<name>/``.  The long rows are materialized once, so the
-    write and the returned result share one computation from one scan."""
+    ``out_dir/market=<name>/``, from one scan of the feed, and returned as read back."""
     catalog = load_catalog(spark, data_dir)
     fact = markets.fact_all_markets(tables.read_observations(spark, data_dir), catalog)
-    long = materialize(markets.fact_all_markets_long(fact, catalog).select(*LONG_FACT_COLUMNS))
+    long = markets.fact_all_markets_long(fact, catalog).select(*LONG_FACT_COLUMNS)
     out_dir = out_dir or fresh_dir(spark, "all_markets_fact")
     sinks.write_partitioned(long, out_dir, ("market", "spider_update_at"))
-    return long
+    return spark.read.schema(long.schema).parquet(out_dir).select(*LONG_FACT_COLUMNS)
 
 
 def all_markets_coverage(spark: SparkSession, data_dir: str,
