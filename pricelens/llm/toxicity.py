@@ -1,7 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are TF-IDF vectors over terms that mark toxic examples: whole words and
-word beginnings, which also catch coined words.  An inverted index keeps the labelled
+word beginnings, which also catch coined words.  One more term stands for the length
+of the text, so that a chance match in a long text is near other such texts and not
+near a short insult.  An inverted index keeps the labelled
 examples in blocks with the largest weight of each term per block.  Blocks that cannot
 hold a nearer example than those found are skipped, so the nearest examples by
 cosine are exact.  Their votes, weighted by cosine, give the score, and they are
@@ -38,7 +40,10 @@ BLOCK = 64
 # Vote for the base rate, as the cosine of one more neighbour.
 PRIOR_WEIGHT = 0.5
 
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
+
+# Weight of the term for a text's length, next to the terms' rarity.
+LENGTH_WEIGHT = 0.3
 
 # Distinct words whose terms a Python worker remembers.
 MEMO_WORDS = 300_000
@@ -116,7 +121,8 @@ def _mark_terms(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``id``, ``terms`` (numbers) and ``counts`` of every row."""
+    """``id``, ``terms`` (numbers) and ``counts`` of every row.  The last number counts all
+    words of a text that has any of the terms."""
     shared = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
 
     def count(batches):
@@ -127,12 +133,15 @@ def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
                 if len(memo) > MEMO_WORDS:
                     memo.clear()
                 counts: Counter[int] = Counter()
-                for word in _WORD.findall((text.as_py() or "").lower()):
+                words = _WORD.findall((text.as_py() or "").lower())
+                for word in words:
                     numbers = memo.get(word)
                     if numbers is None:
                         memo[word] = numbers = tuple(known[t] for t in word_terms(word) if t in known)
                     if numbers:
                         counts.update(numbers)
+                if counts:
+                    counts[len(known)] = len(words)
                 rows.append(counts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([list(c) for c in rows], pa.list_(pa.int32())),
@@ -162,15 +171,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     total = vectors.count()
     frequency = {row.term: row.docs for row in vectors.select(F.explode("terms").alias("term"))
                  .groupBy("term").agg(F.count(F.lit(1)).alias("docs")).collect()}
-    rarity = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(terms))])
+    rarity = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(terms))]
+                      + [LENGTH_WEIGHT])
     held = [(r.id, r.label, np.array(r.terms, np.int64), np.array(r.counts)) for r in
             vectors.join(chosen, F.col("id") == F.col("example")).select("id", "label", "terms", "counts").collect()]
     unmarked = [label for _, label, found, _ in held if not len(found)]
     base = (sum(unmarked) + 0.5) / (len(unmarked) + 10)
     index = TermIndex([(i, label, found, np.sqrt(counts) * rarity[found])
-                       for i, label, found, counts in held if len(found)], len(terms))
+                       for i, label, found, counts in held if len(found)], len(terms) + 1)
     shared = docs.sparkSession.sparkContext.broadcast((index, rarity))
     id_type = rows.schema["id"].dataType.simpleString()
+    return vectors.mapInArrow(
+        _vote(shared, base), f"id {id_type}, score double, evidence array<struct<id: string, cosine: double, label: int>>"
+    ).withColumnRenamed("id", id_col)
+
+
+def _vote(shared, base: float):
+    """Score and evidence of texts from their nearest examples."""
     evidence_type = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("label", pa.int32())]))
 
     def vote(batches):
@@ -192,6 +209,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 [batch.column("id"), pa.array(scores, pa.float64()), pa.array(evidence, evidence_type)],
                 names=["id", "score", "evidence"])
 
-    return vectors.mapInArrow(
-        vote, f"id {id_type}, score double, evidence array<struct<id: string, cosine: double, label: int>>"
-    ).withColumnRenamed("id", id_col)
+    return vote
