@@ -29,6 +29,7 @@ def _merge_max(batch: DataFrame, path: str, keys: Sequence[str], partition_col:
     spark = batch.sparkSession
     values = [c for c in batch.columns if c not in keys]
     if sinks.table_exists(spark, path):
+        batch = batch.checkpoint(eager=True)  # read twice below
         stored = spark.read.parquet(path).select(*batch.columns)
         touched = batch.select(partition_col).distinct()
         old = stored.join(F.broadcast(touched),
@@ -43,6 +44,7 @@ def _replace_by_key(batch: DataFrame, path: str, keys: Sequence[str]) -> None:
     of a streaming aggregate carries complete new values for its keys)."""
     spark = batch.sparkSession
     if sinks.table_exists(spark, path):
+        batch = batch.checkpoint(eager=True)  # read twice below
         stored = spark.read.parquet(path).select(*batch.columns)
         cond = [stored[k].eqNullSafe(batch[k]) for k in keys]
         batch = stored.join(batch, cond, "left_anti").unionByName(batch)
