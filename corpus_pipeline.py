@@ -23,7 +23,8 @@ LANGUAGE_MARGIN = 0.001
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear, with that language in ``lang``.  Documents
     without any letter go, and longer ones that fit two languages alike; very short
-    ones that do keep the language they had."""
+    ones that do keep the language they had.  Documents without an id, which later
+    decisions could not name, go too."""
     found = language.identify_language(docs, language.learn_dictionaries(docs), min_margin=LANGUAGE_MARGIN)
     known = found.where(~F.col("rejected")).select("doc_id", "lang_pred", "margin").dropDuplicates(["doc_id"])
     lang = F.when(F.col("margin") > 0, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
@@ -55,8 +56,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The copies of every document in the mix, numbered from 1 by ``copy``."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    """The copies of every document in the mix, numbered from 1 by ``copy``.  Documents
+    left without words are no part of it."""
+    copies = mixing.mix_sources(docs).where("copies > 0 AND size > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
