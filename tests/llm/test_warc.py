@@ -10,9 +10,11 @@ from tests.llm.rows import prose
 def test_archives_return_every_page(spark):
     page = "<html>" + prose(1, 60) + "</html>"
     rows = [(5, "http://a/1", page), (3, "http://a/2", page), (9, None, page), (1, "u", None), (2, "u", ""),
-            (4, "line\r\nbreak", "short"), (6, "u", "short"), (7, "ü", "é" * 40_000), (None, "n", page), (3, "http://a/2", page)]
+            (4, "line\r\nbreak", "short"), (6, "u", "short"), (7, "ü", "é" * 40_000),
+            (None, "n", page), (3, "http://a/2", page)]
     rows += [(i, f"http://b/{i}", f"<html><body>{prose(i, 30)}</body></html>") for i in range(20, 220)]
-    pages = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id long, url string, html string, payload string, digest string")
+    pages = spark.createDataFrame([(*r, "x", "y") for r in rows],
+                                  "page_id long, url string, html string, payload string, digest string")
     got = warc.archive_pages(pages, archive_bytes=4_000).collect()
     assert len(got) == len(rows)
     html = {i: (h or "").encode() for i, _, h in rows}
@@ -27,11 +29,13 @@ def test_archives_return_every_page(spark):
 
 def test_dictionary_frame_leads_and_records_are_separate_frames():
     import zstandard as zstd
-    record = warc.page_record(1, "http://a", b"<p>x</p>", hashlib.sha256(b"<p>x</p>").hexdigest(), None, "2024-01-01T00:00:00Z")
+    digest = hashlib.sha256(b"<p>x</p>").hexdigest()
+    record = warc.page_record(1, "http://a", b"<p>x</p>", digest, None, "2024-01-01T00:00:00Z")
     dictionary = b"WARC/1.1\r\nWARC-Type: response"
     data = zstd.ZstdCompressionDict(dictionary)
     frame = zstd.ZstdCompressor(dict_data=data).compress(record)
-    archive = warc.DICTIONARY_MAGIC.to_bytes(4, "little") + len(dictionary).to_bytes(4, "little") + dictionary + frame * 3
+    start = warc.DICTIONARY_MAGIC.to_bytes(4, "little") + len(dictionary).to_bytes(4, "little")
+    archive = start + dictionary + frame * 3
     assert [payload for _, _, payload in warc.read_records(archive)] == [b"<p>x</p>"] * 3
     assert zstd.ZstdDecompressor(dict_data=data).decompress(frame) == record
 
