@@ -36,3 +36,26 @@ def test_no_usable_vector(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in vectors.vector_groups(table).collect()} == {
         (1, 0, 1), (2, 0, 2)}
     assert vectors.vector_groups(table.where("vec_id = 3")).count() == 0
+
+
+def test_probes_reach_partners_near_the_limit():
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(6000, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    quantiser = vectors.Quantiser.learn(rows, int(2 * len(rows) ** 0.5))
+    one = rows[:2000]
+    side = rng.normal(size=one.shape)
+    side -= (side * one).sum(1)[:, None] * one
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    cosine = rng.uniform(0.95, 0.97, (len(one), 1))
+    other = cosine * one + np.sqrt(1 - cosine ** 2) * side
+    far = vectors._distances(other, quantiser.centers)
+    own = vectors._distances(one, quantiser.centers).argmin(1)
+    searched = far[np.arange(len(one)), own] <= far.min(1) + vectors.PROBE_MARGIN
+    assert searched.mean() >= 0.98
+    # The codes never rule out a partner in a searched list.
+    codes, left = quantiser.encode(one - quantiser.centers[own])
+    reach = np.sqrt(2 - 2 * 0.95)
+    for k in range(200):
+        distance = quantiser.lookup((other[k] - quantiser.centers[own[k]])[None], codes[k:k + 1])[0, 0]
+        assert distance <= reach + left[k] + 1e-9
