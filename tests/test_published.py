@@ -3,14 +3,35 @@
 from collections import Counter
 
 from pricelens.config import load_catalog
-from pricelens.plans import pipeline, publish, quality
-
-
-def test_refresh_audit_accounts_for_every_row(spark, odd_dir):
-    days = publish.refresh_audit(spark, odd_dir).collect()
-    assert len({r.spider_update_at for r in days}) == len(days)
-    assert sum(r.kept + r.replaced + r.added for r in days) == pipeline.price_fact(spark, odd_dir).count()
-    assert sum(r.added for r in days) > 0 and sum(r.kept for r in days) > 0
+from pricelens.operators.staging import STAGE_KEYS
+from pricelens.plans import publish, quality
+from pricelens.plans.sql_checks import PRICE_FACT_SQL
+from tests.frames import duck_connection, rows_of_sql
+
+
+def fact_rows(data_dir, landed=""):
+    """The fact by its staging keys, from reference SQL over observations landed in time."""
+    con = duck_connection(data_dir)
+    con.execute(f"CREATE OR REPLACE VIEW price_observations AS SELECT * FROM "
+                f"read_parquet('{data_dir}/price_observations.parquet') {landed}")
+    names, rows = rows_of_sql(con, PRICE_FACT_SQL)
+    keys = [names.index(k) for k in STAGE_KEYS]
+    return {tuple(r[k] for k in keys): r for r in rows}
+
+
+def expected_audit(data_dir):
+    before = fact_rows(data_dir, "WHERE loaded_at < TIMESTAMPTZ '2025-10-01 00:00:00+00'")
+    days = {}
+    for key, row in fact_rows(data_dir).items():
+        change = "added" if key not in before else "kept" if before[key] == row else "replaced"
+        days.setdefault(key[0], Counter())[change] += 1
+    return days
+
+
+def test_refresh_audit_equals_comparing_both_facts(spark, odd_dir):
+    got = {r.spider_update_at: Counter(replaced=r.replaced, kept=r.kept, added=r.added)
+           for r in publish.refresh_audit(spark, odd_dir).collect()}
+    assert got == expected_audit(odd_dir)
 
 
 def test_every_market_gets_every_check(spark, odd_dir):
