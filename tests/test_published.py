@@ -4,8 +4,7 @@ from collections import Counter
 
 from pricelens.config import load_catalog
 from pricelens.operators.staging import STAGE_KEYS
-from pricelens.plans import publish, quality
-from pricelens.plans.sql_checks import PRICE_FACT_SQL
+from pricelens.plans import publish, quality, sql_checks
 from tests.frames import duck_connection, rows_of_sql
 
 
@@ -14,7 +13,7 @@ def fact_rows(data_dir, landed=""):
     con = duck_connection(data_dir)
     con.execute(f"CREATE OR REPLACE VIEW price_observations AS SELECT * FROM "
                 f"read_parquet('{data_dir}/price_observations.parquet') {landed}")
-    names, rows = rows_of_sql(con, PRICE_FACT_SQL)
+    names, rows = rows_of_sql(con, sql_checks.PRICE_FACT_SQL)
     keys = [names.index(k) for k in STAGE_KEYS]
     return {tuple(r[k] for k in keys): r for r in rows}
 
@@ -41,6 +40,16 @@ def test_every_market_gets_every_check(spark, odd_dir):
     assert {tuple(r)[1:] for r in checks if r.market == "Alderia"} == one
 
 
+def expected_sizes(data_dir):
+    """Rows and days of the default market's relations, from their reference SQL."""
+    con, day = duck_connection(data_dir), "spider_update_at"
+    relations = {"stage_prices": (sql_checks.STAGE_PRICES_SQL, day), "stage_sales": (sql_checks.STAGE_SALES_SQL, "NULL"),
+                 "turnaround_tiers": (sql_checks.TURNAROUND_TIERS_SQL, day), "price_fact": (sql_checks.PRICE_FACT_SQL, day),
+                 "coverage_summary": (sql_checks.COVERAGE_SUMMARY_SQL, f"last_{day}")}
+    return {name: con.execute(f"SELECT count(*), min({column}), max({column}) FROM ({sql})").fetchone()
+            for name, (sql, column) in relations.items()}
+
+
 def test_published_relations_have_their_columns_and_rows(spark, odd_dir):
     sizes = {(r.market, r.relation): r for r in publish.publish_markets(spark, odd_dir).collect()}
     markets = load_catalog(spark, odd_dir).markets
@@ -52,3 +61,5 @@ def test_published_relations_have_their_columns_and_rows(spark, odd_dir):
         assert {k: sizes[m.name, k]["columns"] for k in columns} == columns
         assert sizes[m.name, "price_fact"]["rows"] == sizes[m.name, "stage_prices"]["rows"]
         assert sizes[m.name, "stage_sales"].first_day is None
+    assert {k[1]: (r["rows"], r.first_day, r.last_day) for k, r in sizes.items() if k[0] == "Alderia"} \
+        == expected_sizes(odd_dir)
