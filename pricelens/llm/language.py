@@ -1,8 +1,9 @@
 """Language identification by compression.
 
 A text compresses best next to text of its own language.  Each language gets
-a Zstandard dictionary of raw training text; a text is compressed whole with
-every dictionary and takes the language of the smallest result.
+a Zstandard dictionary of raw training text; all of a text is compressed with
+every dictionary, in short pieces that know nothing of each other, and takes the
+language of the smallest sum.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ TRAIN_ROWS = 400
 TRAIN_CHARS = 1_000
 DICTIONARY_BYTES = 112 * 1024
 
+# Bytes compressed at once.  In a longer piece the text's own beginning would take the
+# dictionary's place, and what follows would say little of the language.
+PIECE_BYTES = 4096
+
 # Letters below which a text hardly compresses, so that a narrow margin means nothing.
 JUDGED_BYTES = 64
 
@@ -74,7 +79,8 @@ class Compressors:
             self._compress.append(zstd.ZstdCompressor(dict_data=data, compression_params=best).compress)
 
     def sizes(self, data: bytes) -> np.ndarray:
-        return np.array([len(compress(data)) for compress in self._compress])
+        pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
+        return np.array([sum(len(compress(piece)) for piece in pieces) for compress in self._compress])
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id",

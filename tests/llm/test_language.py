@@ -27,3 +27,10 @@ def test_odd_texts_and_rejection(spark):
     docs = table(spark, texts)
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
     assert language.learn_dictionaries(docs.where(F.lit(False))) == {}
+
+
+def test_all_of_a_long_text_counts(spark):
+    dictionaries = {lang: language.normalised(prose(1, 9000, lang)) for lang in ("aa", "bb")}
+    texts = [prose(2, 700, a) + " " + prose(3, 40_000, b) for a, b in (("aa", "bb"), ("bb", "aa"))]
+    got = {r.doc_id: r.lang_pred for r in language.identify_language(table(spark, texts), dictionaries).collect()}
+    assert got == {0: "bb", 1: "aa"}
