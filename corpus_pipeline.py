@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import contamination, language, mixing, repeats, simhash
-from pricelens.session import fresh_dir
+from pricelens.session import fresh_dir, materialize
 from pricelens.sources.tables import table_path
 
 # Smallest share of the compressed size that a text's language must save against the
@@ -20,19 +20,44 @@ from pricelens.sources.tables import table_path
 LANGUAGE_MARGIN = 0.001
 
 
+# Ids made for documents without one start here, above those that sources give.
+MADE_IDS = 1 << 62
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Documents without an id get one that follows from their text, so that every stage
+    can name them."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(MADE_IDS - 1)) + F.lit(MADE_IDS)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear, with that language in ``lang``.  Documents
     without any letter go, and longer ones that fit two languages alike; very short
-    ones that do keep the language they had.  Documents without an id, which later
-    decisions could not name, go too."""
-    found = language.identify_language(docs, language.learn_dictionaries(docs), min_margin=LANGUAGE_MARGIN)
-    known = found.where(~F.col("rejected")).select("doc_id", "lang_pred", "margin").dropDuplicates(["doc_id"])
-    lang = F.when(F.col("margin") > 0, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
-    return docs.join(known, "doc_id").withColumn("lang", lang).select(docs.columns)
+    ones that do keep the language they had.  Every document has an id afterwards."""
+    docs = with_ids(docs)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language.identify_language(rows, language.learn_dictionaries(docs), id_col="row",
+                                       min_margin=LANGUAGE_MARGIN)
+    lang = F.when(F.col("margin") > 0, F.col("lang_pred")).otherwise(F.coalesce("row.lang", "lang_pred"))
+    return found.where(~F.col("rejected")).select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row of every id; of several, the one whose columns sort last.  Only rows of
+    repeated ids are brought together."""
+    repeated = materialize(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                           .where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    chosen = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(chosen)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
+    """The document with the smallest id of every near-duplicate group, once."""
+    docs = one_row_per_id(docs)
     groups = simhash.simhash_groups(docs)
     copies = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -22,3 +22,12 @@ def test_stages_apply_their_decisions(spark, tmp_path):
     assert set(kept[2]) - set(kept[3]) == {44}
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mix} <= set(kept[3]) and max(r["copy"] for r in mix) <= 3
+
+
+def test_a_long_text_of_one_language_stays(spark):
+    docs = spark.createDataFrame(
+        [(i, prose(i, 150, lang), lang, "s", 0) for i, lang in enumerate(["aa", "bb"] * 60)]
+        + [(1000 + i, prose(500 + i, 300_000, lang), None, "s", 0) for i, lang in enumerate(["aa", "bb"])],
+        "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified(spark, docs, "").select("doc_id", "lang").collect()}
+    assert len(kept) == 122 and kept[1000] == "aa" and kept[1001] == "bb"
