@@ -31,3 +31,12 @@ def test_a_long_text_of_one_language_stays(spark):
         "doc_id long, text string, lang string, source string, n_chars long")
     kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified(spark, docs, "").select("doc_id", "lang").collect()}
     assert len(kept) == 122 and kept[1000] == "aa" and kept[1001] == "bb"
+
+
+def test_repeated_ids_leave_one_row(spark):
+    texts = [prose(i, 120) for i in range(5)]
+    rows = [(0, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2]), (2, texts[4]), (3, texts[3])]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = sorted((r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert kept == [(0, texts[0]), (1, texts[1]), (2, max(texts[2], texts[4])), (3, texts[3])]
