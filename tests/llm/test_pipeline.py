@@ -40,3 +40,17 @@ def test_repeated_ids_leave_one_row(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = sorted((r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
     assert kept == [(0, texts[0]), (1, texts[1]), (2, max(texts[2], texts[4])), (3, texts[3])]
+
+
+def test_documents_without_id_pass_all_stages(spark, tmp_path):
+    leak = prose(77, 30)
+    texts = [prose(i, 120) for i in range(30)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [
+        (None, texts[0]), (None, prose(50, 120)), (None, prose(50, 120)), (None, prose(51, 60) + " " + leak), (None, "12")]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in mix) == sorted([*texts, prose(50, 120)])
+    assert len({r.doc_id for r in mix}) == 31 and all(r.doc_id is not None for r in mix)
