@@ -2,7 +2,8 @@
 
 Every vector belongs to the inverted list of its nearest coarse centroid, and its
 residual is stored as one short code per subspace.  A query looks into all lists
-whose centroid is nearly as close as its own.  In a list, table lookups give its
+whose centroid is nearly as close as its own, so far that of any two vectors within
+reach at least one finds the other; the link counts for both.  In a list, table lookups give its
 distance to every code; what the quantisation error leaves possible is compared
 again by exact cosine.  Lists are dealt in blocks, so a list of any size spreads over
 many tasks, and equal vectors are one entry.
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,6 @@ MIN_COSINE = 0.95
 # Vectors the centroids and codes are learned from; all vectors are indexed.
 TRAIN_VECTORS = 20_000
 
-# How much farther a list's centroid may be than the nearest one, as a squared
-# distance of unit vectors, for the list to be searched.
-PROBE_MARGIN = 0.1
-
 SUBSPACES = 8
 CODES = 256
 
@@ -73,6 +71,18 @@ class Quantiser:
         parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         return cls(centers, [_centroids(rest[:, p], CODES) for p in parts], parts)
 
+    def probe(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Own list of every vector, and which lists it searches.
+
+        For vectors ``x`` and ``y`` of lists with centroids ``a`` and ``b``, the squared
+        distances by which ``b`` is farther from ``x`` than ``a``, and ``a`` from ``y`` than
+        ``b``, add up to ``2 (x - y)(a - b)``.  Within reach that is at most
+        ``2 * reach * |a - b|``, so one of the two is at most half of it."""
+        far = _distances(rows, self.centers)
+        own = far.argmin(1)
+        apart = np.sqrt(_distances(self.centers[own], self.centers))
+        return own, far <= far.min(1)[:, None] + reach * apart + 1e-9
+
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals, and the distance that each code leaves."""
         codes = np.stack([_distances(rest[:, p], book).argmin(1) for p, book in zip(self.parts, self.books)], axis=1)
@@ -105,8 +115,10 @@ def _pack(batches):
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "vector"])
 
 
-def _assign(model, margin: float):
+def _assign(model, min_cosine: float):
     """Own list and codes of every vector, and the other lists it must search."""
+    reach = np.sqrt(2 - 2 * min_cosine)
+
     def assign(batches):
         quantiser = model.value
         for batch in batches:
@@ -115,10 +127,8 @@ def _assign(model, margin: float):
             for start in range(0, batch.num_rows, 2048):
                 part = batch.slice(start, 2048)
                 rows = _unit(part.column("vector"))
-                far = _distances(rows, quantiser.centers)
-                own = far.argmin(1)
+                own, searched = quantiser.probe(rows, reach)
                 codes, left = quantiser.encode(rows - quantiser.centers[own])
-                searched = far <= far.min(1)[:, None] + margin
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"), part.column("vector"), part.column("copies"), pa.array(own, pa.int32()),
                      pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(left, pa.float64()),
@@ -137,11 +147,17 @@ def _compare(model, min_cosine: float):
         if not held.num_rows or not queries.num_rows:
             return empty
         quantiser = model.value
-        center = quantiser.centers[held["list"][0].as_py()]
+        here, lists = held["list"][0].as_py(), len(quantiser.centers)
+        center = quantiser.centers[here]
         codes = np.stack([np.frombuffer(c, np.uint8) for c in held["codes"].to_pylist()])
         left, copies, nodes = (held[c].to_numpy() for c in ("left", "copies", "node"))
         rows, asked, names = _unit(held["vector"]), _unit(queries["question"]), queries["asker"].to_numpy()
-        found, a, b = np.zeros(len(asked), np.int64), [], []
+        home, weight = queries["home"].to_numpy().astype(np.int64), queries["weight"].to_numpy()
+        # Lists that the held vectors search themselves, as sorted (vector, list) numbers.
+        searched = held["searched"].combine_chunks()
+        own_search = (np.repeat(np.arange(len(nodes)), pc.list_value_length(searched).to_numpy()) * lists
+                      + pc.list_flatten(searched).to_numpy())
+        found, back, a, b = np.zeros(len(asked), np.int64), np.zeros(len(nodes), np.int64), [], []
         for start in range(0, len(asked), 256):
             query = asked[start:start + 256]
             possible = quantiser.lookup(query - center, codes) <= reach + left + 1e-9
@@ -152,6 +168,12 @@ def _compare(model, min_cosine: float):
             other = names[q] != nodes[x]
             q, x = q[other], x[other]
             np.add.at(found, q, copies[x])
+            # A held vector that does not search the query's list has the link from here.
+            away = home[q] != here
+            pair = x[away] * lists + home[q[away]]
+            at = np.minimum(np.searchsorted(own_search, pair), len(own_search) - 1)
+            unseen = own_search[at] != pair
+            np.add.at(back, x[away][unseen], weight[q[away][unseen]])
             if len(q):
                 member, root = stars(names[q], nodes[x])
                 a.append(member)
@@ -159,15 +181,15 @@ def _compare(model, min_cosine: float):
         if not a:
             return empty
         member, root = stars(np.concatenate(a), np.concatenate(b))
-        linked = np.flatnonzero(found)
-        return pa.table({"node": np.concatenate([names[linked], member]),
-                         "links": np.concatenate([found[linked], np.zeros(len(member), np.int64)]),
-                         "root": np.concatenate([names[linked], root])})
+        linked, answered = np.flatnonzero(found), np.flatnonzero(back)
+        return pa.table({"node": np.concatenate([names[linked], nodes[answered], member]),
+                         "links": np.concatenate([found[linked], back[answered], np.zeros(len(member), np.int64)]),
+                         "root": np.concatenate([names[linked], nodes[answered], root])})
     return compare
 
 
 def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                  min_cosine: float = MIN_COSINE, probe_margin: float = PROBE_MARGIN) -> DataFrame:
+                  min_cosine: float = MIN_COSINE) -> DataFrame:
     """``id_col``, ``n_links`` (other vectors with a cosine of at least ``min_cosine``) and
     ``component_id`` (the smallest id that links reach) of every row.
 
@@ -191,10 +213,11 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     sample = sample if sample.num_rows else distinct.select("vector").limit(1).toArrow()
     model = spark.sparkContext.broadcast(Quantiser.learn(_unit(sample["vector"]), int(2 * count ** 0.5)))
     indexed = materialize(distinct.select("node", "vector", "copies").mapInArrow(
-        _assign(model, probe_margin), "node long, vector binary, copies long, list int, codes binary, left double, "
+        _assign(model, min_cosine), "node long, vector binary, copies long, list int, codes binary, left double, "
                                       "searched array<int>"))
     blocks = indexed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
     asked = indexed.select(F.col("node").alias("asker"), F.col("vector").alias("question"),
+                           F.col("list").alias("home"), F.col("copies").alias("weight"),
                            F.explode("searched").alias("list"))
     ask_blocks = asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("ask_blocks"))
     sizes = materialize(blocks.join(ask_blocks, "list"))
@@ -205,7 +228,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
 
     keys = ["list", "blocks", "ask_blocks"]
-    found = materialize(dealt(indexed.drop("searched"), "node", "blocks", "ask_blocks").groupBy(*keys).cogroup(
+    found = materialize(dealt(indexed, "node", "blocks", "ask_blocks").groupBy(*keys).cogroup(
         dealt(asked, "asker", "ask_blocks", "blocks").groupBy(*keys)).applyInArrow(
         _compare(model, min_cosine), "node long, links long, root long"))
     linked = connected_components(found.select("node", "root"))

@@ -49,13 +49,24 @@ def test_probes_reach_partners_near_the_limit():
     side /= np.linalg.norm(side, axis=1)[:, None]
     cosine = rng.uniform(0.95, 0.97, (len(one), 1))
     other = cosine * one + np.sqrt(1 - cosine ** 2) * side
-    far = vectors._distances(other, quantiser.centers)
-    own = vectors._distances(one, quantiser.centers).argmin(1)
-    searched = far[np.arange(len(one)), own] <= far.min(1) + vectors.PROBE_MARGIN
-    assert searched.mean() >= 0.98
+    reach = np.sqrt(2 - 2 * 0.95)
+    own, back = quantiser.probe(one, reach)
+    others, searched = quantiser.probe(other, reach)
+    at = np.arange(len(one))
+    assert searched[at, own].mean() >= 0.98
+    assert (searched[at, own] | back[at, others]).all()
     # The codes never rule out a partner in a searched list.
     codes, left = quantiser.encode(one - quantiser.centers[own])
-    reach = np.sqrt(2 - 2 * 0.95)
     for k in range(200):
         distance = quantiser.lookup((other[k] - quantiser.centers[own[k]])[None], codes[k:k + 1])[0, 0]
         assert distance <= reach + left[k] + 1e-9
+
+
+def test_no_link_is_lost_among_vectors_of_low_rank(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(3000, 6)) @ rng.normal(size=(6, 32))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    pairs = (unit @ unit.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vectors.vector_groups(table).collect()}
+    assert [found[i] for i in range(len(rows))] == pairs.tolist()
