@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import contamination, language, mixing, quality, repeats, simhash, tokens, toxicity, vectors, warc
+from pricelens.llm import (contamination, divergence, language, mixing, passages, quality, repeats, simhash, tokens,
+                           toxicity, vectors, warc)
 from pricelens.session import materialize
 from pricelens.sources.tables import table_path
 
@@ -105,3 +106,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _read(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of every language, and their most typical terms."""
+    return divergence.source_divergence(_read(spark, data_dir, "documents"))
+
+
+def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once word passages found earlier are removed."""
+    found = passages.remove_passages(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
