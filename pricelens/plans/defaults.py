@@ -14,6 +14,8 @@ DEFAULT_MARKET = "Alderia"
 REPORT_DATE = date(2025, 10, 26)
 # Date of the point-in-time price snapshot.
 SNAPSHOT_DATE = date(2025, 6, 30)
+# Last day that price estimates learn from.
+LEARNING_END = date(2025, 8, 31)
 # Moment the source freshness check is evaluated at.
 FRESHNESS_AS_OF = datetime(2025, 11, 12, 12, 0, 0, tzinfo=timezone.utc)
 # Freshness thresholds, in days: warn above the first, error above the second.

@@ -1160,3 +1160,67 @@ SELECT relation, column_name, "check", failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM checks
 """
+
+# ---------------------------------------------------------------------------
+# Price trends: every seller's highest price above 0 per SKU and day.
+
+_DAILY_PRICES = ALL_MARKETS_FACT_LONG_CTES + """,
+prices AS (
+  SELECT market, product_name, sku, spider_update_at AS day, 'own' AS seller, price_own AS p FROM staged
+  UNION ALL
+  SELECT market, product_name, sku, spider_update_at, 'own_connect', price_own_connect FROM staged
+  UNION ALL
+  SELECT c.market, c.product_name, c.sku, c.spider_update_at, c.competitor, c.p
+  FROM comp c SEMI JOIN market_sellers m ON m.market = c.market AND m.kind = 'column' AND m.name = c.competitor
+),
+daily AS (
+  SELECT market, product_name, sku, seller, day, max(p) AS p
+  FROM prices WHERE p > 0 AND NOT isnan(p) AND day IS NOT NULL GROUP BY ALL
+)
+"""
+
+# Every SKU's price at the end of every week, next to that of the week before.
+PRICE_LEVEL_INDEX_SQL = _DAILY_PRICES + """,
+weeks AS (
+  SELECT CAST(w AS DATE) AS week_start
+  FROM (SELECT unnest(generate_series((SELECT date_trunc('week', min(day)) FROM daily), DATE '2025-10-20',
+                                      INTERVAL 7 DAY)) AS w)
+),
+ends AS (
+  SELECT market, product_name, seller, sku, week_start, arg_max(p, day) AS p
+  FROM daily JOIN weeks ON day < week_start + 7 WHERE day <= DATE '2025-10-26' GROUP BY ALL
+),
+weekly AS (
+  SELECT e.market, e.product_name, e.seller, e.week_start, count(*) AS skus, count(b.p) AS matched_skus,
+         exp(avg(ln(e.p / b.p))) AS change
+  FROM ends e LEFT JOIN ends b ON b.market = e.market AND b.product_name = e.product_name AND b.seller = e.seller
+    AND b.sku = e.sku AND b.week_start = e.week_start - 7
+  GROUP BY ALL
+)
+SELECT *, 100 * exp(coalesce(sum(ln(change)) OVER (
+  PARTITION BY market, product_name, seller ORDER BY week_start), 0)) AS price_index
+FROM weekly
+"""
+
+# Every change of a leader against all later changes of every other seller of the SKU.
+PRICE_FOLLOWERS_SQL = _DAILY_PRICES + """,
+steps AS (
+  SELECT *, lag(p) OVER (PARTITION BY market, product_name, sku, seller ORDER BY day) AS old
+  FROM daily WHERE seller <> 'own_connect'
+),
+changes AS (SELECT *, p > old AS up FROM steps WHERE p <> old),
+firsts AS (SELECT market, product_name, sku, seller, min(day) AS day FROM steps GROUP BY ALL),
+pairs AS (
+  SELECT l.market, l.seller AS leader, f.seller AS follower, l.product_name, l.sku, l.day, l.up,
+         min(c.day - l.day) AS wait, arg_min(c.up, c.day) AS next_up
+  FROM changes l
+  JOIN firsts f ON f.market = l.market AND f.product_name = l.product_name AND f.sku = l.sku
+    AND f.seller <> l.seller AND f.day <= l.day
+  LEFT JOIN changes c ON c.market = l.market AND c.product_name = l.product_name AND c.sku = l.sku
+    AND c.seller = f.seller AND c.day > l.day
+  GROUP BY ALL
+)
+SELECT market, leader, follower, count(*) AS leader_changes, count(*) FILTER (WHERE wait <= 14) AS followed,
+       count(*) FILTER (WHERE wait <= 14 AND up = next_up) AS same_direction, avg(wait) FILTER (WHERE wait <= 14) AS mean_days
+FROM pairs GROUP BY ALL
+"""
