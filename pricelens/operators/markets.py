@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..config import OWN_CHANNELS, Catalog, Market
 from ..functions.aliases import literal_map
 from ..session import materialize
-from .coverage import ALL, GROUP, REVENUE_TYPE, coverage_counts, group_revenue, sku_coverage
+from .coverage import ALL, BLOCKS, GROUP, REVENUE_TYPE, coverage_counts, group_revenue, sku_coverage
 from .fact import price_fact
 from .staging import (COST_COLUMNS, SALES_COLUMNS, STAGE_KEYS, market_of, normalise, own_price_ok, sku_ok,
                       stage_grouped)
@@ -68,7 +68,11 @@ def accepted_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
 
 def stage_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Staged rows of every market in the slot layout (one shuffle)."""
-    accepted = accepted_all_markets(obs, catalog)
+    return stage_accepted(accepted_all_markets(obs, catalog), catalog)
+
+
+def stage_accepted(accepted: DataFrame, catalog: Catalog) -> DataFrame:
+    """Staged rows of accepted observations."""
     slots = {name: F.col("_slot") == k for k, name in enumerate(slot_names(catalog), 1)}
     return stage_grouped(accepted, slots, keys=("market", *STAGE_KEYS))
 
@@ -123,32 +127,41 @@ def fact_all_markets_long(fact: DataFrame, catalog: Catalog,
 def coverage_all_markets(fact: DataFrame, sales: DataFrame, catalog: Catalog,
                          as_of: dt.date, horizon_weeks: Sequence[int] = (8, 16, 24)) -> DataFrame:
     """Coverage summary of every market as one long table."""
+    per_sku = materialize(sku_coverage_all_markets(fact, catalog, as_of))
+    wide = coverage_all_markets_wide(per_sku, sales, catalog, as_of, horizon_weeks)
+    labels = ("last_run", "all_time", "weeks_8", "weeks_16", "weeks_24")
+
+    def entry(name: Column, suffix: str):
+        return F.struct(name.alias("seller"),
+                        *[F.col(f"{b}_{suffix}").alias(lab) for b, lab in zip(BLOCKS, labels)])
+    entries = [entry(slot_competitor(catalog, k), s)
+               for k, s in enumerate(slot_names(catalog), 1)] + [entry(F.lit(ALL), ALL)]
+    present = F.filter(F.array(*entries), lambda e: e["seller"].isNotNull())
+    out = wide.select("market", *GROUP, "last_spider_update_at", "revenue", "order_items", F.inline(present))
+    return out.select("market", *GROUP, "seller", "last_spider_update_at", *labels,
+                      "revenue", "order_items")
+
+
+def sku_coverage_all_markets(fact: DataFrame, catalog: Catalog, as_of: dt.date) -> DataFrame:
+    """Latest days every SKU was seen, per market, group and competitor slot."""
+    return sku_coverage(fact, {s: f"price_{s}_is_real" for s in slot_names(catalog)}, as_of, extra_keys=("market",))
+
+
+def coverage_all_markets_wide(per_sku: DataFrame, sales: DataFrame, catalog: Catalog, as_of: dt.date,
+                              horizon_weeks: Sequence[int] = (8, 16, 24)) -> DataFrame:
+    """Coverage summary of every market, one row per group, from :func:`sku_coverage_all_markets`."""
     slots = slot_names(catalog)
-    per_sku = materialize(sku_coverage(fact, {s: f"price_{s}_is_real" for s in slots}, as_of,
-                                       extra_keys=("market",)))
     counts = coverage_counts(per_sku, slots, as_of, horizon_weeks, extra_keys=("market",))
     market_sales = sales.select(F.col("country").alias("market"), "*").where(
         F.col("market").isin(list(catalog.market_names)))
     revenue = group_revenue(per_sku, market_sales, extra_keys=("market",))
     keys = ("market", *GROUP)
     joined = counts.join(revenue, [counts[c].eqNullSafe(revenue[c]) for c in keys], "left")
-    blocks = ("last_sku", "all_time_distinct_sku", "last_2_month_distinct_sku",
-              "last_4_month_distinct_sku", "last_6_month_distinct_sku")
-    labels = ("last_run", "all_time", "weeks_8", "weeks_16", "weeks_24")
-
-    def entry(name: Column, suffix: str):
-        return F.struct(name.alias("seller"),
-                        *[F.col(f"{b}_{suffix}").alias(lab) for b, lab in zip(blocks, labels)])
-    entries = [entry(slot_competitor(catalog, k, counts["market"]), s)
-               for k, s in enumerate(slots, 1)] + [entry(F.lit(ALL), ALL)]
-    present = F.filter(F.array(*entries), lambda e: e["seller"].isNotNull())
-    out = joined.select(
+    return joined.select(
         *[counts[c] for c in keys], "last_spider_update_at",
+        *[F.col(f"{b}_{s}") for b in BLOCKS for s in (*slots, ALL)],
         F.coalesce(revenue["revenue"], F.lit(0).cast(REVENUE_TYPE)).alias("revenue"),
-        F.coalesce(revenue["order_items"], F.lit(0).cast("bigint")).alias("order_items"),
-        F.inline(present))
-    return out.select("market", *GROUP, "seller", "last_spider_update_at", *labels,
-                      "revenue", "order_items")
+        F.coalesce(revenue["order_items"], F.lit(0).cast("bigint")).alias("order_items"))
 
 
 def last_scrape_date(staged_all: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ its own family.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,10 @@ def rebuilt_sku(stem: Column, turnaround: Column) -> Column:
     return F.concat(stem, F.lit("-"), turnaround.cast("string"))
 
 
-def turnaround_tiers(staged: DataFrame) -> DataFrame:
-    """Slowest and, if different, fastest variant per day, product and stem."""
-    fam = (staged.groupBy("spider_update_at", "product_name",
+def turnaround_tiers(staged: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Slowest and, if different, fastest variant per day, product and stem.
+    ``extra_keys``, such as ``market``, separate independent tables built in one pass."""
+    fam = (staged.groupBy(*extra_keys, "spider_update_at", "product_name",
                           sku_stem(F.col("sku")).alias("sku_no_turnaround"))
            .agg(F.max("turnaround").alias("hi"), F.min("turnaround").alias("lo")))
     stem = F.col("sku_no_turnaround")
@@ -36,9 +39,9 @@ def turnaround_tiers(staged: DataFrame) -> DataFrame:
                     F.col("lo").alias("turnaround"), fast_sku.alias("sku"))
     same = F.coalesce(fast_sku == slow_sku, F.lit(False))
     variants = F.filter(F.array(slow, F.when(~same, fast)), lambda v: v.isNotNull())
-    return fam.select("spider_update_at", "product_name", "sku_no_turnaround",
+    return fam.select(*extra_keys, "spider_update_at", "product_name", "sku_no_turnaround",
                       F.inline(variants)).select(
-        "spider_update_at", "product_name", "sku_no_turnaround",
+        *extra_keys, "spider_update_at", "product_name", "sku_no_turnaround",
         "turnaround_type", "turnaround", "sku")
 
 
