@@ -41,6 +41,11 @@ _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha() and b != 32)
 _SPACES = bytes(32 if b in b"\t\n\r\x0b\x0c" else b for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions and Roman numeral signs are not."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def normalised(text: str) -> bytes:
     """Lower-case letters and spaces of a text, as UTF-8."""
     return text.lower().encode("utf-8", "replace").translate(_SPACES).translate(None, _NOT_LETTERS)
@@ -104,7 +109,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
             langs, scores, margins, rejected = [], [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
-                if not text or not model.languages or not _LETTER.search(text):
+                if not text or not model.languages or not has_letter(text):
                     best, score, margin, narrow = UNDETERMINED, 0.0, 0.0, True
                 else:
                     data = normalised(text)

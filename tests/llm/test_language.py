@@ -24,6 +24,9 @@ def test_odd_texts_and_rejection(spark):
     assert [got[i].lang_pred == "und" and got[i].rejected for i in range(4)] == [True] * 4
     assert got[len(ODD_TEXTS)].lang_pred == "aa" and not got[len(ODD_TEXTS)].rejected
     assert got[len(texts) - 1].rejected  # fits both languages alike
+    signs = table(spark, ["½ 12", "² Ⅷ", "_", "½ é"])
+    assert [r.lang_pred == "und" for r in language.identify_language(signs, dictionaries).sort("doc_id").collect()] == [
+        True, True, True, False]
     docs = table(spark, texts)
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
     assert language.learn_dictionaries(docs.where(F.lit(False))) == {}
