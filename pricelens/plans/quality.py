@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,11 +79,12 @@ SCHEMA_GUARD_SCHEMA = StructType([StructField("column_name", StringType()),
 
 def schema_guard(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
                  extra_competitor: str = "extra_seller", stored_path: str | None = None) -> DataFrame:
-    """Compare a new fact build that has one more competitor with the stored
-    fact; a build whose columns differ is refused before any write.
+    """Try to store a fact build that has one more competitor, and report how its
+    columns compare with the stored fact's.
 
-    The stored fact is written (day-partitioned) if ``stored_path`` holds
-    none yet, and only read otherwise.
+    The guarded write refuses a build whose columns differ before it writes anything, so
+    the stored fact stays as it was.  If ``stored_path`` holds no fact yet, one is
+    written first (day-partitioned).
     """
     catalog = load_catalog(spark, data_dir)
     obs = tables.read_observations(spark, data_dir)
@@ -93,10 +95,7 @@ def schema_guard(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKE
                                            m.channels), path)
     wider = catalog.with_competitor(market, extra_competitor).market(market)
     new = price_fact(stage_prices(obs, wider, catalog), wider.competitors, wider.channels)
-    stored = sinks.read_stored(spark, path)
-    rows = sinks.schema_diff(stored.schema, new.schema)
-    try:
-        sinks.check_schema(stored.schema, new.schema)
-    except sinks.SchemaMismatch:
-        pass
+    rows = sinks.schema_diff(sinks.read_stored(spark, path).schema, new.schema)
+    with suppress(sinks.SchemaMismatch):  # what the report then shows
+        sinks.write_guarded(new, path)
     return spark.createDataFrame(rows, SCHEMA_GUARD_SCHEMA)

@@ -72,11 +72,23 @@ def test_schema_guard_refuses_a_new_competitor(spark):
     new = price_fact(stage_prices(obs, m, wider), m.competitors, m.channels)
     diff = sinks.schema_diff(spark.read.parquet(path).schema, new.schema)
     assert {s for *_, s in diff} == {"same", "added"}
-    with pytest.raises(sinks.SchemaMismatch):
-        sinks.upsert_by_key(new, path)
+    for write in (sinks.upsert_by_key, sinks.write_guarded):
+        with pytest.raises(sinks.SchemaMismatch):
+            write(new, path)
     assert sorted(map(repr, rows_of_spark(spark.read.parquet(path)))) == sorted(map(repr, before))
 
 
+def test_schema_report_leaves_the_stored_fact_alone(spark, odd_dir):
+    from pricelens.plans.quality import schema_guard
+    path = scratch() + "/fact"
+    report = schema_guard(spark, odd_dir, stored_path=path)
+    before = sorted(map(repr, rows_of_spark(spark.read.parquet(path))))
+    assert {r.status for r in report.collect()} == {"same", "added"}
+    again = schema_guard(spark, odd_dir, stored_path=path, extra_competitor="other")
+    assert {r.column_name for r in again.where("status = 'added'").collect()} >= {"price_other", "own_vs_other"}
+    assert sorted(map(repr, rows_of_spark(spark.read.parquet(path)))) == before
+
+
 def test_upsert_refuses_duplicate_keys(spark):
     obs, _, catalog = G.frames(spark)
     fact = full_fact(obs, catalog)
