@@ -70,6 +70,9 @@ class MarketStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def _accepted(self, obs: DataFrame) -> DataFrame:
+        return _with_family(markets.accepted_all_markets(obs, self.catalog))
+
     def _fact(self, staged: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
         return price_fact(staged, markets.slot_names(self.catalog), partition_extra=("market",), passthrough=passthrough)
 
@@ -111,7 +114,7 @@ class MarketStore:
         """
         self._check_competitors()
         stored, carried = self.read("price_fact"), self.read("carried")
-        news = _with_family(markets.accepted_all_markets(obs.where(~landed_before(since)), self.catalog))
+        news = self._accepted(obs.where(~landed_before(since)))
         families = materialize(news.groupBy(*FAMILY).agg(F.min(DAY).alias("first"), F.max(F.col(DAY).isNull()).alias("undated")))
         first = families.agg(F.min("first")).first()[0] or since
         months = sorted(r.month for r in carried.select("month").distinct().collect())
@@ -120,15 +123,15 @@ class MarketStore:
         start, seed_month = (known[-1], known[-1]) if known else (_month(first), months[0] if months else _month(first))
 
         undated = families.where("undated").select(*FAMILY)
-        accepted = lambda rows: _with_family(markets.accepted_all_markets(rows, self.catalog))
-        recent = accepted(obs.where(within_days(obs["time_price_updated"], start, None))).join(undated, [*FAMILY], "left_anti")
+        recent = self._accepted(obs.where(within_days(obs["time_price_updated"], start, None))).join(
+            undated, [*FAMILY], "left_anti")
         seeds = _with_family(carried.where(F.col("month") == F.lit(seed_month))).join(undated, [*FAMILY], "left_anti")
         seeds = seeds.select(*seed_columns(self.sellers))
         staged = markets.stage_accepted(recent, self.catalog).withColumn("_seed", F.lit(False))
         fresh = materialize(self._fact(staged.unionByName(seeds.withColumn("_seed", F.lit(True))), ("_seed",))
                             .where("NOT _seed").drop("_seed"))
         rebuilt = materialize(self._fact(markets.stage_accepted(
-            accepted(obs).join(undated, [*FAMILY], "left_semi"), self.catalog)))
+            self._accepted(obs).join(undated, [*FAMILY], "left_semi"), self.catalog)))
         before_start = F.col(DAY).isNull() | (F.col(DAY) < F.lit(start))
         reached = materialize(days_with_undated_prices(rebuilt, self.sellers).where(before_start))
         others = _with_family(_on(stored, reached)).join(undated, [*FAMILY], "left_anti")
