@@ -9,29 +9,30 @@ language of the smallest sum.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.sampling import per_group_sample
 
 UNDETERMINED = "und"
 
-# Training rows per language, the characters each gives, and the dictionary's
-# size: together they bound what is collected for one language.
+# Training rows per language, and the dictionary's size: together they bound what is
+# collected for one language.
 TRAIN_ROWS = 400
-TRAIN_CHARS = 1_000
 DICTIONARY_BYTES = 112 * 1024
 
+# Length of the passages that whole training texts are cut into.  The dictionary takes one
+# of every text in turn, so that each row has its share and no long text fills it.
+PASSAGE_BYTES = 256
+
 # Bytes compressed at once.  In a longer piece the text's own beginning would take the
 # dictionary's place, and what follows would say little of the language.
 PIECE_BYTES = 4096
 
-# Letters below which a text hardly compresses, so that a narrow margin means nothing.
-JUDGED_BYTES = 64
-
 # Posterior odds that one saved byte is worth, as a natural logarithm.
 BYTE_EVIDENCE = 0.25
 
@@ -51,21 +52,47 @@ def normalised(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(_SPACES).translate(None, _NOT_LETTERS)
 
 
+def _passages(size: int):
+    """Passages of whole texts with their turn, in an order that depends on content alone."""
+    def cut(batches):
+        for batch in batches:
+            langs, turns, passages = [], [], []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                data = normalised(text.as_py())
+                found = {data[k:k + PASSAGE_BYTES] for k in range(0, len(data), PASSAGE_BYTES)}
+                # A single text can fill the dictionary, but never needs to give more.
+                found = sorted(found, key=lambda p: (zlib.crc32(p), p))[:size // PASSAGE_BYTES + 2]
+                langs += [lang] * len(found)
+                turns += range(len(found))
+                passages += found
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(turns, pa.int32()), pa.array(passages, pa.binary())],
+                names=["lang", "turn", "passage"])
+
+    return cut
+
+
 def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang", rows: int = TRAIN_ROWS,
-                       chars: int = TRAIN_CHARS) -> dict[str, bytes]:
-    """Raw dictionary content per language, from a bounded sample of labelled
-    rows: about ``rows`` per language, up to ``chars`` characters of each so that
-    no single text fills a dictionary.  Rows without text or language are not
-    used."""
+                       size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
+    """Raw dictionary content per language, up to ``size`` bytes, from a bounded sample of
+    labelled rows: about ``rows`` per language.  Passages come from anywhere in the whole
+    texts, one of every text before a second of any.  Rows without text or language
+    are not used."""
     known = labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0)).select(
         F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
-        F.substring(text_col, 1, chars).alias("text"))
-    sample = sorted(map(tuple, per_group_sample(known, "lang", "id", rows).collect()), key=str)
-    content: dict[str, dict[bytes, None]] = {}
-    for _, lang, text in sample:
-        content.setdefault(lang, {})[normalised(text)] = None
-    return {lang: b" ".join(texts)[-DICTIONARY_BYTES:] for lang, texts in content.items()}
+        F.col(text_col).cast("string").alias("text"))
+    passages = (per_group_sample(known, "lang", "id", rows).select("lang", "text")
+                .mapInArrow(_passages(size), "lang string, turn int, passage binary")
+                .groupBy("lang", "passage").agg(F.min("turn").alias("turn")))
+    # Bounded by the sampled rows and the passages that each gives.
+    order = Window.partitionBy("lang").orderBy("turn", F.xxhash64("passage"), "passage")
+    chosen = passages.select("lang", "passage", F.row_number().over(order).alias("place"),
+                             F.sum(F.length("passage") + 1).over(order).alias("upto")).where(F.col("upto") <= size + 1)
+    content: dict[str, list[bytes]] = {}
+    for row in sorted(chosen.select("lang", "place", "passage").collect()):
+        content.setdefault(row.lang, []).append(bytes(row.passage))
+    return {lang: b" ".join(texts) for lang, texts in content.items()}
 
 
 class Compressors:
@@ -95,9 +122,11 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
     against the second best) and ``rejected``.
 
     A text that is null or has no letter is ``und`` with score 0 and is rejected.
-    Texts of at least ``JUDGED_BYTES`` are rejected when ``margin`` is below
-    ``min_margin``; ties take the first language by name.  Without any dictionary every text is ``und``.  One row per
-    input row; other columns of ``docs`` are ignored.
+    So is one whose ``margin`` is below ``min_margin`` although it compresses: it fits two
+    languages alike.  Where no language makes a text smaller, as with a few words, its sizes
+    say nothing against it and it stays.  Ties take the first language by name.
+    Without any dictionary every text is ``und``.  One row per input row; other columns of
+    ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -118,7 +147,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
                     low, second = (*np.sort(sizes), np.inf)[:2]
                     score = float(1 / np.exp(-BYTE_EVIDENCE * (sizes - low)).sum())
                     margin = float(1 - low / second)
-                    narrow = margin < min_margin and len(data) >= JUDGED_BYTES
+                    narrow = margin < min_margin and low < len(data)
                 langs.append(best)
                 scores.append(score)
                 margins.append(margin)

@@ -32,6 +32,39 @@ def test_odd_texts_and_rejection(spark):
     assert language.learn_dictionaries(docs.where(F.lit(False))) == {}
 
 
+def test_dictionaries_take_from_every_row_and_all_of_it(spark):
+    long = prose(5, 60_000, "aa")
+    docs = table(spark, [long] + [f"{prose(i, 3)} w{chr(97 + i)}" for i in range(20)], extra=False).withColumn("lang", F.lit("aa"))
+    content = language.learn_dictionaries(docs, rows=100)["aa"]
+    assert len(content) <= language.DICTIONARY_BYTES and len(content) > language.DICTIONARY_BYTES - 300
+    assert all(f"w{chr(97 + i)}".encode() in content for i in range(20))
+    data = language.normalised(long)
+    places = [k * 10 // len(data) for k in range(0, len(data), language.PASSAGE_BYTES)
+              if data[k:k + language.PASSAGE_BYTES] in content]
+    assert set(places) == set(range(10))  # every tenth of the long text
+    assert language.learn_dictionaries(docs, rows=100) == {"aa": content}
+
+
+def test_smallest_size_decides_as_compressing_by_hand_does(spark):
+    import zstandard as zstd
+    dictionaries = {lang: language.normalised(prose(1, 4000, lang)) for lang in ("aa", "bb", "cc")}
+    texts = [prose(i, 30, ("aa", "bb", "cc")[i % 3]) for i in range(60)]
+    best = {}
+    for i, text in enumerate(texts):
+        sizes = {lang: len(zstd.ZstdCompressor(19, dict_data=zstd.ZstdCompressionDict(data, zstd.DICT_TYPE_RAWCONTENT))
+                           .compress(text.encode())) for lang, data in dictionaries.items()}
+        best[i] = min(sizes, key=sizes.get)
+    got = {r.doc_id: r.lang_pred for r in language.identify_language(table(spark, texts), dictionaries).collect()}
+    assert got == best
+
+
+def test_short_clean_texts_stay(spark):
+    dictionaries = {lang: language.normalised(prose(1, 900, lang)) for lang in ("aa", "bb")}
+    texts = ["lo", "balo miter", prose(3, 4), prose(4, 30), "zq" * 60, "zq" * 30]
+    got = language.identify_language(table(spark, texts), dictionaries, min_margin=0.001).sort("doc_id").collect()
+    assert [r.rejected for r in got] == [False, False, False, False, True, True]
+
+
 def test_all_of_a_long_text_counts(spark):
     dictionaries = {lang: language.normalised(prose(1, 9000, lang)) for lang in ("aa", "bb")}
     texts = [prose(2, 700, a) + " " + prose(3, 40_000, b) for a, b in (("aa", "bb"), ("bb", "aa"))]
