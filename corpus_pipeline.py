@@ -33,8 +33,8 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear, with that language in ``lang``.  Documents
-    without any letter go, and longer ones that fit two languages alike; very short
-    ones that do keep the language they had.  Every document has an id afterwards."""
+    without any letter go, and those that fit two languages alike; texts too short to
+    tell, which no language makes smaller, keep the language they had.  Every document has an id afterwards."""
     docs = with_ids(docs)
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = language.identify_language(rows, language.learn_dictionaries(docs), id_col="row",
