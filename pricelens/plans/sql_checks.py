@@ -1224,3 +1224,84 @@ SELECT market, leader, follower, count(*) AS leader_changes, count(*) FILTER (WH
        count(*) FILTER (WHERE wait <= 14 AND up = next_up) AS same_direction, avg(wait) FILTER (WHERE wait <= 14) AS mean_days
 FROM pairs GROUP BY ALL
 """
+
+# Repairs of the feed: every unknown spelling is compared with every known name.
+
+SPELLING_REPAIRS_SQL = """
+WITH known AS (
+  SELECT DISTINCT 'country' AS kind, market AS name FROM market_sellers
+  UNION SELECT 'country', spelling FROM country_aliases
+  UNION SELECT 'product', product_name FROM tracked_products
+  UNION SELECT 'competitor', name FROM market_sellers WHERE kind = 'raw'
+),
+spelt AS (
+  SELECT DISTINCT 'country' AS kind, country_name AS spelling FROM price_observations
+  UNION SELECT 'product', product_name FROM price_observations
+  UNION SELECT 'competitor', competitor_name FROM price_observations
+),
+near AS (
+  SELECT s.kind, s.spelling, k.name, levenshtein(lower(trim(s.spelling)), lower(trim(k.name))) AS distance
+  FROM spelt s JOIN known k ON k.kind = s.kind AND k.name IS NOT NULL
+  WHERE s.spelling IS NOT NULL AND (s.kind, s.spelling) NOT IN (
+    SELECT (kind, name) FROM known WHERE name IS NOT NULL)
+),
+best AS (
+  SELECT kind, spelling, arg_min(name, (distance, name)) AS suggestion, min(distance) AS distance
+  FROM near WHERE distance <= 2 GROUP BY ALL
+),
+repaired AS (
+  SELECT b.*, o.observation_id, o.sku, o.salesprice_comp_r1 AS r1, o.salesprice_comp_all AS r2,
+         CASE b.kind WHEN 'country' THEN b.suggestion ELSE o.country_name END AS country,
+         CASE b.kind WHEN 'product' THEN b.suggestion ELSE o.product_name END AS product,
+         CASE b.kind WHEN 'competitor' THEN b.suggestion ELSE o.competitor_name END AS competitor
+  FROM price_observations o JOIN best b ON b.spelling =
+    CASE b.kind WHEN 'country' THEN o.country_name WHEN 'product' THEN o.product_name ELSE o.competitor_name END
+)
+SELECT coalesce(ca.market, r.country) AS market, r.kind, r.spelling, r.suggestion,
+       CAST(r.distance AS INTEGER) AS distance, count(DISTINCT r.observation_id) AS recovered
+FROM repaired r LEFT JOIN country_aliases ca ON ca.spelling = r.country
+WHERE r.product IN (SELECT product_name FROM tracked_products)
+  AND (coalesce(ca.market, r.country), r.competitor) IN (SELECT (market, name) FROM market_sellers WHERE kind = 'raw')
+  AND r.sku IS NOT NULL AND strpos(r.sku, '|') = 0
+  AND ((r.r1 > 0 AND NOT isnan(r.r1)) OR (r.r2 > 0 AND NOT isnan(r.r2)))
+GROUP BY ALL
+"""
+
+# The fact is carried twice: with all competitor prices, and with the plausible ones.
+PRICE_REPAIR_SQL = ALL_MARKETS_FACT_LONG_CTES + """,
+medians AS (
+  SELECT market, product_name, sku, median(p) AS mid FROM (
+    SELECT market, product_name, sku, price_own AS p FROM staged
+    UNION ALL
+    SELECT c.market, c.product_name, c.sku, c.p
+    FROM comp c SEMI JOIN market_sellers m ON m.market = c.market AND m.kind = 'column' AND m.name = c.competitor)
+  WHERE p > 0 AND NOT isnan(p) GROUP BY ALL
+),
+plausible AS (
+  SELECT k.market, k.spider_update_at, k.product_name, k.sku, k.quantity, k.turnaround, k.material, k.size,
+         k.cover, k.finishing, k.supplier, k.competitor, max(k.cp) AS p
+  FROM kept k JOIN medians m ON m.market = k.market AND m.product_name = k.product_name AND m.sku = k.sku
+  WHERE k.cp > 0 AND NOT isnan(k.cp) AND k.cp <= 5 * m.mid AND k.cp >= m.mid / 5 GROUP BY ALL
+),
+repaired AS (
+  SELECT f.*, last_value(c.p IGNORE NULLS) OVER (
+      PARTITION BY f.market, f.product_name, f.sku, f.seller
+      ORDER BY f.spider_update_at NULLS FIRST, f.quantity NULLS FIRST, f.turnaround NULLS FIRST,
+               f.material NULLS FIRST, f.size NULLS FIRST, f.cover NULLS FIRST,
+               f.finishing NULLS FIRST, f.supplier NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fixed
+  FROM fact_long f LEFT JOIN plausible c ON c.competitor = f.seller AND c.market = f.market
+   AND c.spider_update_at IS NOT DISTINCT FROM f.spider_update_at
+   AND c.product_name = f.product_name AND c.sku = f.sku
+   AND c.quantity IS NOT DISTINCT FROM f.quantity AND c.turnaround IS NOT DISTINCT FROM f.turnaround
+   AND c.material IS NOT DISTINCT FROM f.material AND c.size IS NOT DISTINCT FROM f.size
+   AND c.cover IS NOT DISTINCT FROM f.cover AND c.finishing IS NOT DISTINCT FROM f.finishing
+   AND c.supplier IS NOT DISTINCT FROM f.supplier
+  WHERE f.kind = 'competitor'
+)
+""" + f"""
+SELECT market, spider_update_at, product_name, sku, quantity, turnaround, material, size, cover, finishing,
+       supplier, seller AS competitor, coalesce(NOT price_is_real, FALSE) AS carried, price, fixed AS repaired_price,
+       {_VS.format(o='own_price')} AS own_vs, {_VS.format(o='own_price').replace('price T', 'fixed T')} AS repaired_own_vs
+FROM repaired WHERE price IS DISTINCT FROM fixed
+"""
