@@ -1,11 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over terms that mark toxic examples: whole words and
-word beginnings, which also catch coined words.  One more term stands for the length
-of the text, so that a chance match in a long text is near other such texts and not
-near a short insult.  An inverted index keeps the labelled
-examples in blocks with the largest weight of each term per block.  Blocks that cannot
-hold a nearer example than those found are skipped, so the nearest examples by
+Texts are TF-IDF vectors over all words of the labelled examples.  Terms that mark toxic
+examples weigh more: whole words and word beginnings, which also catch coined words.  One
+more term stands for the length of a text with such terms, so that a chance match in a long
+text is near other such texts and not near a short insult.  An inverted index keeps the
+labelled examples in blocks with the largest weight of each term per block.  Blocks that
+cannot hold a nearer example than those found are skipped, so the nearest examples by
 cosine are exact.  Their votes, weighted by cosine, give the score, and they are
 returned as evidence.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.sampling import hash_fraction
 from pricelens.session import materialize
 
-# Labelled examples that can be neighbours, and terms that can describe them.
+# Labelled examples that can be neighbours, and terms that can mark the toxic ones.
 EXAMPLES = 10_000
 VOCABULARY = 4_000
 
@@ -37,6 +37,9 @@ MIN_CHI_SQUARE = 30.0
 NEIGHBOURS = 15
 BLOCK = 64
 
+# Blocks searched first; every later step takes four times as many.
+FIRST_BLOCKS = 8
+
 # Vote for the base rate, as the cosine of one more neighbour.
 PRIOR_WEIGHT = 0.5
 
@@ -45,6 +48,9 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 # Weight of the term for a text's length, next to the terms' rarity.
 LENGTH_WEIGHT = 0.3
 
+# Length of the vector of all words, next to marking terms that weigh their rarity.
+WORDS_WEIGHT = 1.0
+
 # Distinct words whose terms a Python worker remembers.
 MEMO_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -55,44 +61,67 @@ def word_terms(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of several half-open ranges, one after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class TermIndex:
     """Block-max inverted index over unit vectors of labelled examples."""
 
     def __init__(self, examples: list[tuple[object, int, np.ndarray, np.ndarray]], terms: int):
-        """``examples``: id, label, term numbers and weights.  Examples that share their
-        heaviest term are neighbours in the index, which sharpens the blocks' maxima."""
-        examples = sorted(examples, key=lambda e: (int(e[2][e[3].argmax()]), str(e[0])))
+        """``examples``: id, label, term numbers and weights.  Examples lie next to others that
+        share the term which ties most of them together, which sharpens the blocks' maxima."""
+        examples = [(i, label, found, weights / np.linalg.norm(weights)) for i, label, found, weights in examples]
+        spread = np.zeros(terms)
+        for _, _, found, weights in examples:
+            spread[found] += weights
+        examples.sort(key=lambda e: (int(e[2][(e[3] * spread[e[2]]).argmax()]), str(e[0])))
         self.ids = [e[0] for e in examples]
         self.labels = np.array([e[1] for e in examples], np.float64)
-        blocks = len(examples) // BLOCK + 1
+        self.blocks = len(examples) // BLOCK + 1
         owner = np.repeat(np.arange(len(examples)), [len(e[2]) for e in examples])
         term = np.concatenate([e[2] for e in examples] or [np.zeros(0, np.int64)]).astype(np.int64)
-        weight = np.concatenate([e[3] / np.linalg.norm(e[3]) for e in examples] or [np.zeros(0)])
+        weight = np.concatenate([e[3] for e in examples] or [np.zeros(0)])
         order = np.lexsort((owner, term))
         self.owner, self.weight = owner[order], weight[order]
-        place = term[order] * blocks + self.owner // BLOCK
-        self.starts = np.searchsorted(place, np.arange(terms * blocks + 1))
-        largest = np.zeros(terms * blocks)
-        np.maximum.at(largest, place, self.weight)
-        self.largest, self.blocks = largest.reshape(terms, blocks), blocks
+        # A cell holds the examples of one block that have one term.
+        place = term[order] * self.blocks + self.owner // BLOCK
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        self.cells = np.append(first, len(place))
+        self.cell_block = place[first] % self.blocks
+        self.cell_largest = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.term_cells = np.searchsorted(place[first], np.arange(terms + 1) * self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the largest positive cosine, and the cosines."""
-        weights = weights / np.linalg.norm(weights)
-        bounds = weights @ self.largest[terms]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(cosines) >= count and bounds[block] < cosines[-1] - 1e-12:
+        starts, ends = self.term_cells[terms], self.term_cells[terms + 1]
+        cells = _ranges(starts, ends)
+        weight = np.repeat(weights / np.linalg.norm(weights), ends - starts)
+        block = self.cell_block[cells]
+        bounds = np.bincount(block, weight * self.cell_largest[cells], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        found, cosines, done, step = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_BLOCKS
+        while done < self.blocks:
+            least = cosines[-1] - 1e-12 if len(cosines) == count else 0.0
+            batch = order[done:done + step]
+            batch = batch[(bounds[batch] > 0) & (bounds[batch] >= least)]
+            if not len(batch):
                 break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip((terms * self.blocks + block).tolist(), weights.tolist()):
-                a, b = self.starts[term], self.starts[term + 1]
-                if a < b:
-                    sums[self.owner[a:b] - block * BLOCK] += weight * self.weight[a:b]
+            chosen = np.zeros(self.blocks, bool)
+            chosen[batch] = True
+            inside = chosen[block]
+            a, b = self.cells[cells[inside]], self.cells[cells[inside] + 1]
+            rows = _ranges(a, b)
+            sums = np.bincount(self.owner[rows], np.repeat(weight[inside], b - a) * self.weight[rows])
             here = np.flatnonzero(sums)
-            found, cosines = np.append(found, here + block * BLOCK), np.append(cosines, sums[here])
+            if len(here) > 4 * count:  # all that can be among the nearest, ties included
+                here = here[sums[here] >= np.partition(sums[here], -count)[-count]]
+            found, cosines = np.append(found, here), np.append(cosines, sums[here])
             best = np.lexsort((found, -cosines))[:count]
             found, cosines = found[best], cosines[best]
+            done, step = done + step, step * 4
         return found, cosines
 
 
@@ -120,29 +149,43 @@ def _mark_terms(examples: DataFrame, limit: int) -> list[str]:
     return sorted(row.term for row in counted.orderBy(F.desc("chi"), "term").limit(limit).collect())
 
 
-def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``id``, ``terms`` (numbers) and ``counts`` of every row.  The last number counts all
-    words of a text that has any of the terms."""
-    shared = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
+def _example_words(examples: DataFrame) -> list[str]:
+    """All words of the examples."""
+    def words(batches):
+        for batch in batches:
+            found = {w for text in batch.column("text") for w in _WORD.findall((text.as_py() or "").lower())}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], names=["word"])
+
+    return sorted(row.word for row in examples.select("text").mapInArrow(words, "word string").distinct().collect())
+
+
+def _term_counts(docs: DataFrame, marks: list[str], words: list[str]) -> DataFrame:
+    """``id``, ``terms`` (numbers) and ``counts`` of every row: first the marking terms, then
+    one number that counts all words of a text with any of those, then the known words."""
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ({t: i for i, t in enumerate(marks)}, {w: i for i, w in enumerate(words, len(marks) + 1)}))
 
     def count(batches):
-        known, memo = shared.value, {}
+        (known, plain), memo = shared.value, {}
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 if len(memo) > MEMO_WORDS:
                     memo.clear()
-                counts: Counter[int] = Counter()
-                words = _WORD.findall((text.as_py() or "").lower())
-                for word in words:
+                marked: Counter[int] = Counter()
+                counts: dict[int, int] = {}
+                words = Counter(_WORD.findall((text.as_py() or "").lower()))
+                for word, times in words.items():
                     numbers = memo.get(word)
                     if numbers is None:
                         memo[word] = numbers = tuple(known[t] for t in word_terms(word) if t in known)
-                    if numbers:
-                        counts.update(numbers)
-                if counts:
-                    counts[len(known)] = len(words)
-                rows.append(counts)
+                    for number in numbers:
+                        marked[number] += times
+                    if word in plain:
+                        counts[plain[word]] = times
+                if marked:
+                    marked[len(known)] = words.total()
+                rows.append(marked | counts if marked else counts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([list(c) for c in rows], pa.list_(pa.int32())),
                  pa.array([list(c.values()) for c in rows], pa.list_(pa.int32()))], names=["id", "terms", "counts"])
@@ -150,6 +193,15 @@ def _term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.mapInArrow(count, f"id {docs.schema['id'].dataType.simpleString()}, terms array<int>, counts array<int>")
 
 
+def _weights(terms: np.ndarray, counts: np.ndarray, rarity: np.ndarray, marks: int) -> np.ndarray:
+    """TF-IDF weights of a text's terms; those of its words together have a fixed length."""
+    weights = np.sqrt(counts) * rarity[terms]
+    plain = terms > marks
+    if plain.any():
+        weights[plain] *= WORDS_WEIGHT / np.linalg.norm(weights[plain])
+    return weights
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", examples: int = EXAMPLES, vocabulary: int = VOCABULARY) -> DataFrame:
     """``id_col``, ``score`` (0 to 1) and ``evidence`` (the three nearest examples with cosine
@@ -157,8 +209,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     About ``examples`` rows of ``labels`` (0 or 1), chosen by the hash of their id, take part
     with their whole texts.  Document frequencies are counted over all of ``docs``.  A
-    text without any marked term, such as a null or empty one, has no neighbour and
-    scores the toxic share of the examples without one.  No text is its own neighbour.
+    text without any word of the examples, such as a null or empty one, has no neighbour and
+    scores the toxic share of the examples without marking terms.  No text is its own
+    neighbour.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = labels.where(F.col(label_col).isin(0, 1)).select(
@@ -166,20 +219,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     share = examples / max(1, known.count())
     # Bounded by the number of examples, whatever the number of labels.
     chosen = F.broadcast(known.where(hash_fraction("example") < share).dropDuplicates(["example"]))
-    terms = _mark_terms(rows.join(chosen, F.col("id") == F.col("example")), vocabulary)
-    vectors = materialize(_term_counts(rows, terms))
+    sample = rows.join(chosen, F.col("id") == F.col("example"))
+    marks, words = _mark_terms(sample, vocabulary), _example_words(sample)
+    vectors = materialize(_term_counts(rows, marks, words))
     total = vectors.count()
-    frequency = {row.term: row.docs for row in vectors.select(F.explode("terms").alias("term"))
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("docs")).collect()}
-    rarity = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(terms))]
-                      + [LENGTH_WEIGHT])
+    frequency = np.zeros(len(marks) + 1 + len(words))
+    for row in (vectors.select(F.explode("terms").alias("term"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("docs")).collect()):
+        frequency[row.term] = row.docs
+    rarity = np.log((1 + total) / (1 + frequency)) + 1
+    rarity[len(marks)] = LENGTH_WEIGHT
     held = [(r.id, r.label, np.array(r.terms, np.int64), np.array(r.counts)) for r in
             vectors.join(chosen, F.col("id") == F.col("example")).select("id", "label", "terms", "counts").collect()]
-    unmarked = [label for _, label, found, _ in held if not len(found)]
+    unmarked = [label for _, label, found, _ in held if not (found < len(marks)).any()]
     base = (sum(unmarked) + 0.5) / (len(unmarked) + 10)
-    index = TermIndex([(i, label, found, np.sqrt(counts) * rarity[found])
-                       for i, label, found, counts in held if len(found)], len(terms) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((index, rarity))
+    index = TermIndex([(i, label, found, _weights(found, counts, rarity, len(marks)))
+                       for i, label, found, counts in held if len(found)], len(rarity))
+    shared = docs.sparkSession.sparkContext.broadcast((index, rarity, len(marks)))
     id_type = rows.schema["id"].dataType.simpleString()
     return vectors.mapInArrow(
         _vote(shared, base), f"id {id_type}, score double, evidence array<struct<id: string, cosine: double, label: int>>"
@@ -191,14 +247,16 @@ def _vote(shared, base: float):
     evidence_type = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("label", pa.int32())]))
 
     def vote(batches):
-        index, rarity = shared.value
+        index, rarity, marks = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for own, found, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            places = batch.column("terms").offsets.to_numpy()
+            terms, times = (batch.column(c).values.to_numpy() for c in ("terms", "counts"))
+            for own, a, b in zip(batch.column("id").to_pylist(), places[:-1].tolist(), places[1:].tolist()):
                 near, cosines = np.zeros(0, np.int64), np.zeros(0)
-                if found:
-                    found = np.array(found)
-                    near, cosines = index.nearest(found, np.sqrt(counts) * rarity[found], NEIGHBOURS + 1)
+                if a < b:
+                    weights = _weights(terms[a:b], times[a:b], rarity, marks)
+                    near, cosines = index.nearest(terms[a:b], weights, NEIGHBOURS + 1)
                     other = np.array([index.ids[i] != own for i in near], bool)
                     near, cosines = near[other][:NEIGHBOURS], cosines[other][:NEIGHBOURS]
                 votes = index.labels[near]
