@@ -85,7 +85,7 @@ class TermIndex:
         term = np.concatenate([e[2] for e in examples] or [np.zeros(0, np.int64)]).astype(np.int64)
         weight = np.concatenate([e[3] for e in examples] or [np.zeros(0)])
         order = np.lexsort((owner, term))
-        self.owner, self.weight = owner[order], weight[order]
+        self.owner, self.weight = owner[order].astype(np.int32), weight[order]
         # A cell holds the examples of one block that have one term.
         place = term[order] * self.blocks + self.owner // BLOCK
         first = np.flatnonzero(np.diff(place, prepend=-1))
@@ -156,7 +156,7 @@ def _example_words(examples: DataFrame) -> list[str]:
             found = {w for text in batch.column("text") for w in _WORD.findall((text.as_py() or "").lower())}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], names=["word"])
 
-    return sorted(row.word for row in examples.select("text").mapInArrow(words, "word string").distinct().collect())
+    return sorted(examples.select("text").mapInArrow(words, "word string").distinct().toArrow()["word"].to_pylist())
 
 
 def _term_counts(docs: DataFrame, marks: list[str], words: list[str]) -> DataFrame:
@@ -224,17 +224,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     vectors = materialize(_term_counts(rows, marks, words))
     total = vectors.count()
     frequency = np.zeros(len(marks) + 1 + len(words))
-    for row in (vectors.select(F.explode("terms").alias("term"))
-                .groupBy("term").agg(F.count(F.lit(1)).alias("docs")).collect()):
-        frequency[row.term] = row.docs
+    counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("docs")).toArrow()
+    frequency[counted["term"].to_numpy()] = counted["docs"].to_numpy()
     rarity = np.log((1 + total) / (1 + frequency)) + 1
     rarity[len(marks)] = LENGTH_WEIGHT
-    held = [(r.id, r.label, np.array(r.terms, np.int64), np.array(r.counts)) for r in
-            vectors.join(chosen, F.col("id") == F.col("example")).select("id", "label", "terms", "counts").collect()]
-    unmarked = [label for _, label, found, _ in held if not (found < len(marks)).any()]
+    # Flat columns: as Python rows the examples would take many times the memory.
+    held = vectors.join(chosen, F.col("id") == F.col("example")).select("id", "label", "terms", "counts").toArrow()
+    places = held["terms"].combine_chunks().offsets.to_numpy()
+    terms, counts = (held[c].combine_chunks().values.to_numpy() for c in ("terms", "counts"))
+    examples_held, unmarked = [], []
+    for key, label, a, b in zip(held["id"].to_pylist(), held["label"].to_pylist(), places[:-1].tolist(), places[1:].tolist()):
+        if a < b:
+            examples_held.append((key, label, terms[a:b], _weights(terms[a:b], counts[a:b], rarity, len(marks))))
+        if not (terms[a:b] < len(marks)).any():
+            unmarked.append(label)
     base = (sum(unmarked) + 0.5) / (len(unmarked) + 10)
-    index = TermIndex([(i, label, found, _weights(found, counts, rarity, len(marks)))
-                       for i, label, found, counts in held if len(found)], len(rarity))
+    index = TermIndex(examples_held, len(rarity))
     shared = docs.sparkSession.sparkContext.broadcast((index, rarity, len(marks)))
     id_type = rows.schema["id"].dataType.simpleString()
     return vectors.mapInArrow(
