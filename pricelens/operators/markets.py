@@ -43,9 +43,9 @@ def slot_competitor(catalog: Catalog, k: int, market: Column | None = None) -> C
     return F.get(F.try_element_at(competitor_lists(catalog), market), k - 1)
 
 
-def accepted_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
+def accepted_all_markets(obs: DataFrame, catalog: Catalog, *extra: str) -> DataFrame:
     """Observations that pass their own market's staging filter, with a
-    ``market`` column.  Cheap ``isin`` pre-filters reach the scan; the exact
+    ``market`` column and the ``extra`` columns of the feed.  Cheap ``isin`` pre-filters reach the scan; the exact
     per-market seller check follows."""
     spellings = sorted({s for m in catalog.markets for s in catalog.spellings_for(m.name)})
     raw_union = sorted({n for m in catalog.markets for n in m.raw_names})
@@ -58,7 +58,7 @@ def accepted_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     with_market = pre.select("*", market_of(F.col("country_name"), catalog).alias("market"))
     accepted = with_market.where(F.array_contains(
         F.try_element_at(raw_by_market, F.col("market")), F.col("competitor_name")))
-    normalised = normalise(accepted, catalog, F.col("market"))
+    normalised = normalise(accepted, catalog, F.col("market"), *map(F.col, extra))
     # Position (1-based) of the row's seller among its market's competitors,
     # 0 when it feeds no column; computed once per row.
     slot = F.array_position(F.try_element_at(competitor_lists(catalog), F.col("market")),
@@ -71,10 +71,10 @@ def stage_all_markets(obs: DataFrame, catalog: Catalog) -> DataFrame:
     return stage_accepted(accepted_all_markets(obs, catalog), catalog)
 
 
-def stage_accepted(accepted: DataFrame, catalog: Catalog) -> DataFrame:
-    """Staged rows of accepted observations."""
+def stage_accepted(accepted: DataFrame, catalog: Catalog, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Staged rows of accepted observations, split further by ``extra_keys``."""
     slots = {name: F.col("_slot") == k for k, name in enumerate(slot_names(catalog), 1)}
-    return stage_grouped(accepted, slots, keys=("market", *STAGE_KEYS))
+    return stage_grouped(accepted, slots, keys=("market", *STAGE_KEYS, *extra_keys))
 
 
 def staged_market(staged_all: DataFrame, market: Market, catalog: Catalog) -> DataFrame:

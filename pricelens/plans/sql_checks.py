@@ -1305,3 +1305,57 @@ SELECT market, spider_update_at, product_name, sku, quantity, turnaround, materi
        {_VS.format(o='own_price')} AS own_vs, {_VS.format(o='own_price').replace('price T', 'fixed T')} AS repaired_own_vs
 FROM repaired WHERE price IS DISTINCT FROM fixed
 """
+
+_SERIES_SORT = """PARTITION BY market, product_name, sku
+    ORDER BY spider_update_at NULLS FIRST, quantity NULLS FIRST, turnaround NULLS FIRST, material NULLS FIRST,
+             size NULLS FIRST, cover NULLS FIRST, finishing NULLS FIRST, supplier NULLS FIRST"""
+
+STREAMING_PRICE_POSITION_SQL = ALL_MARKETS_FACT_LONG_CTES + f""",
+placed AS (
+  SELECT *, row_number() OVER ({_SERIES_SORT.replace('sku\n', 'sku, seller\n')}) AS n,
+         max(spider_update_at) FILTER (WHERE price_is_real) OVER (PARTITION BY market, product_name, sku, seller) AS seen
+  FROM fact_long WHERE kind = 'competitor'
+)
+SELECT market, product_name, sku, seller AS competitor, spider_update_at, own_price AS price_own,
+       own_connect_price AS price_own_connect, price AS price_competitor, seen AS last_seen,
+       {_VS.format(o='own_price')} AS own_vs, {_VS.format(o='own_connect_price')} AS own_connect_vs
+FROM placed QUALIFY n = max(n) OVER (PARTITION BY market, product_name, sku, seller)
+"""
+
+# Every fact row against every earlier observation of its series, once with those landed
+# by the end of the next day and once with all.
+RESTATED_POSITIONS_SQL = ALL_MARKETS_FACT_LONG_CTES.replace(
+    "AS cp,", "AS cp, timezone('UTC', o.loaded_at) AS landed,", 1) + f""",
+ranked AS (SELECT *, dense_rank() OVER ({_SERIES_SORT}) AS n FROM kept),
+prices AS (
+  SELECT market, product_name, sku, n, landed, 'own' AS seller, salesprice_comp_r1 AS p
+  FROM ranked WHERE salesprice_comp_r1 IS NOT NULL
+  UNION ALL SELECT market, product_name, sku, n, landed, competitor, cp FROM ranked WHERE cp > 0 AND NOT isnan(cp)
+),
+fact_rows AS (
+  SELECT market, product_name, sku, n, spider_update_at AS d,
+         bool_or(landed < spider_update_at + INTERVAL 2 DAY) AS reported
+  FROM ranked WHERE spider_update_at IS NOT NULL GROUP BY ALL
+),
+known AS (
+  SELECT f.market, f.product_name, f.sku, f.n, p.seller, max({{'n': p.n, 'p': p.p}}).p AS final,
+         (max({{'n': p.n, 'p': p.p}}) FILTER (WHERE p.landed < f.d + INTERVAL 2 DAY)).p AS first
+  FROM fact_rows f JOIN prices p ON p.market = f.market AND p.product_name = f.product_name AND p.sku = f.sku
+   AND p.n <= f.n GROUP BY ALL
+),
+compared AS (
+  SELECT f.market, f.d, s.seller, f.reported, c.first, c.final,
+         {_VS.format(o='o.first').replace('price T', 'c.first T')} AS first_vs,
+         {_VS.format(o='o.final').replace('price T', 'c.final T')} AS final_vs
+  FROM fact_rows f JOIN sellers s ON s.market = f.market AND s.kind = 'competitor'
+  LEFT JOIN known c ON c.market = f.market AND c.product_name = f.product_name AND c.sku = f.sku AND c.n = f.n
+   AND c.seller = s.seller
+  LEFT JOIN known o ON o.market = f.market AND o.product_name = f.product_name AND o.sku = f.sku AND o.n = f.n
+   AND o.seller = 'own'
+)
+SELECT market, d AS spider_update_at, seller AS competitor, count(*) FILTER (WHERE reported) AS reported_rows,
+       count(*) FILTER (WHERE NOT reported) AS late_rows,
+       count(*) FILTER (WHERE reported AND first_vs <> final_vs) AS changed_positions,
+       count(*) FILTER (WHERE reported AND first IS DISTINCT FROM final) AS changed_prices
+FROM compared GROUP BY ALL
+"""

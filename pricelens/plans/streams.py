@@ -14,6 +14,7 @@ from ..session import ensure_checkpoint_dir, fresh_dir
 from ..sources import tables
 from ..streaming import jobs
 from ..streaming.sources import observation_stream
+from ..streaming.store import read_table
 from .defaults import DEFAULT_MARKET
 
 
@@ -42,7 +43,7 @@ def streaming_stage_prices(spark: SparkSession, data_dir: str,
     from ..operators.staging import STAGE_KEYS
     cols = [*STAGE_KEYS, *[f"price_{s}" for s in m.competitors],
             *[f"price_{c}" for c in m.channels], "cost_price", "supplier_price", "carrier_cost"]
-    return spark.read.parquet(f"{run}/table").select(*cols)
+    return read_table(spark, f"{run}/table").select(*cols)
 
 
 def streaming_scrape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,7 @@ def streaming_scrape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "streams", "scrape_counts")
     _twice(lambda: jobs.scrape_counts_stream(_source(spark, data_dir), catalog,
                                              f"{run}/table", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/table").select("hour_start", "market", "seller",
-                                                     "observations")
+    return read_table(spark, f"{run}/table").select("hour_start", "market", "seller", "observations")
 
 
 def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,17 @@ def streaming_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "streams", "freshness")
     _twice(lambda: jobs.freshness_stream(_source(spark, data_dir), catalog, f"{run}/table",
                                          f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/table").select("market", "seller", "last_scraped",
-                                                     "last_loaded", "observations")
+    return read_table(spark, f"{run}/table").select("market", "seller", "last_scraped", "last_loaded", "observations")
+
+
+def streaming_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's current price position against each competitor, in all markets."""
+    ensure_checkpoint_dir(spark)
+    catalog = load_catalog(spark, data_dir)
+    run = fresh_dir(spark, "streams", "price_position")
+    _twice(lambda: jobs.price_position_stream(_source(spark, data_dir), catalog, f"{run}/table",
+                                              f"{run}/checkpoint"))
+    return read_table(spark, f"{run}/table")
 
 
 def streaming_undercut_alerts(spark: SparkSession, data_dir: str,

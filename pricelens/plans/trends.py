@@ -1,4 +1,5 @@
-"""Price trends of all markets: levels, followers and estimates of unseen prices."""
+"""Price trends of all markets: levels, followers, estimates of unseen prices, and how
+reports change once late observations land."""
 
 from __future__ import annotations
 
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import load_catalog
 from ..functions.dates import within_days
-from ..operators import estimates, trends
-from ..operators.markets import stage_all_markets
+from ..operators import estimates, restated, trends
+from ..operators.markets import accepted_all_markets, stage_all_markets
 from ..sources import tables
 from .defaults import LEARNING_END, REPORT_DATE
 
@@ -34,3 +35,10 @@ def competitor_price_estimates(spark: SparkSession, data_dir: str, learn_until:
     obs = tables.read_observations(spark, data_dir)
     upto = obs.where(within_days(obs["time_price_updated"], None, learn_until))
     return estimates.price_estimates(stage_all_markets(upto, catalog), catalog, learn_until)
+
+
+def restated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's first price report differs from what is known of the day now."""
+    catalog = load_catalog(spark, data_dir)
+    accepted = accepted_all_markets(tables.read_observations(spark, data_dir), catalog, "loaded_at")
+    return restated.restated_positions(accepted, catalog)

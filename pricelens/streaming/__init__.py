@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the observation feed.
 
 Every job keeps its progress in a checkpoint folder and can be stopped and
-restarted from it.  Results are published as Parquet tables; a table that
-is updated in place is merged per micro-batch with an idempotent rule
-(maximum, or replace-by-key), so a micro-batch replayed after a failure
-changes nothing.
+restarted from it.  Results are published as Parquet tables.  A table whose
+rows change is kept by ``store``: it is read with ``store.read_table``, and a
+micro-batch replayed after a failure changes nothing.
 """

@@ -1,55 +1,38 @@
-"""Streaming jobs: staged prices, deduplicated landing, hourly counts,
-freshness, undercut alerts and watermarked hourly counts."""
+"""Streaming jobs: staged prices, current positions, deduplicated landing, hourly
+counts, freshness, undercut alerts and watermarked hourly counts."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
                                TimestampType)
 
 from ..config import Catalog, Market
-from ..functions.dates import utc_hour
+from ..functions.dates import utc_day, utc_hour
 from ..functions.metrics import positive
+from ..operators.current import SERIES, current_positions, latest_prices
+from ..operators.markets import accepted_all_markets
 from ..operators.staging import (STAGE_KEYS, accepted_observations, competitor_conditions,
                                  market_of, market_predicate, seller_of, stage_grouped)
-from ..sources import sinks
-
-
-def _merge_max(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Merge a batch of partial maxima into the table at ``path``: the days
-    the batch touches are re-aggregated with their stored rows and
-    replaced.  Taking maxima again is idempotent."""
-    spark = batch.sparkSession
-    values = [c for c in batch.columns if c not in keys]
-    if sinks.table_exists(spark, path):
-        batch = batch.checkpoint(eager=True)  # read twice below
-        stored = spark.read.parquet(path).select(*batch.columns)
-        touched = batch.select(partition_col).distinct()
-        old = stored.join(F.broadcast(touched),
-                          stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-        batch = old.unionByName(batch).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
-        batch = batch.checkpoint(eager=True)
-    sinks.write_partitioned(batch.select(*keys, *values), path, (partition_col,))
-
-
-def _replace_by_key(batch: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` (update-mode output
-    of a streaming aggregate carries complete new values for its keys)."""
-    spark = batch.sparkSession
-    if sinks.table_exists(spark, path):
-        batch = batch.checkpoint(eager=True)  # read twice below
-        stored = spark.read.parquet(path).select(*batch.columns)
-        cond = [stored[k].eqNullSafe(batch[k]) for k in keys]
-        batch = stored.join(batch, cond, "left_anti").unionByName(batch)
-        batch = batch.checkpoint(eager=True)
-    batch.write.mode("overwrite").parquet(path)
+from .store import greatest_values, merge_batch, replace_rows
+
+
+# Partitions of tables without a day or hour to split them by.
+KEY_PARTITIONS = 32
+
+
+def _key_part(*keys: str) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(KEY_PARTITIONS))
+
+
+def _day_part(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit("unknown"))
 
 
 def _run(writer, checkpoint: str, available_now: bool):
@@ -65,9 +48,9 @@ def stage_prices_stream(stream: DataFrame, market: Market, catalog: Catalog, tab
     it touches, so a late row for any earlier day updates that day."""
     accepted = accepted_observations(stream, market, catalog)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         staged = stage_grouped(batch, competitor_conditions(market), channels=market.channels)
-        _merge_max(staged, table, STAGE_KEYS, "spider_update_at")
+        merge_batch(staged, batch_id, table, _day_part(F.col("spider_update_at")), greatest_values(STAGE_KEYS))
 
     return _run(accepted.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -81,14 +64,14 @@ def scrape_counts_stream(stream: DataFrame, catalog: Catalog, table: str, checkp
                          available_now: bool = True):
     """Hourly distinct observations per market and seller.  Deduplication
     state keeps every id seen, so a copy counts once however late it comes;
-    counts are upserted by key."""
+    a micro-batch rewrites the days whose counts it changes."""
     rows = _resolved(stream, catalog).where(F.col("time_price_updated").isNotNull())
     counts = (rows.dropDuplicates(["observation_id"])
               .groupBy(utc_hour(F.col("time_price_updated")).alias("hour_start"), "market", "seller")
               .agg(F.count(F.lit(1)).alias("observations")))
     keys = ("hour_start", "market", "seller")
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda b, _i: _replace_by_key(b, table, keys))
+        lambda b, i: merge_batch(b, i, table, _day_part(utc_day(F.col("hour_start"))), replace_rows(keys)))
     return _run(writer, checkpoint, available_now)
 
 
@@ -109,11 +92,27 @@ def freshness_stream(stream: DataFrame, catalog: Catalog, table: str, checkpoint
            .agg(F.max("time_price_updated").alias("last_scraped"),
                 F.max("loaded_at").alias("last_loaded"),
                 F.count(F.lit(1)).alias("observations")))
+    keys = ("market", "seller")
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda b, _i: _replace_by_key(b, table, ("market", "seller")))
+        lambda b, i: merge_batch(b, i, table, _key_part(*keys), replace_rows(keys)))
     return _run(writer, checkpoint, available_now)
 
 
+def price_position_stream(stream: DataFrame, catalog: Catalog, table: str, checkpoint: str,
+                          available_now: bool = True):
+    """Keep every SKU's current position against each competitor up to date, for all
+    markets.  The state is one row per series with the last price of each seller.
+    Rows may arrive in any order: one for an earlier day counts where nothing later is
+    known, and a repeated delivery changes nothing."""
+    latest = latest_prices(accepted_all_markets(stream, catalog), catalog)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(current_positions(batch, catalog), batch_id, table, _key_part(*SERIES),
+                    replace_rows((*SERIES, "competitor")))
+
+    return _run(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+
+
 def watermarked_counts_stream(stream: DataFrame, catalog: Catalog, table: str, checkpoint: str,
                               lateness: str = "2 hours", available_now: bool = True):
     """Hourly counts per market and seller, closed once the event-time

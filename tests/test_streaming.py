@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from pricelens.config import load_catalog
 from pricelens.functions.dates import utc_hour
+from pricelens.operators.current import current_positions, latest_prices
+from pricelens.operators.markets import accepted_all_markets
 from pricelens.operators.staging import (market_of, market_predicate, seller_of,
                                          stage_prices)
 from pricelens.sources import schemas, tables
 from pricelens.streaming import jobs
 from pricelens.streaming.sources import observation_stream
+from pricelens.streaming.store import merge_batch, read_table, replace_rows
 from tests.frames import rows_of_spark
 
 
@@ -56,7 +59,7 @@ def test_stage_prices_stream_equals_batch(spark, landing):
     table = run_in_two_steps(spark, landing,
                              lambda s, t, c: jobs.stage_prices_stream(s, m, catalog, t, c))
     batch = stage_prices(obs, m, catalog)
-    assert same(spark.read.parquet(table).select(*batch.columns), batch)
+    assert same(read_table(spark, table).select(*batch.columns), batch)
 
 
 def test_scrape_counts_stream_counts_each_id_once(spark, landing):
@@ -68,7 +71,7 @@ def test_scrape_counts_stream_counts_each_id_once(spark, landing):
                       market_of(F.col("country_name"), catalog).alias("market"),
                       seller_of(F.col("competitor_name"), catalog).alias("seller"))
              .agg(F.count_distinct("observation_id").alias("observations")))
-    assert same(spark.read.parquet(table).select(*batch.columns), batch)
+    assert same(read_table(spark, table).select(*batch.columns), batch)
 
 
 def test_dedup_stream_lands_each_id_once(spark, landing):
@@ -88,7 +91,38 @@ def test_freshness_stream_equals_batch(spark, landing):
              .agg(F.max("time_price_updated").alias("last_scraped"),
                   F.max("loaded_at").alias("last_loaded"),
                   F.count_distinct("observation_id").alias("observations")))
-    assert same(spark.read.parquet(table).select(*batch.columns), batch)
+    assert same(read_table(spark, table).select(*batch.columns), batch)
+
+
+def test_current_positions_do_not_depend_on_the_order_of_arrival(spark, landing):
+    _, obs, catalog = landing
+    table = run_in_two_steps(spark, landing, lambda s, t, c: jobs.price_position_stream(s, catalog, t, c))
+    whole = current_positions(latest_prices(accepted_all_markets(obs, catalog), catalog), catalog)
+    assert same(read_table(spark, table).select(*whole.columns), whole)
+
+
+def test_a_batch_that_died_in_the_write_is_replayed_from_the_same_rows(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+
+    def write(batch_id, rows, combine=replace_rows(["k"])):
+        batch = spark.createDataFrame(rows, "k long, v long")
+        merge_batch(batch, batch_id, path, F.pmod("k", F.lit(4)), combine)
+
+    def stored():
+        return sorted(tuple(r) for r in read_table(spark, path).collect())
+
+    def add(old, new):  # a rule that shows when a batch counts twice
+        return old.unionByName(new).groupBy("k").agg(F.sum("v").alias("v"))
+
+    write(0, [(1, 1), (2, 2), (5, 5)])
+    write(1, [(1, 10)])
+    assert stored() == [(1, 10), (2, 2), (5, 5)]
+    # Batch 2 reached only one of its two partitions before it died.
+    write(2, [(1, 1)], add)
+    write(2, [(1, 1), (2, 1)], add)
+    assert stored() == [(1, 11), (2, 3), (5, 5)]
+    write(3, [(3, 7)])
+    assert stored() == [(1, 11), (2, 3), (3, 7), (5, 5)]
 
 
 def brute_force_alerts(events: pd.DataFrame) -> set:
