@@ -31,8 +31,8 @@ def _key_part(*keys: str) -> Column:
     return F.pmod(F.hash(*keys), F.lit(KEY_PARTITIONS))
 
 
-def _day_part(day: Column) -> Column:
-    return F.coalesce(day.cast("string"), F.lit("unknown"))
+def _date_part(date: Column) -> Column:
+    return F.coalesce(date.cast("string"), F.lit("unknown"))
 
 
 def _run(writer, checkpoint: str, available_now: bool):
@@ -50,7 +50,7 @@ def stage_prices_stream(stream: DataFrame, market: Market, catalog: Catalog, tab
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         staged = stage_grouped(batch, competitor_conditions(market), channels=market.channels)
-        merge_batch(staged, batch_id, table, _day_part(F.col("spider_update_at")), greatest_values(STAGE_KEYS))
+        merge_batch(staged, batch_id, table, _date_part(F.col("spider_update_at")), greatest_values(STAGE_KEYS))
 
     return _run(accepted.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -64,14 +64,15 @@ def scrape_counts_stream(stream: DataFrame, catalog: Catalog, table: str, checkp
                          available_now: bool = True):
     """Hourly distinct observations per market and seller.  Deduplication
     state keeps every id seen, so a copy counts once however late it comes;
-    a micro-batch rewrites the days whose counts it changes."""
+    a micro-batch rewrites the months whose counts it changes."""
     rows = _resolved(stream, catalog).where(F.col("time_price_updated").isNotNull())
     counts = (rows.dropDuplicates(["observation_id"])
               .groupBy(utc_hour(F.col("time_price_updated")).alias("hour_start"), "market", "seller")
               .agg(F.count(F.lit(1)).alias("observations")))
     keys = ("hour_start", "market", "seller")
+    month = _date_part(F.trunc(utc_day(F.col("hour_start")), "month"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: merge_batch(b, i, table, _day_part(utc_day(F.col("hour_start"))), replace_rows(keys)))
+        lambda b, i: merge_batch(b, i, table, month, replace_rows(keys)))
     return _run(writer, checkpoint, available_now)
 
 
