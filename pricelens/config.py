@@ -2,15 +2,16 @@
 
 The configuration tables decide the output columns of every market, so they
 are read once on the driver and turned into literals that Catalyst folds into
-the plan.  Staging only folds in the spellings that markets accept, whatever
-the length of the alias table.
+the plan.  Of the alias table, which can be long, only the spellings that markets
+accept are read this way; jobs over every spelling of the feed join the table itself.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .sources import tables
 
@@ -38,12 +39,12 @@ class Catalog:
     """All markets plus the shared spelling maps and product allow-list."""
 
     markets: tuple[Market, ...]
-    # alias -> (rank, seller) of the lowest-ranked entry for that alias
+    # accepted spelling -> (rank, seller) of its lowest-ranked alias entry
     seller_aliases: dict[str, tuple[int, str]] = field(default_factory=dict)
-    # every alias row, (rank, alias, seller), in rank order
-    seller_alias_rows: tuple[tuple[int, str, str], ...] = ()
     country_aliases: dict[str, str] = field(default_factory=dict)
     tracked_products: tuple[str, ...] = ()
+    # alias, alias_rank, seller: the lowest-ranked entry of every alias, of any number
+    alias_table: DataFrame | None = field(default=None, compare=False, repr=False)
 
     def market(self, name: str) -> Market:
         for m in self.markets:
@@ -65,12 +66,6 @@ class Catalog:
         accepted = {name for m in self.markets for name in m.raw_names}
         return {alias: seller for alias, seller in self.seller_map.items() if alias in accepted}
 
-    def resolve_seller(self, name: str | None) -> str | None:
-        if name is None:
-            return None
-        hit = self.seller_aliases.get(name)
-        return hit[1] if hit else name
-
     def resolve_country(self, spelling: str | None) -> str | None:
         if spelling is None:
             return None
@@ -88,8 +83,7 @@ class Catalog:
         markets = tuple(
             Market(m.name, m.raw_names, m.competitors + (competitor,), m.channels)
             if m.name == market else m for m in self.markets)
-        return Catalog(markets, self.seller_aliases, self.seller_alias_rows,
-                       self.country_aliases, self.tracked_products)
+        return replace(self, markets=markets)
 
 
 def catalog_from_frames(market_sellers: DataFrame, seller_aliases: DataFrame,
@@ -111,13 +105,12 @@ def catalog_from_frames(market_sellers: DataFrame, seller_aliases: DataFrame,
         cols = tuple(dict.fromkeys(n for _, n in sorted(kinds["column"])))
         markets.append(Market(name, raw, cols))
 
-    alias_rows = sorted(
-        (r["alias_rank"], r["alias"], r["seller"])
-        for r in seller_aliases.collect()
-        if r["alias"] is not None and r["alias_rank"] is not None)
-    aliases: dict[str, tuple[int, str]] = {}
-    for rank, alias, seller in alias_rows:
-        aliases.setdefault(alias, (rank, seller))
+    entries = seller_aliases.where(F.col("alias").isNotNull() & F.col("alias_rank").isNotNull())
+    alias_table = (entries.groupBy("alias").agg(F.min(F.struct("alias_rank", "seller")).alias("best"))
+                   .select("alias", "best.alias_rank", "best.seller"))
+    accepted = sorted({n for m in markets for n in m.raw_names})
+    aliases = {r["alias"]: (r["alias_rank"], r["seller"])
+               for r in alias_table.where(F.col("alias").isin(accepted)).collect()}
 
     countries = {r["spelling"]: r["market"]
                  for r in country_aliases.collect()
@@ -125,7 +118,7 @@ def catalog_from_frames(market_sellers: DataFrame, seller_aliases: DataFrame,
     products = tuple(sorted({r["product_name"]
                              for r in tracked_products.collect()
                              if r["product_name"] is not None}))
-    return Catalog(tuple(markets), aliases, tuple(alias_rows), countries, products)
+    return Catalog(tuple(markets), aliases, countries, products, alias_table)
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:

@@ -17,7 +17,7 @@ from ..functions.aliases import lookup
 from ..functions.dates import hours_between, utc_day
 from ..functions.sku import sku_suffix
 from .quality import ERROR, PASS, WARN
-from .staging import market_of, own_price_ok, seller_of
+from .staging import market_of, own_price_ok, seller_of, with_seller
 
 OBSERVATION_COLUMNS = ("observation_id", "time_price_updated", "country_name", "product_name",
                        "sku", "quantity", "turnaround", "material", "size", "cover", "finishing",
@@ -28,10 +28,9 @@ OBSERVATION_COLUMNS = ("observation_id", "time_price_updated", "country_name", "
 
 def scrape_volume_daily(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Rows, distinct ids and distinct SKUs per UTC day, market and seller."""
-    keyed = obs.select(utc_day(F.col("time_price_updated")).alias("day"),
-                       market_of(F.col("country_name"), catalog).alias("market"),
-                       seller_of(F.col("competitor_name"), catalog).alias("seller"),
-                       "observation_id", "sku")
+    keyed = with_seller(obs, "competitor_name", catalog).select(
+        utc_day(F.col("time_price_updated")).alias("day"),
+        market_of(F.col("country_name"), catalog).alias("market"), "seller", "observation_id", "sku")
     # Two distinct counts plan as one Expand and one exchange; partial
     # aggregation collapses the copies for the row count and the few SKUs
     # of a group, so mainly the ids are shuffled.
@@ -62,10 +61,8 @@ def seller_alias_resolution(obs: DataFrame, catalog: Catalog) -> DataFrame:
     """Every competitor spelling of the feed, its seller and row count."""
     counts = obs.groupBy(F.col("competitor_name").alias("raw_name")).agg(
         F.count(F.lit(1)).alias("observations"))
-    ranks = {a: r for a, (r, _) in catalog.seller_aliases.items()}
-    raw = F.col("raw_name")
-    return counts.select("raw_name", seller_of(raw, catalog).alias("seller"),
-                         lookup(raw, ranks).cast("int").alias("alias_rank"), "observations")
+    return with_seller(counts, "raw_name", catalog).select(
+        "raw_name", "seller", F.col("alias_rank").cast("int").alias("alias_rank"), "observations")
 
 
 def country_resolution(obs: DataFrame, sales: DataFrame, catalog: Catalog) -> DataFrame:

@@ -37,10 +37,20 @@ def market_of(country: Column, catalog: Catalog) -> Column:
 
 
 def seller_of(name: Column, catalog: Catalog) -> Column:
-    """Seller a competitor spelling resolves to (lowest alias rank wins)."""
+    """Seller that a spelling accepted by some market resolves to (lowest alias rank
+    wins).  For any other spelling, see :func:`with_seller`."""
     return resolve(name, catalog.seller_map)
 
 
+def with_seller(rows: DataFrame, name: str, catalog: Catalog) -> DataFrame:
+    """``rows`` with the ``seller`` that column ``name`` resolves to, whatever its spelling,
+    and the ``alias_rank`` of the entry used.  Spark broadcasts the alias table only
+    while it is small."""
+    aliases = catalog.alias_table.select(F.col("alias").alias("_alias"), F.col("seller").alias("_seller"), "alias_rank")
+    joined = rows.join(aliases, rows[name] == aliases["_alias"], "left")
+    return joined.withColumn("seller", F.coalesce("_seller", name)).drop("_alias", "_seller")
+
+
 def own_price_ok(obs: DataFrame) -> Column:
     return positive(obs[CHANNEL_SOURCE["own"]]) | positive(obs[CHANNEL_SOURCE["own_connect"]])
 

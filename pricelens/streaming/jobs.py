@@ -19,7 +19,7 @@ from ..functions.metrics import positive
 from ..operators.current import SERIES, current_positions, latest_prices
 from ..operators.markets import accepted_all_markets
 from ..operators.staging import (STAGE_KEYS, accepted_observations, competitor_conditions,
-                                 market_of, market_predicate, seller_of, stage_grouped)
+                                 market_of, market_predicate, seller_of, stage_grouped, with_seller)
 from .store import greatest_values, merge_batch, replace_rows
 
 
@@ -56,8 +56,8 @@ def stage_prices_stream(stream: DataFrame, market: Market, catalog: Catalog, tab
 
 
 def _resolved(stream: DataFrame, catalog: Catalog) -> DataFrame:
-    return stream.select("*", market_of(F.col("country_name"), catalog).alias("market"),
-                         seller_of(F.col("competitor_name"), catalog).alias("seller"))
+    return with_seller(stream, "competitor_name", catalog).withColumn(
+        "market", market_of(F.col("country_name"), catalog))
 
 
 def scrape_counts_stream(stream: DataFrame, catalog: Catalog, table: str, checkpoint: str,

@@ -10,7 +10,7 @@ from pricelens.functions.dates import utc_day, week_start
 from pricelens.functions.sku import sku_finishing, sku_stem, sku_token
 from pricelens.operators.coverage import sku_coverage
 from pricelens.operators.fact import price_fact
-from pricelens.operators.feed import source_freshness
+from pricelens.operators.feed import scrape_volume_daily, source_freshness
 from pricelens.operators.observed import observed_prices
 from pricelens.operators.reports import (coverage_run_delta, coverage_trend_weekly,
                                          negative_margin_skus)
@@ -120,3 +120,19 @@ def test_a_long_alias_table_changes_nothing(spark):
     market = catalog.markets[0]
     rows = [sorted(map(repr, stage_prices(obs, market, c).collect())) for c in (catalog, longer)]
     assert rows[0] == rows[1] and rows[0]
+
+
+def test_feed_reports_join_an_alias_table_of_any_length(spark):
+    obs, _, catalog = G.frames(spark)
+
+    def report(extra):
+        # Made-up spellings that the feed does not use.
+        more = spark.range(extra).select(F.concat(F.lit("unused "), "id").alias("alias"),
+                                         F.lit(9).alias("alias_rank"), F.lit("nobody").alias("seller"))
+        longer = dataclasses.replace(catalog, alias_table=catalog.alias_table.unionByName(more))
+        volume = scrape_volume_daily(obs, longer)
+        return sorted(map(repr, volume.collect())), len(volume._jdf.queryExecution().optimizedPlan().toString())
+
+    short, long = report(1), report(150_000)
+    assert short[0] == long[0] and any("seller='bolt'" in row for row in short[0])
+    assert abs(short[1] - long[1]) < 20

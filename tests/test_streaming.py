@@ -16,7 +16,7 @@ from pricelens.functions.dates import utc_hour
 from pricelens.operators.current import current_positions, latest_prices
 from pricelens.operators.markets import accepted_all_markets
 from pricelens.operators.staging import (market_of, market_predicate, seller_of,
-                                         stage_prices)
+                                         stage_prices, with_seller)
 from pricelens.sources import schemas, tables
 from pricelens.streaming import jobs
 from pricelens.streaming.sources import observation_stream
@@ -66,10 +66,9 @@ def test_scrape_counts_stream_counts_each_id_once(spark, landing):
     _, obs, catalog = landing
     table = run_in_two_steps(spark, landing,
                              lambda s, t, c: jobs.scrape_counts_stream(s, catalog, t, c))
-    batch = (obs.where(F.col("time_price_updated").isNotNull())
+    batch = (with_seller(obs, "competitor_name", catalog).where(F.col("time_price_updated").isNotNull())
              .groupBy(utc_hour(F.col("time_price_updated")).alias("hour_start"),
-                      market_of(F.col("country_name"), catalog).alias("market"),
-                      seller_of(F.col("competitor_name"), catalog).alias("seller"))
+                      market_of(F.col("country_name"), catalog).alias("market"), "seller")
              .agg(F.count_distinct("observation_id").alias("observations")))
     assert same(read_table(spark, table).select(*batch.columns), batch)
 
@@ -86,8 +85,8 @@ def test_freshness_stream_equals_batch(spark, landing):
     _, obs, catalog = landing
     table = run_in_two_steps(spark, landing,
                              lambda s, t, c: jobs.freshness_stream(s, catalog, t, c))
-    batch = (obs.groupBy(market_of(F.col("country_name"), catalog).alias("market"),
-                         seller_of(F.col("competitor_name"), catalog).alias("seller"))
+    batch = (with_seller(obs, "competitor_name", catalog)
+             .groupBy(market_of(F.col("country_name"), catalog).alias("market"), "seller")
              .agg(F.max("time_price_updated").alias("last_scraped"),
                   F.max("loaded_at").alias("last_loaded"),
                   F.count_distinct("observation_id").alias("observations")))
