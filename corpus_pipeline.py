@@ -81,10 +81,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The copies of every document in the mix, numbered from 1 by ``copy``.  Documents
-    left without words are no part of it."""
+    """The copies of every document in the mix, numbered from 1 by ``copy``, which takes the
+    place of a column of that name.  Documents left without words are no part of it."""
     copies = mixing.mix_sources(docs).where("copies > 0 AND size > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c != "copy"]).alias("row"))
+    return rows.join(copies, "doc_id").select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
