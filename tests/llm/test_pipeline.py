@@ -54,3 +54,12 @@ def test_documents_without_id_pass_all_stages(spark, tmp_path):
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.text for r in mix) == sorted([*texts, prose(50, 120)])
     assert len({r.doc_id for r in mix}) == 31 and all(r.doc_id is not None for r in mix)
+
+
+def test_the_mix_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, prose(i, 40), "s", "mine", "old") for i in range(6)],
+                                 "doc_id long, text string, source string, copies string, copy string")
+    mix = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert mix.columns == ["doc_id", "text", "source", "copies", "copy"]
+    rows = mix.collect()
+    assert {r.copies for r in rows} == {"mine"} and {r["copy"] for r in rows} <= {1, 2, 3} and len(rows) >= 6
