@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelens.llm import repeats, suffix_sort
@@ -63,3 +64,18 @@ def test_suffix_order_and_common_prefixes(monkeypatch, memory):
         shared = [next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
                   for a, b in zip(heads, heads[1:])]
         assert common.tolist() == [0, *shared]
+
+
+def test_text_around_a_common_phrase_is_not_sent_once_per_string():
+    phrase = "the same common phrase everywhere"
+    texts = [f"{prose(s, 8)} {phrase} {prose(s + 900, 8)}" for s in range(200)]
+    batch = pa.record_batch({"id": pa.array(range(200), pa.int64()), "text": pa.array([t.encode() for t in texts])})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as out:
+        out.write_batch(batch)
+    _, data, ids = repeats._unpack(sink.getvalue().to_pybytes())
+    crowded = bytes([repeats.CROWDED]) * len(repeats._Stretches(data, ids).entries)
+    marked = repeats._mark(4)(pa.table({"pack": [1], "data": [sink.getvalue().to_pybytes()]}),
+                              pa.table({"bucket": [0], "status": [crowded]}))
+    sent = sum(np.frombuffer(r, np.int64).sum() for r in marked["lengths"].to_pylist() if r)
+    assert sum(map(len, texts)) < sent < 12 * sum(map(len, texts))
