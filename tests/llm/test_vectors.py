@@ -70,3 +70,14 @@ def test_no_link_is_lost_among_vectors_of_low_rank(spark):
     table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
     found = {r.vec_id: r.n_links for r in vectors.vector_groups(table).collect()}
     assert [found[i] for i in range(len(rows))] == pairs.tolist()
+
+
+def test_lists_do_not_grow_with_the_number_of_vectors(spark, monkeypatch):
+    asked, learn = [], vectors.Quantiser.learn
+    monkeypatch.setattr(vectors.Quantiser, "learn", lambda sample, lists: asked.append(lists) or learn(sample, lists))
+    rows = np.random.default_rng(6).normal(size=(4000, 4))
+    for count in (400, 4000):
+        table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows[:count])],
+                                      "vec_id long, embedding array<double>")
+        assert vectors.vector_groups(table).count() == count
+    assert asked[0] == asked[1]
