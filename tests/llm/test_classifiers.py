@@ -1,5 +1,7 @@
 """Quality and toxicity on invented texts; the insults are made-up words."""
 
+import pickle
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def test_pairwise_model_separates_held_out_texts(spark):
     assert quality.learn_quality(measured, labels.where("quality = 7")).weights.sum() == 0
 
 
+def test_index_is_sent_without_what_follows_from_it():
+    rng = np.random.default_rng(2)
+    examples = [(i, i % 2, rng.choice(900, 50, replace=False), rng.random(50) + 0.1) for i in range(700)]
+    index = toxicity.TermIndex(examples, 900)
+    sent = pickle.dumps(index)
+    assert len(sent) < 12 * 700 * 50
+    query = np.arange(0, 900, 30), np.ones(30)
+    for a, b in zip(index.nearest(*query), pickle.loads(sent).nearest(*query)):
+        np.testing.assert_array_equal(a, b)
+
+
 def test_toxic_texts_are_found_with_evidence(spark):
     insults = ["gromf", "zwackel", "blurgh"]
     texts = [prose(i, 60) + (f" {insults[i // 15 % 3]}{'en' * (i % 2)} " + prose(i + 999, 20) if i % 5 == 0 else "")
