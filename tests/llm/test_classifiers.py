@@ -27,6 +27,18 @@ def test_pairwise_model_separates_held_out_texts(spark):
     assert quality.learn_quality(measured, labels.where("quality = 7")).weights.sum() == 0
 
 
+def test_every_labelled_text_takes_part_in_the_fit(spark, monkeypatch):
+    docs = table(spark, [prose(i, 30) + "!" * (i % 50 == 0) for i in range(300)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 50 > 0).cast("int").alias("quality"))
+    monkeypatch.setattr(quality, "GROUP_TEXTS", 50)
+    groups, fit = [], quality.fit_pairs
+    monkeypatch.setattr(quality, "fit_pairs", lambda pairs: groups.extend(pairs.collect()) or fit(pairs))
+    quality.learn_quality(quality.measure_texts(docs), labels)
+    size = 4 * quality.MEASURES
+    assert len(groups) > 1 and sum(len(g.good) for g in groups) == 294 * size
+    assert all(len(g.poor) == 6 * size for g in groups)
+
+
 def test_index_is_sent_without_what_follows_from_it():
     rng = np.random.default_rng(2)
     examples = [(i, i % 2, rng.choice(900, 50, replace=False), rng.random(50) + 0.1) for i in range(700)]
