@@ -99,3 +99,24 @@ def test_nearest_examples_are_exact():
         found, cosines = index.nearest(terms, weights, 10)
         np.testing.assert_allclose(cosines, np.sort(dense @ query)[::-1][:10])
         np.testing.assert_allclose(dense[[index.ids[i] for i in found]] @ query, cosines)
+
+
+def test_texts_searched_together_find_what_each_finds_alone(monkeypatch):
+    monkeypatch.setattr(toxicity, "FREQUENT_TERMS", 20)
+    rng = np.random.default_rng(3)
+    chance = 1 / np.arange(1, 501)
+    def text():
+        terms = rng.choice(500, 12, replace=False, p=chance / chance.sum())
+        return terms, rng.random(12) + 0.1
+
+    examples = [(i, i % 2, *text()) for i in range(900)]
+    index = toxicity.TermIndex(examples + [(900 + i, *e[1:]) for i, e in enumerate(examples[:90])], 500)
+    dense = np.zeros((990, 500))
+    for row, (_, _, terms, weights) in zip(dense, examples + examples[:90]):
+        row[terms] = weights / np.linalg.norm(weights)
+    texts = [text() for _ in range(150)]
+    for (terms, weights), (found, cosines) in zip(texts, index.nearest_each(texts, 10), strict=True):
+        alone = index.nearest(terms, weights, 10)
+        np.testing.assert_array_equal(found, alone[0])
+        every = dense[:, terms] @ (weights / np.linalg.norm(weights))
+        np.testing.assert_allclose(cosines, np.sort(every)[::-1][:10], atol=1e-11)
