@@ -79,3 +79,13 @@ def test_text_around_a_common_phrase_is_not_sent_once_per_string():
                               pa.table({"bucket": [0], "status": [crowded]}))
     sent = sum(np.frombuffer(r, np.int64).sum() for r in marked["lengths"].to_pylist() if r)
     assert sum(map(len, texts)) < sent < 12 * sum(map(len, texts))
+
+
+def test_stretches_hash_alike_exactly_if_their_texts_are_equal(monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 3_000)
+    texts = [prose(i % 9, 60 + i).encode() for i in range(40)] + [b"=" * 5_000, b"-" + b"=" * 4_000]
+    found = repeats._Stretches(texts, np.arange(len(texts)))
+    held = [found.text[a:b + repeats.SPAN - 1] for a, b in zip(found.first.tolist(), found.stop.tolist())]
+    assert len(set(held)) == len(set(found.content.tolist())) == len(set(zip(held, found.content.tolist()))) < len(held)
+    keys = list(zip(found.anchor.tolist(), found.content.tolist(), found.id.tolist()))
+    assert [keys[i] for i in found.order.tolist()] == sorted(keys)
