@@ -16,6 +16,7 @@ from .defaults import HORIZON_WEEKS, REPORT_DATE
 LONG_FACT_COLUMNS = ("market", "pricing_id", "spider_update_at", "product_name", "sku",
                      "supplier", "turnaround_type", "seller", "seller_kind", "price",
                      "price_is_real", "price_variation", "gpm", "own_vs", "own_connect_vs")
+FACT_PARTITIONS = ("market", "spider_update_at")
 
 
 def all_markets_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,10 +24,12 @@ def all_markets_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     seller.  Each market's fact is written partitioned by day under
     ``out_dir/market=<name>/``, from one scan of the feed, and returned as read back."""
     catalog = load_catalog(spark, data_dir)
-    fact = markets.fact_all_markets(tables.read_observations(spark, data_dir), catalog)
+    # Days are brought together while each fact row is still one row, not one per seller.
+    fact = markets.fact_all_markets(tables.read_observations(spark, data_dir), catalog).hint(
+        "rebalance", *FACT_PARTITIONS)
     long = markets.fact_all_markets_long(fact, catalog).select(*LONG_FACT_COLUMNS)
     out_dir = out_dir or fresh_dir(spark, "all_markets_fact")
-    sinks.write_partitioned(long, out_dir, ("market", "spider_update_at"))
+    sinks.write_clustered(long, out_dir, FACT_PARTITIONS)
     return spark.read.schema(long.schema).parquet(out_dir).select(*LONG_FACT_COLUMNS)
 
 

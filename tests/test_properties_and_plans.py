@@ -7,7 +7,7 @@ import pytest
 from pricelens.config import load_catalog
 from pricelens.operators.fact import price_fact
 from pricelens.operators.staging import stage_prices
-from pricelens.plans import pipeline, publish, reports
+from pricelens.plans import markets, pipeline, publish, reports
 from pricelens.sources import tables
 
 
@@ -65,3 +65,15 @@ def test_staging_filters_reach_the_scan(spark, sf_small):
     assert "In(product_name" in pushed and "In(competitor_name" in pushed
     read = scan.split("ReadSchema: ")[1]
     assert "loaded_at" not in read and "observation_id" not in read
+
+
+def test_all_markets_fact_is_shuffled_before_it_has_a_row_per_seller(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def write(rows, path, partition_cols):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        rows.limit(0).write.parquet(path)
+
+    monkeypatch.setattr(markets.sinks, "write_clustered", write)
+    markets.all_markets_fact(spark, odd_dir)
+    assert 0 < plans[0].index("Generate") < plans[0].index("RebalancePartitions")
