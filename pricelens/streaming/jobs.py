@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, DoubleType, StringType, StructField, StructType,
                                TimestampType)
 
 from ..config import Catalog, Market
@@ -138,8 +139,36 @@ ALERT_SCHEMA = StructType([
     StructField("sku", StringType()), StructField("competitor", StringType()),
     StructField("competitor_price", DoubleType()), StructField("own_price", DoubleType()),
     StructField("gap", DoubleType())])
-ALERT_STATE = StructType([StructField("last_time", TimestampType()),
-                          StructField("undercut", StringType())])
+ALERT_KEYS = ("product_name", "sku", "competitor")
+# Calling Python and keeping state cost far more than the few rows of one key, so keys are
+# handled in groups.  A group's state holds that of each of its keys.
+ALERT_GROUPS = 10_000
+ALERT_STATE = StructType([StructField("keys", ArrayType(StructType(
+    [*[StructField(k, StringType()) for k in ALERT_KEYS], StructField("last_time", TimestampType()),
+     StructField("undercut", StringType())])))])
+
+
+class _KeyState:
+    """One key's part of its group's state."""
+
+    def __init__(self, value=None):
+        self.exists, self.get = value is not None, value
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _group_transitions(group, batches, state):
+    """:func:`_undercut_transitions` of every key in a group."""
+    known = {tuple(k[:3]): tuple(k[3:]) for k in state.get[0]} if state.exists else {}
+    found = []
+    for key, rows in pd.concat(list(batches), ignore_index=True).groupby(list(ALERT_KEYS), sort=False):
+        mine = _KeyState(known.get(key))
+        found += _undercut_transitions(key, [rows], mine)
+        known[key] = mine.get
+    state.update(([(*key, *value) for key, value in known.items()],))
+    if found:
+        yield pd.concat(found, ignore_index=True)
 
 
 def _undercut_transitions(key, batches, state):
@@ -149,20 +178,26 @@ def _undercut_transitions(key, batches, state):
     cannot start an alert.  A key's rows can arrive in several chunks, each in any
     order, so they are put together before they are sorted."""
     last_time, undercut = (state.get if state.exists else (None, "no"))
-    out = []
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("time_price_updated", kind="stable")
-    for row in rows.itertuples(index=False):
-        t = row.time_price_updated
-        if last_time is not None and t <= last_time:
-            continue
-        now = "yes" if row.competitor_price < row.own_price else "no"
-        if now == "yes" and undercut != "yes":
-            out.append((t, key[0], key[1], key[2], row.competitor_price, row.own_price,
-                        row.own_price - row.competitor_price))
-        last_time, undercut = t, now
-    state.update((last_time, undercut))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
+    chunks = list(batches)
+    # Plain arrays: most keys have few rows, for which building data frames takes longest.
+    times, prices, own = (np.concatenate([c[name].to_numpy() for c in chunks])
+                          for name in ("time_price_updated", "competitor_price", "own_price"))
+    order = np.argsort(times, kind="stable")
+    times = times[order]
+    newer = np.ones(len(times), bool)
+    newer[1:] = times[1:] > times[:-1]  # of rows at the same time, the first counts
+    if last_time is not None:
+        newer &= times > np.datetime64(last_time)
+    if not newer.any():
+        return
+    order, times = order[newer], times[newer]
+    prices, own = prices[order], own[order]
+    under = prices < own
+    starts = under & ~np.concatenate([[undercut == "yes"], under[:-1]])
+    state.update((pd.Timestamp(times[-1]), "yes" if under[-1] else "no"))
+    if starts.any():
+        columns = (times[starts], *key, prices[starts], own[starts], (own - prices)[starts])
+        yield pd.DataFrame(dict(zip(ALERT_SCHEMA.names, columns)))
 
 
 def undercut_alerts_stream(stream: DataFrame, market: Market, catalog: Catalog, table: str,
@@ -170,7 +205,8 @@ def undercut_alerts_stream(stream: DataFrame, market: Market, catalog: Catalog,
     """Alerts when a competitor's newly observed price undercuts our first
     channel, per SKU and competitor of one market (rows that pass the
     staging filter).  State per key is two values, kept by
-    ``applyInPandasWithState``; alerts are appended to a Parquet table."""
+    ``applyInPandasWithState`` for a group of keys at once; alerts are appended
+    to a Parquet table."""
     kept = stream.where(market_predicate(stream, market, catalog))
     events = kept.select(
         "time_price_updated", F.lower(F.col("product_name")).alias("product_name"), "sku",
@@ -180,7 +216,8 @@ def undercut_alerts_stream(stream: DataFrame, market: Market, catalog: Catalog,
     events = events.where(F.col("time_price_updated").isNotNull()
                           & positive(F.col("competitor_price")) & F.col("own_price").isNotNull()
                           & F.col("competitor").isin(list(market.competitors)))
-    alerts = events.groupBy("product_name", "sku", "competitor").applyInPandasWithState(
-        _undercut_transitions, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    group = F.pmod(F.hash(*ALERT_KEYS), F.lit(ALERT_GROUPS))
+    alerts = events.withColumn("group", group).groupBy("group").applyInPandasWithState(
+        _group_transitions, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
     writer = alerts.writeStream.format("parquet").outputMode("append").option("path", table)
     return _run(writer, checkpoint, available_now)

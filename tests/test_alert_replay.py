@@ -5,7 +5,10 @@ import random
 import pandas as pd
 import pytest
 
-from pricelens.streaming.jobs import _undercut_transitions
+from pricelens.config import load_catalog
+from pricelens.streaming import jobs
+from pricelens.streaming.jobs import _group_transitions, _undercut_transitions
+from pricelens.streaming.sources import observation_stream
 
 
 class State:
@@ -36,3 +39,33 @@ def test_chunks_in_any_order_give_the_same_alerts(chunk):
     assert alerts(shuffled, chunk) == whole == alerts(rows, chunk, batches=5)
     under = (rows.competitor_price < 10.0)
     assert len(whole[0]) == int((under & ~under.shift(fill_value=False)).sum())
+
+
+def test_keys_of_one_group_keep_their_own_state():
+    rng = random.Random(5)
+    times = pd.date_range("2025-01-01", periods=90, freq="h")
+    rows = pd.DataFrame({"time_price_updated": times, "competitor_price": [rng.uniform(8, 12) for _ in times],
+                         "own_price": 10.0, "product_name": "leaflet", "sku": [f"sku-{k % 3}" for k in range(90)],
+                         "competitor": [("acme", "inkwave")[k % 2] for k in range(90)]})
+    state, found = State(), []
+    for part in (rows[:40], rows[40:]):
+        for out in _group_transitions((7,), [part[:11], part[11:]], state):
+            found += out.values.tolist()
+    single = []
+    for key, mine in rows.groupby(["product_name", "sku", "competitor"]):
+        for out in _undercut_transitions(key, [mine], State()):
+            single += out.values.tolist()
+    assert len(single) > 6 and sorted(found) == sorted(single)
+    assert len(state.get[0]) == 6
+
+
+def test_python_is_called_per_group_of_keys(spark, odd_dir, tmp_path, monkeypatch):
+    """However many SKUs there are, the number of stateful groups is bounded."""
+    monkeypatch.setattr(jobs, "ALERT_GROUPS", 3)
+    catalog = load_catalog(spark, odd_dir)
+    query = jobs.undercut_alerts_stream(
+        observation_stream(spark, f"{odd_dir}/price_observations.parquet"), catalog.market("Alderia"), catalog,
+        f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) <= 3
+    assert spark.read.parquet(f"{tmp_path}/table").count() > 3
