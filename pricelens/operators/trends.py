@@ -18,6 +18,9 @@ from ..functions.metrics import positive
 from .markets import competitor_lists, slot_names
 
 SERIES = ("market", "product_name", "sku")
+# Series are dealt to this many tasks.  Left to adaptive execution, a task would get as many as
+# fit its target size when compressed, and sort many times that in memory.
+SERIES_PARTITIONS = 400
 
 
 def competitor_names(catalog: Catalog) -> Column:
@@ -47,7 +50,7 @@ def price_level_index(staged_all: DataFrame, catalog: Catalog, last: dt.date) ->
     """
     # One exchange by series serves the daily, weekly and week-on-week steps.
     series = (*SERIES, "seller")
-    prices = seller_prices(staged_all, catalog).where(F.col("day") <= F.lit(last)).repartition(*series)
+    prices = seller_prices(staged_all, catalog).where(F.col("day") <= F.lit(last)).repartition(SERIES_PARTITIONS, *series)
     daily = prices.groupBy(*series, "day").agg(F.max("price").alias("price"))
     weekly = daily.groupBy(*series, week_start(F.col("day")).alias("week_start")).agg(
         F.max_by("price", "day").alias("price"))
@@ -81,7 +84,7 @@ def price_followers(staged_all: DataFrame, catalog: Catalog, within: int = 14) -
     """
     slots = ["own", *slot_names(catalog)]
     price = {s: F.when(positive(F.col(f"price_{s}")), F.col(f"price_{s}")) for s in slots}
-    days = (staged_all.where(F.col("spider_update_at").isNotNull()).repartition(*SERIES)
+    days = (staged_all.where(F.col("spider_update_at").isNotNull()).repartition(SERIES_PARTITIONS, *SERIES)
             .groupBy(*SERIES, F.unix_date("spider_update_at").alias("day"))
             .agg(*[F.max(p).alias(s) for s, p in price.items()]))
     series = Window.partitionBy(*SERIES)
@@ -90,13 +93,14 @@ def price_followers(staged_all: DataFrame, catalog: Catalog, within: int = 14) -
     known = days.select("*", *[F.last(s, ignorenulls=True).over(before).alias(f"before_{s}") for s in slots])
     # A change is its day, negative for a cut: one number per seller to carry back.
     day = F.col("day")
-    changes = known.select(*SERIES, "day", *[F.coalesce(s, f"before_{s}").isNotNull().alias(f"priced_{s}") for s in slots],
+    priced = F.array(*[F.coalesce(s, f"before_{s}").isNotNull() for s in slots])
+    changes = known.select(*SERIES, "day", priced.alias("priced"),
                            *[F.when(F.col(s) > F.col(f"before_{s}"), day).when(F.col(s) < F.col(f"before_{s}"), -day)
                              .alias(f"change_{s}") for s in slots])
     upcoming = changes.select("*", *[F.last(f"change_{s}", ignorenulls=True).over(after).alias(f"next_{s}") for s in slots])
     leaders = F.array(*[F.when(F.col(f"change_{s}").isNotNull(), F.struct(
         F.lit(i).alias("leader"), F.col(f"change_{s}").alias("change"))) for i, s in enumerate(slots)])
-    followers = F.array(*[F.when(F.col(f"priced_{s}"), F.struct(F.lit(i).alias("follower"), F.col(f"next_{s}").alias("next")))
+    followers = F.array(*[F.when(F.get("priced", F.lit(i)), F.struct(F.lit(i).alias("follower"), F.col(f"next_{s}").alias("next")))
                           for i, s in enumerate(slots)])
     pairs = (upcoming.select("market", followers.alias("followers"), F.inline(F.filter(leaders, lambda e: e.isNotNull())))
              .select("market", "leader", "change", F.inline(F.filter("followers", lambda e: e.isNotNull())))

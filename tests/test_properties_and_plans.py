@@ -7,7 +7,7 @@ import pytest
 from pricelens.config import load_catalog
 from pricelens.operators.fact import price_fact
 from pricelens.operators.staging import stage_prices
-from pricelens.plans import markets, pipeline, publish, reports
+from pricelens.plans import markets, pipeline, publish, reports, trends
 from pricelens.sources import tables
 
 
@@ -77,3 +77,10 @@ def test_all_markets_fact_is_shuffled_before_it_has_a_row_per_seller(spark, odd_
     monkeypatch.setattr(markets.sinks, "write_clustered", write)
     markets.all_markets_fact(spark, odd_dir)
     assert 0 < plans[0].index("Generate") < plans[0].index("RebalancePartitions")
+
+
+@pytest.mark.parametrize("job", [trends.price_followers, trends.price_level_index])
+def test_price_series_are_not_gathered_into_few_tasks(spark, odd_dir, job):
+    """Each task sorts its series in memory, so adaptive execution must not merge them."""
+    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(market.*, 400\), REPARTITION_BY_NUM", plan)
