@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .fact import SERIES_ORDER
-from .staging import COST_COLUMNS, STAGE_KEYS
 
 SERIES = ("market", "product_name", "sku")
 DAY = "spider_update_at"
 
 
 def seed_columns(sellers: Sequence[str]) -> list[str]:
-    """Columns of a carried row: those of a staged row, with carried prices."""
-    return ["market", *STAGE_KEYS, *[f"price_{s}" for s in sellers], *COST_COLUMNS]
+    """Columns of a carried row: its series, day and carried prices.  Only one row of a series
+    is carried into a day, so what else orders a series is not needed."""
+    return [*SERIES, DAY, *[f"price_{s}" for s in sellers]]
 
 
 def carried_rows(rows: DataFrame, sellers: Sequence[str], first: dt.date, last: dt.date) -> DataFrame:

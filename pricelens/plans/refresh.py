@@ -15,7 +15,7 @@ from ..functions.sku import sku_stem
 from ..operators import markets
 from ..operators.carried import DAY, carried_rows, days_with_undated_prices, seed_columns
 from ..operators.coverage import GROUP
-from ..operators.fact import price_fact
+from ..operators.fact import SERIES_ORDER, price_fact
 from ..operators.refresh import relation_changes
 from ..operators.staging import STAGE_KEYS
 from ..operators.tiers import turnaround_tiers
@@ -74,7 +74,12 @@ class MarketStore:
         return _with_family(markets.accepted_all_markets(obs, self.catalog))
 
     def _fact(self, staged: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
-        return price_fact(staged, markets.slot_names(self.catalog), partition_extra=("market",), passthrough=passthrough)
+        return price_fact(staged, markets.slot_names(self.catalog), partition_extra=("market",), passthrough=passthrough,
+                          by_day=True)
+
+    def _tiers(self, fact: DataFrame) -> DataFrame:
+        """Tiers of all markets; one shuffle by day serves their families and a write per day."""
+        return turnaround_tiers(fact.select("market", DAY, "product_name", "sku", "turnaround").repartition(DAY), ("market",))
 
     def _competitors(self) -> DataFrame:
         names = [(m.name, k, c) for m in self.catalog.markets for k, c in enumerate(m.competitors, 1)]
@@ -89,12 +94,14 @@ class MarketStore:
     def build(self, obs: DataFrame, sales: DataFrame, as_of: dt.date) -> None:
         """Builds all marts from the whole feed."""
         sinks.save_table(self._competitors(), self.path("competitors"))
-        sinks.write_partitioned(self._fact(markets.stage_all_markets(obs, self.catalog)), self.path("price_fact"))
+        accepted = markets.accepted_all_markets(obs, self.catalog)
+        sinks.write_clustered(self._fact(markets.stage_by_family(accepted, self.catalog)), self.path("price_fact"))
         fact = self.read("price_fact")
-        sinks.write_partitioned(turnaround_tiers(fact, ("market",)), self.path("turnaround_tiers"))
+        sinks.write_clustered(self._tiers(fact), self.path("turnaround_tiers"))
         days = fact.agg(F.min(DAY), F.max(DAY)).first()
         first, last = _month(days[0] or as_of), _next_month(days[1] or as_of)
-        sinks.write_partitioned(carried_rows(fact, self.sellers, first, last), self.path("carried"), ("month",))
+        # There are few months, so each task may write files of its own.
+        sinks.write_clustered(carried_rows(fact, self.sellers, first, last), self.path("carried"), ("month",))
         self._summarise(markets.sku_coverage_all_markets(fact, self.catalog, as_of), sales, as_of)
 
     def _summarise(self, sightings: DataFrame, sales: DataFrame, as_of: dt.date) -> None:
@@ -122,24 +129,22 @@ class MarketStore:
         # Before the first stored month, only undated rows are carried.
         start, seed_month = (known[-1], known[-1]) if known else (_month(first), months[0] if months else _month(first))
 
-        undated = families.where("undated").select(*FAMILY)
+        # As a table its size is known, so that Spark sends it to the large tables it is joined with.
+        undated = sinks.save_table(families.where("undated").select(*FAMILY), self.path("undated_families"))
         recent = self._accepted(obs.where(within_days(obs["time_price_updated"], start, None))).join(
             undated, [*FAMILY], "left_anti")
         seeds = _with_family(carried.where(F.col("month") == F.lit(seed_month))).join(undated, [*FAMILY], "left_anti")
         seeds = seeds.select(*seed_columns(self.sellers))
         staged = markets.stage_accepted(recent, self.catalog).withColumn("_seed", F.lit(False))
-        fresh = materialize(self._fact(staged.unionByName(seeds.withColumn("_seed", F.lit(True))), ("_seed",))
+        fresh = materialize(self._fact(staged.unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True), ("_seed",))
                             .where("NOT _seed").drop("_seed"))
-        rebuilt = materialize(self._fact(markets.stage_accepted(
+        rebuilt = materialize(self._fact(markets.stage_by_family(
             self._accepted(obs).join(undated, [*FAMILY], "left_semi"), self.catalog)))
-        before_start = F.col(DAY).isNull() | (F.col(DAY) < F.lit(start))
-        reached = materialize(days_with_undated_prices(rebuilt, self.sellers).where(before_start))
-        others = _with_family(_on(stored, reached)).join(undated, [*FAMILY], "left_anti")
-        rows = materialize(fresh.unionByName(rebuilt.where(~before_start)).unionByName(_on(rebuilt, reached))
-                           .unionByName(others.select(*fresh.columns)))
-
-        changes = [self._replace("price_fact", rows, ("market", *STAGE_KEYS)),
-                   self._replace("turnaround_tiers", materialize(turnaround_tiers(rows, ("market",))), TIER_KEYS)]
+
+        changes = [self._replace_facts(stored, fresh, rebuilt, undated, start)]
+        # Undated observations add no rows to earlier days, so those keep their tiers.
+        fact = self.read("price_fact").where(F.col(DAY).isNull() | (F.col(DAY) >= F.lit(start)))
+        changes.append(self._replace("turnaround_tiers", materialize(self._tiers(fact)), TIER_KEYS))
         self._carry(carried, undated, seeds, fresh, rebuilt, min([start, *months]), start)
 
         # The store now holds the new days; what was seen earlier is in the sightings.
@@ -153,32 +158,53 @@ class MarketStore:
                        .select(F.lit("coverage_summary").alias("relation"), "*"))
         return self._report(changes)
 
+    def _replace_facts(self, stored: DataFrame, fresh: DataFrame, rebuilt: DataFrame, undated: DataFrame,
+                       start: dt.date) -> DataFrame:
+        """Replaces the days from ``start`` on and those that undated prices reach, and counts
+        what changed in the whole fact.
+
+        Only the new days and the ``rebuilt`` families are compared.  Other rows of earlier days
+        go from their old files straight into the new ones."""
+        sinks.check_schema(stored.schema, fresh.schema)
+        early = F.col(DAY).isNull() | (F.col(DAY) < F.lit(start))
+        earlier = _with_family(stored.where(early))
+        same = earlier.join(undated, [*FAMILY], "left_anti").select(*fresh.columns)
+        before = stored.where(~early).unionByName(earlier.join(undated, [*FAMILY], "left_semi").select(*stored.columns))
+        total = self._total("price_fact", relation_changes(before, fresh.unionByName(rebuilt), ("market", *STAGE_KEYS)), same)
+        reached = materialize(days_with_undated_prices(rebuilt, self.sellers).where(early))
+        sinks.write_clustered(fresh.unionByName(rebuilt.where(~early)).unionByName(_on(rebuilt, reached))
+                              .unionByName(_on(same, reached)), self.path("price_fact"))
+        return total
+
+    def _total(self, name: str, changes: DataFrame, other: DataFrame) -> DataFrame:
+        """Changes per market, where all rows of ``other`` are kept."""
+        kept = other.groupBy("market").agg(F.count(F.lit(1)).alias("kept"))
+        return materialize(changes.unionByName(kept, allowMissingColumns=True).groupBy("market").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CHANGES]).select(F.lit(name).alias("relation"), "*"))
+
     def _replace(self, name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """Replaces the days that ``rows`` holds, and counts what changed in the whole relation."""
         stored = self.read(name)
         sinks.check_schema(stored.schema, rows.schema)
         days = rows.select(DAY).distinct()
         changes = relation_changes(_on(stored, days), rows, keys)
-        # Rows of the other days are kept: counting them reads one column.
-        other = _on(stored.select("market", DAY), days, "left_anti").groupBy("market").agg(F.count(F.lit(1)).alias("kept"))
-        total = materialize(changes.unionByName(other, allowMissingColumns=True).groupBy("market").agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CHANGES]).select(F.lit(name).alias("relation"), "*"))
-        sinks.write_partitioned(rows, self.path(name))
+        total = self._total(name, changes, _on(stored, days, "left_anti"))
+        sinks.write_clustered(rows, self.path(name))
         return total
 
     def _carry(self, carried: DataFrame, undated: DataFrame, seeds: DataFrame, fresh: DataFrame, rebuilt: DataFrame,
                first: dt.date, start: dt.date) -> None:
         """Replaces the carried rows of the months after ``start``, and those of rebuilt families
         in all months."""
-        columns = seed_columns(self.sellers)
+        series = dict.fromkeys([*seed_columns(self.sellers), *SERIES_ORDER])
         last_day = fresh.select(DAY).unionByName(rebuilt.select(DAY)).agg(F.max(DAY)).first()[0] or start
         last = _next_month(max(last_day, start))
-        rows = carried_rows(fresh.select(*columns).unionByName(seeds), self.sellers, _next_month(start), last)
+        rows = carried_rows(fresh.select(*series).unionByName(seeds, allowMissingColumns=True), self.sellers, _next_month(start), last)
         if not undated.isEmpty():
+            rows = rows.unionByName(carried_rows(rebuilt, self.sellers, first, last))
             earlier = _with_family(carried.where(F.col("month") <= F.lit(start))).join(undated, [*FAMILY], "left_anti")
-            rows = rows.unionByName(earlier.select(*rows.columns)).unionByName(
-                carried_rows(rebuilt, self.sellers, first, last))
-        sinks.write_partitioned(materialize(rows), self.path("carried"), ("month",))
+            rows = rows.unionByName(earlier.select(*rows.columns))
+        sinks.write_clustered(rows, self.path("carried"), ("month",))
 
     def _report(self, changes: list[DataFrame]) -> DataFrame:
         """One row per market and relation, also where nothing is stored."""

@@ -84,3 +84,13 @@ def test_price_series_are_not_gathered_into_few_tasks(spark, odd_dir, job):
     """Each task sorts its series in memory, so adaptive execution must not merge them."""
     plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(market.*, 400\), REPARTITION_BY_NUM", plan)
+
+
+def test_only_prices_move_between_the_days_of_a_fact(spark, odd_dir):
+    catalog = load_catalog(spark, odd_dir)
+    m = catalog.market("Alderia")
+    staged = stage_prices(tables.read_observations(spark, odd_dir), m, catalog)
+    fact = price_fact(staged, m.competitors, m.channels, by_day=True)
+    after, before = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert "gpm_own" in after and "pricing_id" in after
+    assert "gpm_own" not in before and "pricing_id" not in before
