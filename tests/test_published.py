@@ -63,3 +63,11 @@ def test_published_relations_have_their_columns_and_rows(spark, odd_dir):
         assert sizes[m.name, "stage_sales"].first_day is None
     assert {k[1]: (r["rows"], r.first_day, r.last_day) for k, r in sizes.items() if k[0] == "Alderia"} \
         == expected_sizes(odd_dir)
+
+
+def test_each_market_reads_only_its_own_staged_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(publish, "_publish", lambda staged, *others: staged)
+    for market, staged in publish.build_markets(spark, odd_dir, "unused").items():
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert f"= {market})" in filters
